@@ -39,8 +39,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     Implemented as ``max`` over a struct, an aggregate that Spark combines
     map-side, so a hot key costs one partial row per task. Struct ordering
-    compares field by field and puts NULL below any value; two rows equal on
-    every ordered field resolve to the greater carried values.
+    compares field by field; give ``order`` expressions without NULLs (for
+    example ``col.isNotNull()`` before ``coalesce(col, ...)``) when NULL must
+    lose a tie. Rows equal on every ordered field resolve to the greater
+    carried values.
     """
     fields = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = [f.alias(f"_o{i}") for i, f in enumerate(fields)]

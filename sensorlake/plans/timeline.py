@@ -38,15 +38,18 @@ def latest_reading_per_resource(spark: SparkSession, data_dir: str) -> DataFrame
     rows = _timed(spark, data_dir).where(
         F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
     )
-    return timeseries.latest_per_key(rows, ["uuid", "capability"], ["reading_time", "value"], ["reading_time", "value"])
+    order = [F.col("reading_time"), F.col("value").isNotNull(), F.coalesce(F.col("value"), F.lit(""))]
+    return timeseries.latest_per_key(rows, ["uuid", "capability"], order, ["reading_time", "value"])
 
 
 LATEST_READING_SQL = f"""
-SELECT uuid, capability, max(t) AS reading_time,
-       arg_max(value, struct_pack(t := t, known := value IS NOT NULL, v := coalesce(value, ''))) AS value
-FROM (SELECT uuid, capability, value, {_TIME} AS t FROM reading_archive)
-WHERE uuid IS NOT NULL AND capability IS NOT NULL AND t IS NOT NULL
-GROUP BY uuid, capability
+SELECT uuid, capability, t AS reading_time, value FROM (
+  SELECT uuid, capability, t, value,
+         row_number() OVER (PARTITION BY uuid, capability
+                            ORDER BY t DESC, value IS NOT NULL DESC, value DESC) AS rn
+  FROM (SELECT uuid, capability, value, {_TIME} AS t FROM reading_archive)
+  WHERE uuid IS NOT NULL AND capability IS NOT NULL AND t IS NOT NULL
+) WHERE rn = 1
 """
 
 
@@ -129,13 +132,16 @@ def resource_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds:
 
 
 RESOURCE_ACTIVITY_SESSIONS_SQL = f"""
-WITH t AS (SELECT uuid, {_TIME} AS t FROM reading_archive),
+WITH p AS (
+  SELECT uuid, t, count(*) AS n FROM (SELECT uuid, {_TIME} AS t FROM reading_archive)
+  WHERE uuid IS NOT NULL AND t IS NOT NULL GROUP BY uuid, t
+),
 g AS (
-  SELECT uuid, t, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS cut
-  FROM t WHERE uuid IS NOT NULL AND t IS NOT NULL WINDOW w AS (PARTITION BY uuid ORDER BY t)
+  SELECT uuid, t, n, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS cut
+  FROM p WINDOW w AS (PARTITION BY uuid ORDER BY t)
 ),
-s AS (SELECT uuid, t, sum(cut) OVER (PARTITION BY uuid ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT uuid, min(t) AS session_start, max(t) AS session_end, count(*) AS n FROM s GROUP BY uuid, sid
+s AS (SELECT uuid, t, n, sum(cut) OVER (PARTITION BY uuid ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT uuid, min(t) AS session_start, max(t) AS session_end, CAST(sum(n) AS BIGINT) AS n FROM s GROUP BY uuid, sid
 """
 
 
