@@ -137,11 +137,14 @@ def capability_running_mean_live(
     capability: str = "temperature",
     table: str | None = None,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream broker records, keep one capability (exact text) and keep its running mean in a live table."""
     _, _, checkpoint = _paths(spark, "capability_running_mean_live", None, checkpoint)
     table = table or unique_name("capability_mean")
-    kept = _decoded_message_stream(spark, data_dir).where(F.col("capability") == F.lit(capability))
+    kept = _decoded_message_stream(spark, data_dir, max_files_per_trigger).where(
+        F.col("capability") == F.lit(capability)
+    )
     sinks.run_to_end(sinks.live_table(state.running_mean(kept), table, checkpoint))
     return _report_live_mean(spark, table)
 
@@ -232,12 +235,16 @@ def custom_transform(
 
 
 def stream_capability_means(
-    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming count and mean value per decoded capability, in a live table that survives restarts."""
     _, _, checkpoint = _paths(spark, "stream_capability_means", None, checkpoint)
     table = table or unique_name("capability_means")
-    means = state.running_mean(_decoded_message_stream(spark, data_dir), by=["capability"])
+    means = state.running_mean(_decoded_message_stream(spark, data_dir, max_files_per_trigger), by=["capability"])
     sinks.run_to_end(sinks.live_table(means, table, checkpoint))
     return spark.sql(f"SELECT capability, n, mean_value FROM {table}")
 
@@ -250,7 +257,12 @@ LATEST_ORDER = ("reading_time", "broker_time", "partition", "offset", "topic")
 
 
 def stream_latest_value(
-    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None, keep: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    checkpoint: str | None = None,
+    keep: int = 3,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming upsert of the latest reading per (uuid, capability) into a versioned keyed table.
 
@@ -260,7 +272,7 @@ def stream_latest_value(
     """
     _, path, checkpoint = _paths(spark, "stream_latest_value", path, checkpoint)
     readings = (
-        _decoded_with_broker(inputs.message_stream(spark, data_dir))
+        _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
         .withColumn("reading_time", reading_time("timestamp"))
         .where(F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull())
     )
@@ -284,6 +296,7 @@ def stream_window_counts_watermark(
     delay: str = "2 hours",
     path: str | None = None,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming per-capability counts in event-time windows; readings behind the watermark are dropped.
 
@@ -291,7 +304,9 @@ def stream_window_counts_watermark(
     keyed table, so the table also holds windows that are still open.
     """
     _, path, checkpoint = _paths(spark, "stream_window_counts_watermark", path, checkpoint)
-    readings = _decoded_message_stream(spark, data_dir).withColumn("reading_time", reading_time("timestamp"))
+    readings = _decoded_message_stream(spark, data_dir, max_files_per_trigger).withColumn(
+        "reading_time", reading_time("timestamp")
+    )
     counts = state.windowed_counts(readings, "reading_time", size, delay)
     schema = StructType.fromJson(counts.schema.jsonValue())
     writer = tables.merge_writer(path, schema, state.replace_merge(("capability", "window_start")))
@@ -309,10 +324,11 @@ def stream_dedupe_redelivered(
     delay: str = "6 hours",
     path: str | None = None,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming removal of redelivered broker records, each (topic, partition, offset) kept once and decoded."""
     _, path, checkpoint = _paths(spark, "stream_dedupe_redelivered", path, checkpoint)
-    unique = state.drop_redelivered(inputs.message_stream(spark, data_dir), delay=delay)
+    unique = state.drop_redelivered(inputs.message_stream(spark, data_dir, max_files_per_trigger), delay=delay)
     readings = _decoded_with_broker(unique)
     sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
     return spark.read.parquet(path).select(*BROKER_KEYS, *READING_COLUMNS)
