@@ -63,22 +63,21 @@ def moving_mean(
     Both ends are included, as are rows tied at t and repeated rows. Rows are
     split into buckets one window long; each bucket also receives a copy of
     the previous bucket's rows as context, which covers every frame that
-    reaches back across the bucket edge. Context rows only feed the frames
-    and are not returned.
+    reaches back across the bucket edge. Both copies come from one scan
+    (a two-element explode). Context rows only feed the frames and are not
+    returned.
     """
     width = window_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(F.col(time_col))
-    base = df.withColumn("_t", micros).withColumn("_bucket", F.floor(F.col("_t") / width))
-    own = base.withColumn("_context", F.lit(False))
-    context = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_context", F.lit(True))
-    frame = (
-        Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(-width, Window.currentRow)
+    copies = (
+        df.withColumn("_t", F.unix_micros(F.col(time_col)))
+        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_bucket", F.floor(F.col("_t") / width) + F.col("_copy"))
     )
+    frame = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(-width, Window.currentRow)
     return (
-        own.unionByName(context)
-        .withColumn(name, F.avg(value_col).over(frame))
-        .where(~F.col("_context"))
-        .drop("_t", "_bucket", "_context")
+        copies.withColumn(name, F.avg(value_col).over(frame))
+        .where(F.col("_copy") == 0)
+        .drop("_t", "_bucket", "_copy")
     )
 
 
@@ -96,11 +95,14 @@ def activity_sessions(
     """
     gap = gap_seconds * MICROS_PER_SECOND
     chunk = chunk_seconds * MICROS_PER_SECOND
+    # One shuffle by (key, chunk) serves both the collapse of equal times and
+    # the in-chunk window: that partitioning also clusters (key, chunk, time).
     points = (
         df.select(key, F.unix_micros(F.col(time_col)).alias("_t"))
-        .groupBy(key, "_t")
-        .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_chunk", F.floor(F.col("_t") / chunk))
+        .repartition(key, "_chunk")
+        .groupBy(key, "_chunk", "_t")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t")
     fragments = (
