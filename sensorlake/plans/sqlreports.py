@@ -168,9 +168,9 @@ def sql_window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 # Offsets and moving frames over hourly counts per capability.
 HOURLY_FRAMES_SQL = """
 WITH h AS (
-  SELECT capability, date_trunc('HOUR', reading_time_utc) AS hour, count(*) AS n
+  SELECT capability, CAST(date_trunc('HOUR', reading_time_utc) AS TIMESTAMP_NTZ) AS hour, count(*) AS n
   FROM typed_readings WHERE reading_time_utc IS NOT NULL
-  GROUP BY capability, date_trunc('HOUR', reading_time_utc)
+  GROUP BY capability, CAST(date_trunc('HOUR', reading_time_utc) AS TIMESTAMP_NTZ)
 )
 SELECT capability, hour, n,
        lag(n) OVER (PARTITION BY capability ORDER BY hour) AS prev_n,
@@ -180,7 +180,9 @@ SELECT capability, hour, n,
                     RANGE BETWEEN INTERVAL 3 HOURS PRECEDING AND CURRENT ROW) AS n_last4_hours
 FROM h
 """
-HOURLY_FRAMES_DUCKDB_SQL = _DUCK_TYPED + HOURLY_FRAMES_SQL.replace("WITH h AS", ", h AS", 1)
+HOURLY_FRAMES_DUCKDB_SQL = _DUCK_TYPED + HOURLY_FRAMES_SQL.replace("WITH h AS", ", h AS", 1).replace(
+    "TIMESTAMP_NTZ", "TIMESTAMP"
+)
 
 
 def sql_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:

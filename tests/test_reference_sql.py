@@ -52,3 +52,27 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     problem = diff(spark_rows(job(spark, odd_dir)), duck_rows(duck_connection(odd_dir), sql))
     assert not problem, problem
+
+
+TIME_CASES = [
+    "hourly_capability_means",
+    "sliding_window_means",
+    "latest_reading_per_resource",
+    "moving_average_per_resource",
+    "hourly_value_change",
+    "resource_activity_sessions",
+    "partition_offset_audit",
+    "weather_station_stats",
+]
+
+
+@pytest.mark.parametrize("name", TIME_CASES)
+def test_time_jobs_do_not_depend_on_session_time_zone(spark, sf_dir, name):
+    job, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        problem = diff(spark_rows(job(spark, sf_dir)), duck_rows(duck_connection(sf_dir), sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert not problem, problem

@@ -38,12 +38,14 @@ def test_report_matches_duckdb_on_odd_tables(spark, odd_dir, name):
     assert not problem, problem
 
 
-def test_reports_do_not_depend_on_session_time_zone(spark, sf_dir):
-    utc = spark_rows(q.sql_date_functions(spark, sf_dir))
+@pytest.mark.parametrize("name", ["sql_date_functions", "sql_window_frames", "sql_time_windows"])
+def test_reports_do_not_depend_on_session_time_zone(spark, sf_dir, name):
+    job, sql = CASES[name]
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-        shifted = spark_rows(q.sql_date_functions(spark, sf_dir))
+        shifted = spark_rows(job(spark, sf_dir))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    assert not diff(utc, shifted)
+    problem = diff(shifted, duck_rows(duck_connection(sf_dir), sql))
+    assert not problem, problem
