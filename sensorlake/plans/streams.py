@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sensorlake.functions.values import numeric_value, reading_time
 from sensorlake.operators.decode import decode_readings, decode_records
@@ -176,7 +175,7 @@ def running_mean_snapshots(
     writer = mean.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(tables.snapshot_writer(path, keep)).trigger(availableNow=True).start()
     sinks.run_to_end(query)
-    return tables.read_latest(spark, path, StructType.fromJson(mean.schema.jsonValue()))
+    return tables.read_latest(spark, path, mean.schema)
 
 
 def configurable_sink_write(
@@ -308,7 +307,7 @@ def stream_window_counts_watermark(
         "reading_time", reading_time("timestamp")
     )
     counts = state.windowed_counts(readings, "reading_time", size, delay)
-    schema = StructType.fromJson(counts.schema.jsonValue())
+    schema = counts.schema
     writer = tables.merge_writer(path, schema, state.replace_merge(("capability", "window_start")))
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -11,7 +11,6 @@ from sensorlake.streaming.sinks import (
 )
 from sensorlake.streaming.state import (
     drop_redelivered,
-    latest_by_key,
     latest_merge,
     replace_merge,
     running_mean,
@@ -29,7 +28,6 @@ __all__ = [
     "configured_sink",
     "custom_transform",
     "drop_redelivered",
-    "latest_by_key",
     "latest_merge",
     "live_table",
     "merge_writer",

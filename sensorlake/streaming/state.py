@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.values import numeric_value
+from sensorlake.operators.timeseries import latest_per_key
 
 
 def running_mean(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,24 +24,17 @@ def running_mean(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return readings.agg(F.avg(numeric).alias("mean_value"))
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Per key, the row greatest by the ``order`` columns, keeping ``order`` and ``carry`` columns.
+def latest_merge(keys: Sequence[str], order: Sequence[str], carry: Sequence[str]):
+    """A merge for ``merge_writer``: keep, per key, the newest row of the table and the batch.
 
-    Used inside a micro-batch and to merge a micro-batch into a keyed table:
-    taking the maximum is idempotent and order-independent, so the result
-    does not depend on how rows arrive or how often a batch is re-applied.
+    Taking the maximum is idempotent and order-independent, so the table does
+    not depend on how rows arrive or how often a batch is re-applied.
     """
-    best = F.max(F.struct(*[F.col(c) for c in (*order, *carry)])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *carry)])
-
-
-def latest_merge(keys: Sequence[str], order: Sequence[str], carry: Sequence[str]):
-    """A merge for ``merge_writer``: keep, per key, the newest row of the table and the batch."""
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
         columns = [*keys, *order, *carry]
         both = previous.select(*columns).unionByName(batch.select(*columns))
-        return latest_by_key(both, keys, order, carry)
+        return latest_per_key(both, keys, order, [*order, *carry])
 
     return merge
 
