@@ -239,12 +239,19 @@ def stream_capability_means(
     table: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshots: str | None = None,
 ) -> DataFrame:
-    """Streaming count and mean value per decoded capability, in a live table that survives restarts."""
-    _, _, checkpoint = _paths(spark, "stream_capability_means", None, checkpoint)
+    """Streaming count and mean value per decoded capability, in a live table that survives restarts.
+
+    The live table is kept as snapshots on shared storage, so a restart with
+    the same checkpoint and snapshot folder shows the full result at once
+    and later micro-batches continue from the restored state.
+    """
+    run, _, checkpoint = _paths(spark, "stream_capability_means", None, checkpoint)
+    snapshots = snapshots or f"{run}/live"
     table = table or unique_name("capability_means")
     means = state.running_mean(_decoded_message_stream(spark, data_dir, max_files_per_trigger), by=["capability"])
-    sinks.run_to_end(sinks.live_table(means, table, checkpoint))
+    sinks.run_to_end(sinks.live_table(means, table, checkpoint, snapshots=snapshots))
     return spark.sql(f"SELECT capability, n, mean_value FROM {table}")
 
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.streaming import storage
+from sensorlake.streaming import storage, tables
 
 OWNER_MARKER = "_sensorlake_checkpoint"
 FILE_FORMATS = frozenset({"parquet", "json", "csv", "orc", "text"})
@@ -94,17 +94,36 @@ def live_table(
     checkpoint: str | None = None,
     mode: str = "complete",
     trigger: Mapping[str, object] | None = None,
+    snapshots: str | None = None,
+    keep: int = 3,
 ) -> StreamingQuery:
     """Publish a stream as a table queryable by ``name``, replaced after each micro-batch.
 
-    The table lives in driver memory: use it for aggregates whose result is
-    small (a running mean, per-capability statistics). With a checkpoint a
-    complete-mode table is rebuilt after a restart.
+    Without ``snapshots`` the table lives in driver memory (the memory sink):
+    use it for small results such as a running mean; after a restart it is
+    empty until the next micro-batch. With ``snapshots`` (a folder on shared
+    storage, requires ``checkpoint``) each micro-batch's complete result is
+    stored as a snapshot version and ``name`` becomes a view of the newest
+    one; on start the view is restored from the newest complete snapshot, so
+    the table survives restarts and stays off the driver.
     """
-    check_format_mode("memory", mode)
-    writer = df.writeStream.format("memory").queryName(name).outputMode(mode)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
+    if snapshots is None:
+        check_format_mode("memory", mode)
+        writer = df.writeStream.format("memory").queryName(name).outputMode(mode)
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        return _apply_trigger(writer, trigger).start()
+    if not checkpoint:
+        raise ValueError("A live table kept in snapshots needs a checkpoint.")
+    spark = df.sparkSession
+    store = tables.snapshot_writer(snapshots, keep)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        tables.read_version(spark, snapshots, batch_id, batch.schema).createOrReplaceTempView(name)
+
+    tables.read_latest(spark, snapshots, df.schema).createOrReplaceTempView(name)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _apply_trigger(writer, trigger).start()
 
 
