@@ -107,3 +107,29 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 def normalized_name(c: str | Column) -> Column:
     """Name text with leading and trailing white space removed, lower-cased."""
     return F.lower(F.regexp_replace(as_column(c), r"^\s+|\s+$", ""))
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """An instant as UTC wall-clock time (TIMESTAMP_NTZ), computed from epoch microseconds.
+
+    Exact for every instant and every session time zone, daylight-saving
+    changes included.
+    """
+    micros = F.unix_micros(as_column(ts))
+    days = F.floor(micros / MICROS_PER_DAY)
+    rest = micros - days * MICROS_PER_DAY
+    date = F.date_from_unix_date(days.cast("int"))
+    seconds = (rest % (60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(rest / MICROS_PER_HOUR).cast("int"),
+        F.floor((rest % MICROS_PER_HOUR) / (60 * MICROS_PER_SECOND)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
+
+
+def utc_iso_text(ts: str | Column) -> Column:
+    """An instant as ISO-8601 UTC text with microseconds, e.g. 2026-03-01T10:00:00.000000Z."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

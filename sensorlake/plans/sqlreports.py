@@ -16,9 +16,8 @@ result, used to check it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorlake.functions.values import numeric_value, reading_time
+from sensorlake.functions.values import numeric_value, reading_time, utc_wall_clock
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
 from sensorlake.plans.sqltext import reading_time as sql_reading_time
@@ -28,12 +27,11 @@ from sensorlake.reports.sql import register_tables, sql_report
 def typed_readings_view(archive: DataFrame) -> DataFrame:
     """Archive rows with numeric value, reading time and reading time as UTC wall-clock time."""
     moment = reading_time("timestamp")
-    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), moment.cast("timestamp_ntz"))
     return archive.select(
         "*",
         numeric_value("value").alias("value_num"),
         moment.alias("reading_time"),
-        utc_wall_clock.alias("reading_time_utc"),
+        utc_wall_clock(moment).alias("reading_time_utc"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.values import utc_iso_text
 from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.stats import describe_column
 from sensorlake.plans import inputs
@@ -42,7 +43,7 @@ def weather_as_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         "_id",
         F.col("station").alias("uuid"),
         F.lower("capability").alias("capability"),
-        F.date_format("observed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
+        utc_iso_text("observed_at").alias("timestamp"),
         F.col("number").cast("string").alias("value"),
     )
 

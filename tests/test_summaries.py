@@ -166,7 +166,8 @@ def test_set_compare_sources(spark, sf_dir):
     assert got == expected
 
 
-def test_weather_as_readings(spark, sf_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_weather_as_readings(spark, sf_dir, zone):
     docs = pq.read_table(f"{sf_dir}/weather_docs.parquet").to_pylist()
     expected = {}
     for d in docs:
@@ -174,8 +175,15 @@ def test_weather_as_readings(spark, sf_dir):
             if d[q] is not None:
                 t = d["observed_at"]
                 expected[(d["_id"], q)] = (d["station"], None if t is None else t.astimezone(dt.timezone.utc), d[q])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        rows = weather.weather_as_readings(spark, sf_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert all(r.timestamp is None or r.timestamp.endswith("Z") for r in rows)
     got = {}
-    for r in weather.weather_as_readings(spark, sf_dir).collect():
+    for r in rows:
         t = None if r.timestamp is None else dt.datetime.fromisoformat(r.timestamp).astimezone(dt.timezone.utc)
         got[(r._id, r.capability)] = (r.uuid, t, float(r.value))
     assert got == expected

@@ -80,3 +80,18 @@ def test_typed_readings_other_types(spark):
     assert located[0] is None and located[4] is None
     decimals = [r.value for r in typed_readings(df, "decimal(10,2)").collect()]
     assert decimals[:2] == [Decimal("15.00"), Decimal("1.50")]
+
+
+def test_utc_wall_clock_in_daylight_saving_fall_back(spark):
+    from sensorlake.functions.values import utc_iso_text, utc_wall_clock
+
+    # 05:30 and 06:30 UTC are both 01:30 local time on 2026-11-01 in New York.
+    df = spark.createDataFrame([("2026-11-01T05:30:00.25Z",), ("2026-11-01T06:30:00Z",)], "t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = df.select(utc_wall_clock(reading_time_col("t")).alias("w"), utc_iso_text(reading_time_col("t")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.w for r in rows] == [dt.datetime(2026, 11, 1, 5, 30, 0, 250000), dt.datetime(2026, 11, 1, 6, 30)]
+    assert [r.s for r in rows] == ["2026-11-01T05:30:00.250000Z", "2026-11-01T06:30:00.000000Z"]
