@@ -7,6 +7,7 @@ tables and on streams wherever Spark allows the operation on a stream.
 from sensorlake.operators.decode import decode_lines, decode_readings, decode_records
 from sensorlake.operators.joins import attach_resources, bounded_broadcast, unknown_resource_readings
 from sensorlake.operators.readings import (
+    evaluate_once,
     filter_readings,
     numeric_values,
     select_columns,
@@ -45,6 +46,7 @@ __all__ = [
     "describe_column",
     "describe_values",
     "distinct_resources",
+    "evaluate_once",
     "filter_readings",
     "hourly_change",
     "latest_per_key",

@@ -105,3 +105,16 @@ def select_columns(df: DataFrame, *columns: str) -> DataFrame:
 def as_readings(df: DataFrame) -> DataFrame:
     """The four reading columns in their usual order."""
     return df.select(*READING_FIELDS)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once per row before later filters.
+
+    Catalyst pushes filters below projections and copies the projected
+    expressions into the filter, so an expensive column that is both
+    filtered on and returned (a JSON field, a parsed reading time) is
+    computed twice or more. Passing each row through a one-element ``inline``
+    generator keeps later filters above it. It also stops column pruning
+    below it, so select only the needed columns first.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

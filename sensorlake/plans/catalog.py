@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import numeric_value
 from sensorlake.operators.joins import attach_resources, bounded_broadcast
+from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
 
@@ -25,7 +26,7 @@ def readings_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_unknown_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per uuid that names no catalog resource."""
     per_uuid = (
-        inputs.decoded_messages(spark, data_dir)
+        evaluate_once(inputs.decoded_messages(spark, data_dir).select("uuid"))
         .where(F.col("uuid").isNotNull())
         .groupBy("uuid")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -149,8 +150,9 @@ GROUP BY r.district, a.capability, s.unit
 
 def set_compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources seen on the broker, on gateway lines, or both."""
-    broker = inputs.decoded_messages(spark, data_dir).where(F.col("uuid").isNotNull()).select("uuid").distinct()
-    gateway = inputs.decoded_lines(spark, data_dir).where(F.col("uuid").isNotNull()).select("uuid").distinct()
+    broker = evaluate_once(inputs.decoded_messages(spark, data_dir).select("uuid")).where(F.col("uuid").isNotNull())
+    gateway = evaluate_once(inputs.decoded_lines(spark, data_dir).select("uuid")).where(F.col("uuid").isNotNull())
+    broker, gateway = broker.distinct(), gateway.distinct()
     broker = broker.withColumn("_broker", F.lit(True))
     gateway = gateway.withColumn("_lines", F.lit(True))
     both = broker.join(gateway, "uuid", "full_outer")

@@ -9,6 +9,7 @@ from sensorlake.functions.values import normalized_name
 from sensorlake.operators import decode as decode_ops
 from sensorlake.operators import readings as reading_ops
 from sensorlake.operators.joins import bounded_broadcast
+from sensorlake.operators.readings import evaluate_once
 from sensorlake.operators.timeseries import location_points
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
@@ -105,7 +106,7 @@ def capability_spelling_variants(spark: SparkSession, data_dir: str) -> DataFram
     capability list sees one row per spelling.
     """
     spellings = (
-        inputs.decoded_messages(spark, data_dir)
+        evaluate_once(inputs.decoded_messages(spark, data_dir).select("capability"))
         .where(F.col("capability").isNotNull())
         .groupBy(F.col("capability").alias("raw_capability"))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import numeric_value, reading_time
 from sensorlake.operators.decode import decode_readings, decode_records
-from sensorlake.operators.readings import filter_readings
+from sensorlake.operators.readings import evaluate_once, filter_readings
 from sensorlake.plans import inputs
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import READING_COLUMNS, READING_SCHEMA
@@ -57,7 +57,7 @@ def ingest_filter_archive(
     pipeline = Pipeline(
         "ingest_filter_archive",
         source=lambda: inputs.message_stream(spark, data_dir, max_files_per_trigger),
-        steps=[stage(decode_readings), stage(filter_readings, predicate=predicate)],
+        steps=[stage(decode_readings), stage(evaluate_once), stage(filter_readings, predicate=predicate)],
         sink=lambda df: sinks.archive_stream(df, path, checkpoint, fmt=fmt),
     )
     sinks.run_to_end(pipeline.start())
@@ -84,7 +84,7 @@ def line_ingest_filter_archive(
 ) -> DataFrame:
     """Stream gateway lines, decode each as a reading, filter, and append to a Parquet archive."""
     _, path, checkpoint = _paths(spark, "line_ingest_filter_archive", path, checkpoint)
-    readings = filter_readings(decode_readings(inputs.line_stream(spark, data_dir)), predicate)
+    readings = filter_readings(evaluate_once(decode_readings(inputs.line_stream(spark, data_dir))), predicate)
     sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
     return read_archive_back(spark, path)
 
@@ -277,13 +277,12 @@ def stream_latest_value(
     partition and offset. Older readings leave newer rows unchanged.
     """
     _, path, checkpoint = _paths(spark, "stream_latest_value", path, checkpoint)
-    readings = (
-        _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
-        .withColumn("reading_time", reading_time("timestamp"))
-        .where(F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull())
-    )
     keys = ("uuid", "capability")
     columns = (*keys, *LATEST_ORDER, "value")
+    decoded = _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
+    readings = evaluate_once(decoded.withColumn("reading_time", reading_time("timestamp")).select(*columns)).where(
+        F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
+    )
     schema = state.schema_of(readings, columns)
     merge = state.latest_merge(keys, LATEST_ORDER, ("value",))
     writer = tables.merge_writer(path, schema, merge, keep)

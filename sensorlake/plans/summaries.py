@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import reading_time, seconds_between, utc_day
 from sensorlake.operators import stats
+from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
 
@@ -102,7 +103,8 @@ FROM sensor_messages GROUP BY topic, "partition"
 
 def daily_resource_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resource and UTC day of broker arrival: readings and distinct capabilities."""
-    readings = inputs.decoded_messages_with_broker(spark, data_dir).where(F.col("uuid").isNotNull())
+    decoded = inputs.decoded_messages_with_broker(spark, data_dir).select("uuid", "capability", "broker_time")
+    readings = evaluate_once(decoded).where(F.col("uuid").isNotNull())
     return readings.groupBy("uuid", utc_day("broker_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("capability").alias("n_capabilities")
     )
@@ -115,7 +117,7 @@ def top_resources_by_readings(spark: SparkSession, data_dir: str, k: int = 10) -
     final single-partition ranking.
     """
     counts = (
-        inputs.decoded_messages(spark, data_dir)
+        evaluate_once(inputs.decoded_messages(spark, data_dir).select("uuid"))
         .where(F.col("uuid").isNotNull())
         .groupBy("uuid")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import numeric_value, reading_time
 from sensorlake.operators import timeseries
+from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
 from sensorlake.plans.sqltext import reading_time as sql_reading_time
@@ -20,23 +21,34 @@ def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_numeric_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive rows with uuid, capability, a reading time and a numeric value."""
-    return (
-        _timed(spark, data_dir)
-        .withColumn("v", numeric_value("value"))
-        .where(
-            F.col("uuid").isNotNull()
-            & F.col("capability").isNotNull()
-            & F.col("reading_time").isNotNull()
-            & F.col("v").isNotNull()
-        )
+    """Archive rows with uuid, capability, a reading time and a numeric value ``v``.
+
+    The parsed time and value are computed once and then filtered on.
+    """
+    parsed = inputs.archive(spark, data_dir).where(F.col("uuid").isNotNull() & F.col("capability").isNotNull())
+    parsed = parsed.select(
+        "uuid", "capability", reading_time("timestamp").alias("reading_time"), numeric_value("value").alias("v")
     )
+    return evaluate_once(parsed).where(F.col("reading_time").isNotNull() & F.col("v").isNotNull())
+
+
+def _timed_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...], where=None) -> DataFrame:
+    """Archive rows with a reading time, keeping ``columns`` plus ``reading_time``.
+
+    ``where`` is applied before parsing (and reaches the Parquet scan); the
+    reading time is computed once and then filtered on.
+    """
+    archive = inputs.archive(spark, data_dir)
+    if where is not None:
+        archive = archive.where(where)
+    parsed = archive.select(*columns, reading_time("timestamp").alias("reading_time"))
+    return evaluate_once(parsed).where(F.col("reading_time").isNotNull())
 
 
 def latest_reading_per_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (uuid, capability): the reading with the latest reading time, ties to the greatest value text."""
-    rows = _timed(spark, data_dir).where(
-        F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
+    rows = _timed_rows(
+        spark, data_dir, ("uuid", "capability", "value"), F.col("uuid").isNotNull() & F.col("capability").isNotNull()
     )
     order = [F.col("reading_time"), F.col("value").isNotNull(), F.coalesce(F.col("value"), F.lit(""))]
     return timeseries.latest_per_key(rows, ["uuid", "capability"], order, ["reading_time", "value"])
@@ -125,7 +137,7 @@ FROM w GROUP BY ALL
 
 def resource_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1_800) -> DataFrame:
     """Per resource: activity sessions split at gaps over 30 minutes, with start, end and rows."""
-    rows = _timed(spark, data_dir).where(F.col("uuid").isNotNull() & F.col("reading_time").isNotNull())
+    rows = _timed_rows(spark, data_dir, ("uuid",), F.col("uuid").isNotNull())
     return timeseries.activity_sessions(rows, "uuid", "reading_time", gap_seconds).select(
         "uuid", "session_start", "session_end", "n"
     )
@@ -147,9 +159,8 @@ SELECT uuid, min(t) AS session_start, max(t) AS session_end, CAST(sum(n) AS BIGI
 
 def location_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resource and UTC day: the ordered list of located points and its length."""
-    located = timeseries.location_points(
-        _timed(spark, data_dir).where(
-            (F.col("capability") == "location") & F.col("uuid").isNotNull() & F.col("reading_time").isNotNull()
-        )
-    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    rows = _timed_rows(
+        spark, data_dir, ("uuid", "value"), (F.col("capability") == "location") & F.col("uuid").isNotNull()
+    )
+    located = evaluate_once(timeseries.location_points(rows)).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return timeseries.daily_tracks(located, "uuid", "reading_time").select("uuid", "day", "points", "n_points")
