@@ -115,6 +115,9 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     filtered on and returned (a JSON field, a parsed reading time) is
     computed twice or more. Passing each row through a one-element ``inline``
     generator keeps later filters above it. It also stops column pruning
-    below it, so select only the needed columns first.
+    below it, so select only the needed columns first. It pays off when the
+    filter keeps most rows (``uuid IS NOT NULL``); for a selective filter
+    (one capability) inline evaluation is cheaper, because the other
+    columns are then computed only for the rows that pass.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
