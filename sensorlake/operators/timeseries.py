@@ -7,7 +7,7 @@ partitions a window by resource alone:
 * moving means partition by (resource, capability, hour) and borrow the
   previous hour's rows as context, so a task holds at most two hours of one
   series;
-* sessions are cut inside (resource, hour) chunks first and the fragments,
+* sessions are cut inside (resource, five-minute) chunks first and the fragments,
   whose number grows with the covered time span rather than with the rows,
   are then stitched per resource;
 * per-series windows over hourly aggregates hold at most one row per hour.
@@ -86,12 +86,15 @@ def activity_sessions(
     key: str,
     time_col: str,
     gap_seconds: int = 1_800,
-    chunk_seconds: int = 3_600,
+    chunk_seconds: int = 300,
 ) -> DataFrame:
     """Sessions per key: runs of times where no gap between neighbours exceeds ``gap_seconds``.
 
     Returns key, session_start, session_end and n (rows, repeats counted).
-    Equal times never split a session.
+    Equal times never split a session. Times are first cut into sessions
+    inside (key, chunk) groups of ``chunk_seconds``, which bounds a hot
+    key's task by its rows per chunk; the fragments, at most a few per
+    chunk, are then stitched per key. Any chunk size gives the same result.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     chunk = chunk_seconds * MICROS_PER_SECOND

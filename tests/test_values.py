@@ -95,3 +95,13 @@ def test_utc_wall_clock_in_daylight_saving_fall_back(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [r.w for r in rows] == [dt.datetime(2026, 11, 1, 5, 30, 0, 250000), dt.datetime(2026, 11, 1, 6, 30)]
     assert [r.s for r in rows] == ["2026-11-01T05:30:00.250000Z", "2026-11-01T06:30:00.000000Z"]
+
+
+@pytest.mark.parametrize("chunk_seconds", [1, 60, 300, 3_600, 86_400])
+def test_sessions_do_not_depend_on_chunk_size(spark, sf_dir, chunk_seconds):
+    from sensorlake.operators import activity_sessions
+
+    rows = spark.read.parquet(f"{sf_dir}/reading_archive.parquet").select(
+        "uuid", reading_time_col("timestamp").alias("t")).where(F.col("uuid").isNotNull() & F.col("t").isNotNull())
+    reference = sorted(map(tuple, activity_sessions(rows, "uuid", "t", 1_800, 3_600).collect()))
+    assert sorted(map(tuple, activity_sessions(rows, "uuid", "t", 1_800, chunk_seconds).collect())) == reference
