@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.values import numeric_value
+from sensorlake.functions.values import numeric_value, reading_time, seconds_between
 from sensorlake.operators.joins import attach_resources, bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
+from sensorlake.plans.sqltext import reading_time as sql_reading_time
 
 
 def readings_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,42 @@ def set_compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("lines_only")
     )
     return both.select("uuid", side.alias("side"))
+
+
+def stale_resources(spark: SparkSession, data_dir: str, silent_hours: float = 24.0) -> DataFrame:
+    """Per catalog resource: its latest archived reading time and whether it has gone silent.
+
+    ``silent_hours`` is measured back from the newest reading time in the
+    whole archive (a scalar subquery, not a join). A resource that never
+    reported is stale, with NULL last reading and silence. Readings are
+    aggregated per uuid before the catalog join.
+    """
+    timed = (
+        inputs.archive(spark, data_dir)
+        .where(F.col("uuid").isNotNull())
+        .select("uuid", reading_time("timestamp").alias("t"))
+        .where(F.col("t").isNotNull())
+    )
+    last = timed.groupBy("uuid").agg(F.max("t").alias("last_reading"))
+    newest = timed.agg(F.max("t").alias("newest")).scalar()
+    silence = seconds_between(newest, F.col("last_reading")) / 3_600
+    joined = inputs.resources(spark, data_dir).select("uuid", "id", "status").join(last, "uuid", "left")
+    return joined.select(
+        "uuid",
+        "id",
+        "status",
+        "last_reading",
+        silence.alias("silent_hours"),
+        (F.col("last_reading").isNull() | (silence > F.lit(silent_hours))).alias("stale"),
+    )
+
+
+STALE_RESOURCES_SQL = f"""
+WITH t AS (SELECT uuid, {sql_reading_time()} AS t FROM reading_archive WHERE uuid IS NOT NULL),
+last AS (SELECT uuid, max(t) AS last_reading FROM t WHERE t IS NOT NULL GROUP BY uuid),
+newest AS (SELECT max(t) AS newest FROM t)
+SELECT r.uuid, r.id, r.status, l.last_reading,
+       epoch_us(n.newest - l.last_reading) / 3600e6 AS silent_hours,
+       l.last_reading IS NULL OR epoch_us(n.newest - l.last_reading) / 3600e6 > 24 AS stale
+FROM resources r LEFT JOIN last l ON r.uuid = l.uuid, newest n
+"""

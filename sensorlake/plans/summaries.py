@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.values import reading_time, seconds_between, utc_day
+from sensorlake.functions.values import numeric_value, reading_time, seconds_between, utc_day
 from sensorlake.operators import stats
+from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
@@ -150,3 +151,59 @@ def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("lag") < 0, 1)).alias("n_future"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+def capability_value_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per capability with a valid range: numeric values counted in equal-width bins over that range.
+
+    Bin i (0 .. bins-1) covers [min + i*w, min + (i+1)*w) with w = (max - min)
+    / bins; the maximum itself falls in the last bin. Values below the range
+    go to bin -1 and values above it to bin ``bins``, with NULL edges. The
+    capability list is broadcast after a size check; counting is a partial
+    aggregation per (capability, bin).
+    """
+    specs = bounded_broadcast(
+        inputs.specs(spark, data_dir)
+        .where(F.col("min_value").isNotNull() & F.col("max_value").isNotNull() & (F.col("max_value") > F.col("min_value")))
+        .select(F.col("capability").alias("_spec"), "min_value", "max_value")
+    )
+    values = inputs.archive(spark, data_dir).select("capability", numeric_value("value").alias("v")).where(F.col("v").isNotNull())
+    joined = values.join(specs, values["capability"] == specs["_spec"], "inner")
+    lo, hi = F.col("min_value"), F.col("max_value")
+    width = (hi - lo) / bins
+    position = F.floor((F.col("v") - lo) / (hi - lo) * bins).cast("int")
+    bin_index = (
+        F.when(F.col("v") < lo, F.lit(-1))
+        .when(F.col("v") > hi, F.lit(bins))
+        .when(F.col("v") == hi, F.lit(bins - 1))
+        .otherwise(position)
+    )
+    counted = joined.groupBy("capability", "min_value", "max_value", bin_index.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    inside = (F.col("bin") >= 0) & (F.col("bin") < bins)
+    return counted.select(
+        "capability",
+        "bin",
+        F.when(inside, lo + F.col("bin") * width).alias("bin_start"),
+        F.when(inside, lo + (F.col("bin") + 1) * width).alias("bin_end"),
+        "n",
+    )
+
+
+CAPABILITY_VALUE_HISTOGRAM_SQL = f"""
+WITH v AS (
+  SELECT a.capability, {numeric('a.value')} AS v, s.min_value AS lo, s.max_value AS hi
+  FROM reading_archive a JOIN capability_specs s ON a.capability = s.capability
+  WHERE s.min_value IS NOT NULL AND s.max_value IS NOT NULL AND s.max_value > s.min_value
+),
+b AS (
+  SELECT capability, lo, hi,
+         CASE WHEN v < lo THEN -1 WHEN v > hi THEN 10 WHEN v = hi THEN 9
+              ELSE CAST(floor((v - lo) / (hi - lo) * 10) AS INTEGER) END AS bin
+  FROM v WHERE v IS NOT NULL
+)
+SELECT capability, bin,
+       CASE WHEN bin BETWEEN 0 AND 9 THEN lo + bin * ((hi - lo) / 10) END AS bin_start,
+       CASE WHEN bin BETWEEN 0 AND 9 THEN lo + (bin + 1) * ((hi - lo) / 10) END AS bin_end,
+       count(*) AS n
+FROM b GROUP BY capability, lo, hi, bin
+"""

@@ -32,6 +32,8 @@ CASES = {
     "weather_fahrenheit": (weather.weather_fahrenheit, weather.WEATHER_FAHRENHEIT_SQL),
     "weather_tag_counts": (weather.weather_tag_counts, weather.WEATHER_TAG_COUNTS_SQL),
     "sql_report": (reports.sql_report, reports.SQL_REPORT_SQL),
+    "stale_resources": (catalog.stale_resources, catalog.STALE_RESOURCES_SQL),
+    "capability_value_histogram": (summaries.capability_value_histogram, summaries.CAPABILITY_VALUE_HISTOGRAM_SQL),
     "archive_running_mean_live": (streams.archive_running_mean_live, summaries.MEAN_VALUE_SQL),
     "running_mean_snapshots": (streams.running_mean_snapshots, summaries.MEAN_VALUE_SQL),
 }
