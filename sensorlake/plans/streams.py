@@ -123,7 +123,7 @@ def archive_running_mean_live(
     spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Stream the reading archive into a global running mean in a live table, then report from it."""
-    run, _, checkpoint = _paths(spark, "archive_running_mean_live", None, checkpoint)
+    _, _, checkpoint = _paths(spark, "archive_running_mean_live", None, checkpoint)
     table = table or unique_name("archive_mean")
     mean = state.running_mean(inputs.archive_stream(spark, data_dir))
     sinks.run_to_end(sinks.live_table(mean, table, checkpoint))
