@@ -109,3 +109,15 @@ def test_live_mean_report_frame(spark, sf_dir):
     frame = json.loads(reports.live_mean_report_frames(spark, sf_dir).first().frame)
     expected = summaries.mean_value(spark, sf_dir).first().mean_value
     assert frame["payload"]["value"][0] == pytest.approx(expected, rel=1e-9)
+
+
+def test_ordered_delivery_uses_one_connection_in_order(spark, scratch):
+    frames = spark.range(0, 30, numPartitions=3).orderBy(F.col("id").desc()).select(F.col("id").cast("string").alias("frame"))
+    outbox = os.path.join(scratch, "outbox")
+    deliver_frames(frames, FileChannelFactory(outbox), ordered=True)
+    files = [f for f in os.listdir(outbox) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(outbox, files[0]), encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines == [join_frame_text()] + [str(i) for i in range(29, -1, -1)]
+    assert read_delivered(spark, outbox, include_join=True).count() == 31
