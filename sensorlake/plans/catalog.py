@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.values import numeric_value, reading_time, seconds_between
+from sensorlake.functions.values import normalized_name, numeric_value, reading_time, seconds_between
 from sensorlake.operators.joins import attach_resources, bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
@@ -202,3 +202,45 @@ SELECT r.uuid, r.id, r.status, l.last_reading,
        l.last_reading IS NULL OR epoch_us(n.newest - l.last_reading) / 3600e6 > 24 AS stale
 FROM resources r LEFT JOIN last l ON r.uuid = l.uuid, newest n
 """
+
+
+def undeclared_capability_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived readings of registered resources whose capability the resource does not declare.
+
+    The capability text is compared after trimming and lower-casing, so
+    'Temperature' counts as the declared 'temperature'. One row per (uuid,
+    capability text) with the number of such readings. Readings are counted
+    per pair before the joins, so the joins see one row per pair.
+    """
+    pairs = (
+        inputs.archive(spark, data_dir)
+        .where(F.col("uuid").isNotNull() & F.col("capability").isNotNull())
+        .groupBy("uuid", "capability")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    resources = inputs.resources(spark, data_dir)
+    declared = (
+        resources.select("uuid", F.explode("capabilities").alias("_declared"))
+        .where(F.col("_declared").isNotNull())
+        .select("uuid", normalized_name("_declared").alias("_norm"))
+        .distinct()
+    )
+    registered = pairs.join(bounded_broadcast(resources.select("uuid")), "uuid", "inner")
+    return (
+        registered.withColumn("_norm", normalized_name("capability"))
+        .join(declared, ["uuid", "_norm"], "left_anti")
+        .select("uuid", "capability", "n")
+    )
+
+
+UNDECLARED_CAPABILITY_READINGS_SQL = r"""
+SELECT a.uuid, a.capability, count(*) AS n
+FROM reading_archive a JOIN resources r ON a.uuid = r.uuid
+WHERE a.capability IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM (SELECT uuid, unnest(capabilities) AS c FROM resources) d
+    WHERE d.uuid = a.uuid AND d.c IS NOT NULL
+      AND lower(regexp_replace(d.c, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(a.capability, '^\s+|\s+$', '', 'g'))
+  )
+GROUP BY a.uuid, a.capability
+"""

@@ -33,6 +33,7 @@ CASES = {
     "weather_tag_counts": (weather.weather_tag_counts, weather.WEATHER_TAG_COUNTS_SQL),
     "sql_report": (reports.sql_report, reports.SQL_REPORT_SQL),
     "stale_resources": (catalog.stale_resources, catalog.STALE_RESOURCES_SQL),
+    "undeclared_capability_readings": (catalog.undeclared_capability_readings, catalog.UNDECLARED_CAPABILITY_READINGS_SQL),
     "capability_value_histogram": (summaries.capability_value_histogram, summaries.CAPABILITY_VALUE_HISTOGRAM_SQL),
     "archive_running_mean_live": (streams.archive_running_mean_live, summaries.MEAN_VALUE_SQL),
     "running_mean_snapshots": (streams.running_mean_snapshots, summaries.MEAN_VALUE_SQL),
