@@ -219,3 +219,22 @@ def test_detect_bad_values_flags_every_row_once(spark, sf_dir):
     assert reasons["missing"] == sum(1 for a in archive if a["value"] is None)
     assert all(r.is_bad == (r.reason is not None) for r in rows)
     assert reasons["out_of_range"] > 0 and reasons["not_numeric"] > 0
+
+
+def test_undeclared_capability_readings_on_built_tables(spark, scratch):
+    import pyarrow as pa
+
+    resources = pa.table({
+        "uuid": ["r1", "r2"], "id": [1, 2], "capabilities": [["temperature", None], ["humidity"]],
+        "status": ["active", "active"], "district": ["A", None],
+    })
+    archive = pa.table({
+        "value": ["1", "2", "3", "4", "5", "6"],
+        "uuid": ["r1", "r1", "r1", "r2", "r3", None],
+        "timestamp": ["t"] * 6,
+        "capability": ["temperature", " Temperature", "humidity", "humidity", "humidity", "pm25"],
+    })
+    pq.write_table(resources, f"{scratch}/resources.parquet")
+    pq.write_table(archive, f"{scratch}/reading_archive.parquet")
+    got = sorted(tuple(r) for r in catalog.undeclared_capability_readings(spark, scratch).collect())
+    assert got == [("r1", "humidity", 1)]
