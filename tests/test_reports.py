@@ -23,6 +23,7 @@ def test_reading_frame_shape(spark):
 
 
 def test_reading_frame_keeps_nulls_and_non_ascii(spark):
+    # A made-up display message with non-ASCII text.
     readings = spark.createDataFrame([(None, "display_message", None, "Estação ônibus")], "uuid string, capability string, timestamp string, value string")
     frame = json.loads(reading_frames(readings, event="custom").first().frame)
     assert frame["event"] == "custom"

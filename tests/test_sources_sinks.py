@@ -24,6 +24,7 @@ def test_socket_reader_has_the_line_schema(spark):
 
 
 def test_documents_load_from_json_export(spark, scratch):
+    # A made-up weather export for the test.
     path = os.path.join(scratch, "docs.json")
     with open(path, "w", encoding="utf-8") as f:
         for t in ("10.0", "20.0", "30.0", "null"):

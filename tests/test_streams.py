@@ -156,6 +156,7 @@ def test_stream_capability_means_equal_batch(spark, sf_dir, pieces_dir):
 
 
 def _write_values(folder, index, values):
+    """Write made-up archive rows for the test."""
     table = pa.table({"value": values, "uuid": ["u"] * len(values), "timestamp": ["t"] * len(values), "capability": ["c"] * len(values)})
     pq.write_table(table, os.path.join(folder, f"part-{index}.parquet"))
 

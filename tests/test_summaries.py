@@ -224,6 +224,7 @@ def test_detect_bad_values_flags_every_row_once(spark, sf_dir):
 def test_undeclared_capability_readings_on_built_tables(spark, scratch):
     import pyarrow as pa
 
+    # Made-up catalog and archive rows for the test.
     resources = pa.table({
         "uuid": ["r1", "r2"], "id": [1, 2], "capabilities": [["temperature", None], ["humidity"]],
         "status": ["active", "active"], "district": ["A", None],
