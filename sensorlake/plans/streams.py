@@ -267,14 +267,16 @@ def stream_latest_value(
     data_dir: str,
     path: str | None = None,
     checkpoint: str | None = None,
-    keep: int = 3,
+    compact_every: int = 10,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming upsert of the latest reading per (uuid, capability) into a versioned keyed table.
+    """Streaming upsert of the latest reading per (uuid, capability) into a keyed table.
 
     Readings need a uuid, a capability and a reading time. The newest
     reading time wins; ties go to the later broker time, then the higher
-    partition and offset. Older readings leave newer rows unchanged.
+    partition and offset. Older readings leave newer rows unchanged. The
+    state store holds the current row per key; each micro-batch appends the
+    keys it changed to the table's change log (see ``tables.changelog_writer``).
     """
     _, path, checkpoint = _paths(spark, "stream_latest_value", path, checkpoint)
     keys = ("uuid", "capability")
@@ -283,15 +285,14 @@ def stream_latest_value(
     readings = evaluate_once(decoded.withColumn("reading_time", reading_time("timestamp")).select(*columns)).where(
         F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
     )
-    schema = state.schema_of(readings, columns)
-    merge = state.latest_merge(keys, LATEST_ORDER, ("value",))
-    writer = tables.merge_writer(path, schema, merge, keep)
+    latest = state.latest_state(readings, keys, LATEST_ORDER, ("value",))
     query = (
-        readings.select(*columns).writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(writer).trigger(availableNow=True).start()
+        latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(tables.changelog_writer(path, keys, compact_every)).trigger(availableNow=True).start()
     )
     sinks.run_to_end(query)
-    return tables.read_latest(spark, path, schema).select("uuid", "capability", "reading_time", "value")
+    table = tables.read_changelog(spark, path, latest.schema, keys)
+    return table.select("uuid", "capability", "reading_time", "value")
 
 
 def stream_window_counts_watermark(
@@ -305,22 +306,21 @@ def stream_window_counts_watermark(
 ) -> DataFrame:
     """Streaming per-capability counts in event-time windows; readings behind the watermark are dropped.
 
-    Updated windows of each micro-batch replace their rows in a versioned
-    keyed table, so the table also holds windows that are still open.
+    Each micro-batch appends its updated windows to a keyed change log, so
+    the table also holds windows that are still open.
     """
     _, path, checkpoint = _paths(spark, "stream_window_counts_watermark", path, checkpoint)
     readings = _decoded_message_stream(spark, data_dir, max_files_per_trigger).withColumn(
         "reading_time", reading_time("timestamp")
     )
     counts = state.windowed_counts(readings, "reading_time", size, delay)
-    schema = counts.schema
-    writer = tables.merge_writer(path, schema, state.replace_merge(("capability", "window_start")))
+    keys = ("capability", "window_start")
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(writer).trigger(availableNow=True).start()
+        .foreachBatch(tables.changelog_writer(path, keys)).trigger(availableNow=True).start()
     )
     sinks.run_to_end(query)
-    return tables.read_latest(spark, path, schema)
+    return tables.read_changelog(spark, path, counts.schema, keys)
 
 
 def stream_dedupe_redelivered(

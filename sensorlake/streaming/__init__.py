@@ -11,28 +11,33 @@ from sensorlake.streaming.sinks import (
 )
 from sensorlake.streaming.state import (
     drop_redelivered,
-    latest_merge,
-    replace_merge,
+    latest_state,
     running_mean,
     windowed_counts,
 )
-from sensorlake.streaming.tables import complete_versions, merge_writer, read_latest, snapshot_writer
+from sensorlake.streaming.tables import (
+    changelog_writer,
+    complete_versions,
+    read_changelog,
+    read_latest,
+    snapshot_writer,
+)
 
 __all__ = [
     "Pipeline",
     "Stage",
     "archive_stream",
+    "changelog_writer",
     "check_format_mode",
     "claim_output",
     "complete_versions",
     "configured_sink",
     "custom_transform",
     "drop_redelivered",
-    "latest_merge",
+    "latest_state",
     "live_table",
-    "merge_writer",
+    "read_changelog",
     "read_latest",
-    "replace_merge",
     "run_to_end",
     "running_mean",
     "snapshot_writer",

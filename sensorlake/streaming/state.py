@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sensorlake.functions.values import numeric_value
 from sensorlake.operators.timeseries import latest_per_key
@@ -24,29 +23,15 @@ def running_mean(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return readings.agg(F.avg(numeric).alias("mean_value"))
 
 
-def latest_merge(keys: Sequence[str], order: Sequence[str], carry: Sequence[str]):
-    """A merge for ``merge_writer``: keep, per key, the newest row of the table and the batch.
+def latest_state(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Per key, the row greatest by the ``order`` columns, with ``order`` and ``carry`` columns.
 
-    Taking the maximum is idempotent and order-independent, so the table does
-    not depend on how rows arrive or how often a batch is re-applied.
+    On a stream this is a stateful aggregation: the state store keeps the
+    current row per key and, in update mode, each micro-batch emits only the
+    keys it changed. Taking the maximum is order-independent, so an older
+    reading arriving late leaves a newer row unchanged.
     """
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        columns = [*keys, *order, *carry]
-        both = previous.select(*columns).unionByName(batch.select(*columns))
-        return latest_per_key(both, keys, order, [*order, *carry])
-
-    return merge
-
-
-def replace_merge(keys: Sequence[str]):
-    """A merge for ``merge_writer``: rows of the batch replace table rows with the same key."""
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = previous.join(batch.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(batch.select(*previous.columns))
-
-    return merge
+    return latest_per_key(rows, keys, order, [*order, *carry])
 
 
 def windowed_counts(
@@ -83,7 +68,3 @@ def drop_redelivered(records: DataFrame, keys: Sequence[str] = ("topic", "partit
     newest broker time an unseen record may arrive and still be kept.
     """
     return records.withWatermark(time_col, delay).dropDuplicates([*keys, time_col])
-
-
-def schema_of(df: DataFrame, columns: Sequence[str]) -> StructType:
-    return StructType([df.schema[c] for c in columns])

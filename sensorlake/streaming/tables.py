@@ -1,26 +1,31 @@
-"""Versioned tables written from micro-batches: snapshots and keyed merges.
-
-A versioned table is a folder of versions ``<table>/version=<n>``, one per
-micro-batch number ``n``. A version is complete once Spark's output committer
-has written its ``_SUCCESS`` marker; readers take the newest complete version
-and never see a half-written one. Writing version ``n`` overwrites any earlier
-attempt of the same batch, so a batch re-run after a restart replaces its own
-output instead of applying twice. Each writer keeps a bounded number of the
-versions it wrote in its run and removes older ones.
-
-* ``snapshot_writer`` stores each micro-batch's complete result, for
-  aggregates in complete mode (a running mean, per-capability statistics).
-* ``merge_writer`` folds each micro-batch into the previous version with a
-  caller-given merge, for keyed tables: latest value per key, windowed
-  counts per key.
+"""Tables written from micro-batches: snapshots and keyed change logs.
+
+Snapshots (``snapshot_writer``) store each micro-batch's complete result of a
+complete-mode aggregate as ``<table>/version=<n>``. A version is complete
+once Spark's output committer has written its ``_SUCCESS`` marker; readers
+take the newest complete version and never see a half-written one. Writing
+version ``n`` overwrites any earlier attempt of the same batch, so a batch
+re-run after a restart replaces its own output. Each writer keeps a bounded
+number of the versions it wrote in its run and removes older ones.
+
+Keyed tables (``changelog_writer``) hold the result of an update-mode
+stateful query, whose state store already merges every micro-batch into
+one current row per key. Each micro-batch appends only its changed rows as
+``<table>/deltas/batch_id=<n>``, and every ``compact_every`` batches the
+newest base and the deltas after it fold into ``<table>/base/version=<n>``.
+``read_changelog`` returns, per key, the row of the highest batch: the
+current table. Writing costs what the batch changed, not the table size,
+and every write is an overwrite of its own batch number, so restarts never
+apply a batch twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sensorlake.streaming import storage
 
@@ -77,23 +82,51 @@ class snapshot_writer(_VersionWriter):
         self._write(batch, batch_id)
 
 
-class merge_writer(_VersionWriter):
-    """``foreachBatch`` function that merges each micro-batch into the previous version.
+DELTAS = "deltas"
+BASE = "base"
+BATCH_COLUMN = "batch_id"
+
+
+def read_changelog(
+    spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """The current keyed table: per key, the row written by the highest batch (up to ``upto``)."""
+    versions = [v for v in complete_versions(spark, f"{table}/{BASE}") if upto is None or v <= upto]
+    base_version = versions[-1] if versions else -1
+    parts = []
+    if versions:
+        base = read_version(spark, f"{table}/{BASE}", base_version, schema)
+        parts.append(base.withColumn(BATCH_COLUMN, F.lit(base_version)))
+    if storage.exists(spark, f"{table}/{DELTAS}"):
+        delta_schema = StructType([*schema.fields, StructField(BATCH_COLUMN, IntegerType())])
+        deltas = spark.read.schema(delta_schema).parquet(f"{table}/{DELTAS}").where(F.col(BATCH_COLUMN) > base_version)
+        if upto is not None:
+            deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
+        parts.append(deltas)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    others = [f.name for f in schema.fields if f.name not in keys]
+    newest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in others])).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*[F.col(f.name) if f.name in keys else F.col(f"_newest.{f.name}") for f in schema.fields])
+
 
-    ``merge(previous, batch)`` returns the new table; ``previous`` is the
-    newest complete version older than this batch, or an empty table with
-    ``schema``. The merge must be deterministic so a re-run batch writes the
-    same version again.
+class changelog_writer:
+    """``foreachBatch`` function for update-mode results: append changed rows, compact periodically.
+
+    The micro-batch holds the current row of every key it changed. It is
+    written as delta ``batch_id``; every ``compact_every`` batches the base
+    and newer deltas fold into a new base version, so reads stay bounded.
     """
 
-    def __init__(self, table: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame], keep: int = DEFAULT_KEEP):
-        if keep < 2:
-            raise ValueError("keep must be at least 2: re-running the newest batch needs the version before it")
-        super().__init__(table, keep)
-        self.schema = schema
-        self.merge = merge
+    def __init__(self, table: str, keys: Sequence[str], compact_every: int = 10):
+        self.table = table.rstrip("/")
+        self.keys = tuple(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_latest(spark, self.table, self.schema, before=batch_id)
-        self._write(self.merge(previous, batch), batch_id)
+        batch.write.mode("overwrite").parquet(f"{self.table}/{DELTAS}/{BATCH_COLUMN}={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = read_changelog(spark, self.table, batch.schema, self.keys, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{self.table}/{BASE}/{VERSION_PREFIX}{batch_id}")

@@ -251,3 +251,17 @@ def test_quarantine_plus_valid_equals_all_records(spark, sf_dir):
     invalid = decoded.where(F.col("uuid").isNull() | F.col("capability").isNull()).count()
     assert quarantine.count() == invalid
     assert invalid + decoded.where(F.col("uuid").isNotNull() & F.col("capability").isNotNull()).count() == decoded.count()
+
+
+def test_latest_value_change_log_with_compaction_and_restart(spark, sf_dir, pieces_dir, scratch):
+    from sensorlake.streaming import complete_versions
+
+    expected = _latest_batch(spark, sf_dir)
+    path, checkpoint = os.path.join(scratch, "latest"), os.path.join(scratch, "cp")
+    first = streams.stream_latest_value(
+        spark, pieces_dir, path=path, checkpoint=checkpoint, compact_every=2, max_files_per_trigger=1
+    )
+    assert rows(first) == expected
+    assert complete_versions(spark, os.path.join(path, "base")) == [1, 3]
+    again = streams.stream_latest_value(spark, pieces_dir, path=path, checkpoint=checkpoint, compact_every=2)
+    assert rows(again) == expected
