@@ -2,6 +2,7 @@
 
 Each partition opens its own connection, sends the join frame, then its
 frames in partition order, and closes the connection also when a send fails.
+Frames reach the Python worker as Arrow record batches.
 A partition without rows opens no connection. Delivery is at least once:
 a retried task sends its partition again.
 
@@ -17,9 +18,10 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,21 +71,30 @@ class FileChannelFactory:
         return FileChannel(self.folder, partition_id, attempt)
 
 
-def _sender(connect: Callable[[int, int], Channel], column: str, join_frame: str):
-    def send_partition(rows: Iterable) -> None:
+def _arrow_sender(connect: Callable[[int, int], Channel], column: str, join_frame: str):
+    """The per-partition delivery function, fed Arrow record batches of frames."""
+
+    def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
         channel = None
         ok = False
+        sent = 0
         try:
-            for row in rows:
-                if channel is None:
-                    context = TaskContext.get()
-                    channel = connect(context.partitionId(), context.attemptNumber())
-                    channel.send(join_frame)
-                channel.send(row[column])
+            for batch in batches:
+                for text in batch.column(batch.schema.get_field_index(column)).to_pylist():
+                    if channel is None:
+                        channel = connect(context.partitionId(), context.attemptNumber())
+                        channel.send(join_frame)
+                    channel.send(text)
+                    sent += 1
             ok = True
         finally:
             if channel is not None:
                 channel.close(ok)
+        yield pa.RecordBatch.from_pydict(
+            {"partition": [context.partitionId()], "frames": [sent]},
+            schema=pa.schema([("partition", pa.int32()), ("frames", pa.int64())]),
+        )
 
     return send_partition
 
@@ -94,16 +105,21 @@ def deliver_frames(
     column: str = "frame",
     topic: str = REPORT_TOPIC,
     ordered: bool = False,
-) -> None:
+) -> int:
     """Send every frame of ``frames[column]`` through channels opened on the executors.
 
+    Frames reach Python as Arrow batches (``mapInArrow``), not as pickled
+    rows. Returns the number of frames sent by the successful task attempts.
     With ``ordered=True`` the frames go through one connection in the order
     of the DataFrame; use it only for small reports.
     """
     selected = frames.select(column)
     if ordered:
         selected = selected.coalesce(1)
-    selected.foreachPartition(_sender(connect, column, join_frame_text(topic)))
+    sender = _arrow_sender(connect, column, join_frame_text(topic))
+    counts = selected.mapInArrow(sender, "partition int, frames bigint")
+    total = counts.agg(F.sum("frames").alias("frames")).first().frames
+    return int(total or 0)
 
 
 def read_delivered(spark: SparkSession, folder: str, topic: str = REPORT_TOPIC, include_join: bool = False) -> DataFrame:

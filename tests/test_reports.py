@@ -50,7 +50,7 @@ def test_query_frames_of_capability_list(spark, sf_dir):
 def test_delivery_sends_join_frame_first_on_every_connection(spark, scratch):
     frames = spark.range(0, 50, numPartitions=4).select(F.col("id").cast("string").alias("frame"))
     outbox = os.path.join(scratch, "outbox")
-    deliver_frames(frames, FileChannelFactory(outbox))
+    assert deliver_frames(frames, FileChannelFactory(outbox)) == 50
     files = sorted(f for f in os.listdir(outbox) if f.startswith("part-"))
     assert len(files) == 4
     delivered = []
