@@ -122,3 +122,24 @@ def test_ordered_delivery_uses_one_connection_in_order(spark, scratch):
         lines = f.read().splitlines()
     assert lines == [join_frame_text()] + [str(i) for i in range(29, -1, -1)]
     assert read_delivered(spark, outbox, include_join=True).count() == 31
+
+
+def test_delivery_survives_a_task_retry(scratch):
+    import subprocess
+    import sys
+
+    outbox = os.path.join(scratch, "outbox")
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.path.dirname(os.path.dirname(__file__)), os.environ.get("PYTHONPATH", "")]))
+    script = os.path.join(os.path.dirname(__file__), "retry_delivery.py")
+    result = subprocess.run([sys.executable, script, outbox], capture_output=True, text=True, timeout=300, env=env)
+    assert "delivered 40" in result.stdout, result.stderr[-2000:]
+    assert os.path.exists(os.path.join(scratch, "failed-once"))
+    files = sorted(f for f in os.listdir(outbox))
+    assert files == [f"part-{i:05d}.jsonl" for i in range(4)]
+    delivered = []
+    for name in files:
+        with open(os.path.join(outbox, name), encoding="utf-8") as f:
+            lines = f.read().splitlines()
+        assert lines[0] == join_frame_text()
+        delivered += lines[1:]
+    assert sorted(delivered, key=int) == [str(i) for i in range(40)]
