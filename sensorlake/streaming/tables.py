@@ -88,10 +88,24 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_changelog(
-    spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], upto: int | None = None
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    keys: Sequence[str],
+    upto: int | None = None,
+    base_before: int | None = None,
 ) -> DataFrame:
-    """The current keyed table: per key, the row written by the highest batch (up to ``upto``)."""
-    versions = [v for v in complete_versions(spark, f"{table}/{BASE}") if upto is None or v <= upto]
+    """The current keyed table: per key, the row written by the highest batch (up to ``upto``).
+
+    ``base_before`` limits the base versions used to those older than it;
+    compaction of batch n reads bases before n, so a re-run of batch n never
+    reads the folder it is about to overwrite.
+    """
+    versions = [
+        v
+        for v in complete_versions(spark, f"{table}/{BASE}")
+        if (upto is None or v <= upto) and (base_before is None or v < base_before)
+    ]
     base_version = versions[-1] if versions else -1
     parts = []
     if versions:
@@ -128,5 +142,5 @@ class changelog_writer:
         batch.write.mode("overwrite").parquet(f"{self.table}/{DELTAS}/{BATCH_COLUMN}={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = batch.sparkSession
-            current = read_changelog(spark, self.table, batch.schema, self.keys, upto=batch_id)
+            current = read_changelog(spark, self.table, batch.schema, self.keys, upto=batch_id, base_before=batch_id)
             current.write.mode("overwrite").parquet(f"{self.table}/{BASE}/{VERSION_PREFIX}{batch_id}")

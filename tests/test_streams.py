@@ -265,3 +265,42 @@ def test_latest_value_change_log_with_compaction_and_restart(spark, sf_dir, piec
     assert complete_versions(spark, os.path.join(path, "base")) == [1, 3]
     again = streams.stream_latest_value(spark, pieces_dir, path=path, checkpoint=checkpoint, compact_every=2)
     assert rows(again) == expected
+
+
+def test_change_log_recovers_from_a_batch_that_died_after_writing(spark, sf_dir, pieces_dir, scratch):
+    from sensorlake.streaming import changelog_writer, latest_state, read_changelog
+
+    class DiesOnce(changelog_writer):
+        """Fails batch 1 right after its delta is written, as a lost driver would."""
+
+        died = False
+
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            if batch_id == 1 and not DiesOnce.died:
+                DiesOnce.died = True
+                raise RuntimeError("lost after writing")
+
+    keys = ("uuid", "capability")
+    order = ("reading_time", "broker_time", "partition", "offset", "topic")
+    table, checkpoint = os.path.join(scratch, "latest"), os.path.join(scratch, "cp")
+
+    def run():
+        decoded = streams._decoded_with_broker(inputs.message_stream(spark, pieces_dir, 1))
+        readings = decoded.withColumn("reading_time", reading_time("timestamp")).where(
+            F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
+        )
+        latest = latest_state(readings, keys, order, ("value",))
+        query = (
+            latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(DiesOnce(table, keys, compact_every=2)).trigger(availableNow=True).start()
+        )
+        run_to_end(query)
+        return latest.schema
+
+    with pytest.raises(Exception):
+        run()
+    schema = run()
+    got = Counter((r.uuid, r.capability, r.reading_time, r.value) for r in read_changelog(spark, table, schema, keys).collect())
+    assert DiesOnce.died
+    assert got == _latest_batch(spark, sf_dir)
