@@ -149,7 +149,7 @@ def capability_running_mean_live(
 
 
 def chained_filter_then_mean(
-    spark: SparkSession, data_dir: str, capability: str = "humidity", wait_seconds: float = 600.0
+    spark: SparkSession, data_dir: str, capability: str = "humidity", wait_seconds: float | None = None
 ) -> DataFrame:
     """Two streams side by side: filter into a Parquet archive, and a running mean over that archive."""
     run = new_run_dir(spark, "chained_filter_then_mean")

@@ -157,10 +157,16 @@ def configured_sink(
     return _apply_trigger(writer, trigger).start()
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: float = 600.0) -> None:
-    """Wait for a stream started with the available-now trigger to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for a stream started with the available-now trigger to finish; re-raise its failure.
+
+    Without ``timeout_seconds`` it waits as long as the input takes. With
+    it, a stream still running after that many seconds is stopped and a
+    ``TimeoutError`` raised.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"Stream {query.name or query.id} did not finish within {timeout_seconds} s.")
     error = query.exception()
