@@ -34,6 +34,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def as_column(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

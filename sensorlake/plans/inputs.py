@@ -23,6 +23,7 @@ BROKER_META = ("topic", "partition", "offset", "timestamp")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records of ``sensor_messages`` as a batch table."""
     return read_broker_records(spark, table_path(data_dir, MESSAGES))
 
 
@@ -38,10 +39,12 @@ def decoded_messages_with_broker(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway text lines of ``gateway_lines``, one row per line."""
     return read_table(spark, data_dir, LINES)
 
 
 def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gateway line decoded into a reading."""
     return decode_lines(lines(spark, data_dir))
 
 
@@ -51,14 +54,17 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``weather_docs`` document collection."""
     return read_table(spark, data_dir, WEATHER)
 
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``resources`` catalog."""
     return read_table(spark, data_dir, RESOURCES)
 
 
 def specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``capability_specs`` list of capabilities, units and valid ranges."""
     return read_table(spark, data_dir, SPECS)
 
 
@@ -71,21 +77,25 @@ def _stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str
 
 
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Broker records of ``sensor_messages`` as a stream of arriving files."""
     path, glob = _stream_location(spark, data_dir, MESSAGES)
     return stream_broker_records(spark, path, glob, max_files_per_trigger)
 
 
 def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and value records of ``sensor_messages`` as a stream, with the binary record schema."""
     path, glob = _stream_location(spark, data_dir, MESSAGES)
     return stream_records(spark, path, glob)
 
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway lines as a stream of arriving files."""
     path, glob = _stream_location(spark, data_dir, LINES)
     return stream_lines(spark, path, fmt="parquet", file_glob=glob)
 
 
 def archive_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The reading archive as a stream of arriving Parquet files (four text columns)."""
     path, glob = _stream_location(spark, data_dir, ARCHIVE)
     return stream_archive(spark, path, glob, max_files_per_trigger)
 

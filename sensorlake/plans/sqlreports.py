@@ -50,6 +50,7 @@ def register_report_tables(spark: SparkSession, data_dir: str) -> None:
 
 
 def run_report(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Register the session views over ``data_dir`` and run ``query`` on them."""
     register_report_tables(spark, data_dir)
     return sql_report(spark, query)
 

@@ -14,9 +14,11 @@ OFFSET_RE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def numeric(col: str = "value") -> str:
+    """DuckDB expression: the column's text, blanks trimmed, as DOUBLE when it is a decimal number, else NULL."""
     return f"(CASE WHEN regexp_full_match(trim({col}), '{DECIMAL_RE}') THEN TRY_CAST(trim({col}) AS DOUBLE) END)"
 
 
 def reading_time(col: str = "timestamp") -> str:
+    """DuckDB expression: the column's ISO-8601 date-time text as TIMESTAMPTZ (no offset means UTC), else NULL."""
     zoned = f"(CASE WHEN regexp_matches({col}, '{OFFSET_RE}') THEN {col} ELSE {col} || 'Z' END)"
     return f"(CASE WHEN regexp_full_match({col}, '{DATETIME_RE}') THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END)"

@@ -35,9 +35,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Channel(Protocol):
-    def send(self, text: str) -> None: ...
+    """A connection to a report channel, opened on an executor for one partition."""
 
-    def close(self, ok: bool) -> None: ...
+    def send(self, text: str) -> None:
+        """Send one frame."""
+
+    def close(self, ok: bool) -> None:
+        """Close the connection; ``ok`` is False when the partition failed."""
 
 
 class FileChannel:

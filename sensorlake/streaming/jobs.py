@@ -31,6 +31,7 @@ class Stage:
 
 
 def stage(fn: Step, **params: Any) -> Stage:
+    """A pipeline step: ``fn`` with keyword parameters bound."""
     return Stage(fn, params)
 
 

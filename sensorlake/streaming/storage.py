@@ -18,6 +18,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
@@ -31,6 +32,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write ``text`` as UTF-8 to the file ``path``; fails if it exists unless ``overwrite``."""
     fs, p = _fs_and_path(spark, path)
     stream = fs.create(p, overwrite)
     try:
@@ -40,6 +42,7 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of the file ``path``."""
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
@@ -63,5 +66,6 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -46,6 +46,7 @@ def complete_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_version(spark: SparkSession, table: str, version: int, schema: StructType | None = None) -> DataFrame:
+    """One stored version of a versioned table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table}/{VERSION_PREFIX}{version}")
 
