@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -72,18 +73,49 @@ def typed_readings(readings: DataFrame, value_type: str | DataType = "double") -
     )
 
 
+def compares_value_as_number(readings: DataFrame, predicate: str) -> bool:
+    """True when ``predicate`` reads ``value`` as a number.
+
+    The predicate is evaluated on two probe rows whose ``value`` is not a
+    number (other text columns NULL in one, 'x' in the other, so OR/AND
+    short-cuts cannot hide the comparison). Under ANSI mode, Spark's default,
+    a numeric comparison of such text raises a cast error, which is what
+    this looks for. Any other error (an unknown column, bad syntax) is raised.
+    """
+    fields = readings.schema.fields
+    texts = {f.name for f in fields if isinstance(f.dataType, StringType)}
+    probes = [
+        tuple("x" if f.name == "value" else None for f in fields),
+        tuple("x" if f.name in texts else None for f in fields),
+    ]
+    probe = readings.sparkSession.createDataFrame(probes, readings.schema)
+    try:
+        probe.where(F.expr(predicate)).collect()
+    except PySparkException as err:
+        if err.getCondition() == "CAST_INVALID_INPUT":
+            return True
+        raise
+    return False
+
+
 def filter_readings(
-    readings: DataFrame, predicate: str | Column = DEFAULT_PREDICATE, value_type: str | None = None
+    readings: DataFrame, predicate: str | Column = DEFAULT_PREDICATE, value_type: str | None = "auto"
 ) -> DataFrame:
     """Readings for which a SQL predicate is true; false and NULL drop the row.
 
     Duplicates are kept and the columns are returned unchanged. Text
-    comparisons are exact. With ``value_type="double"`` the predicate sees
-    ``value`` as its numeric value, so ``value > 15`` compares numbers and
-    unreadable text never matches instead of failing the job. Works on
-    tables and streams; on Parquet input the predicate reaches the scan.
+    comparisons are exact. A numeric predicate (``value > 15``) compares the
+    numeric value of the text, so unreadable text never matches and never
+    fails the job: with ``value_type="auto"`` (the default) this is detected
+    with ``compares_value_as_number``; ``value_type="double"`` (or another
+    type) forces it, and ``None`` evaluates the predicate on the text as is.
+    Works on tables and streams; on Parquet input the predicate reaches the
+    scan.
     """
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate
+    if value_type == "auto":
+        numeric = isinstance(predicate, str) and "value" in readings.columns and compares_value_as_number(readings, predicate)
+        value_type = "double" if numeric else None
     if value_type is None:
         return readings.where(condition)
     columns = readings.columns

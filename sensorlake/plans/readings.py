@@ -44,7 +44,7 @@ def filter_readings(
     spark: SparkSession,
     data_dir: str,
     predicate: str = reading_ops.DEFAULT_PREDICATE,
-    value_type: str | None = None,
+    value_type: str | None = "auto",
 ) -> DataFrame:
     """Archive readings for which the predicate is true, duplicates kept."""
     return reading_ops.filter_readings(inputs.archive(spark, data_dir), predicate, value_type)

@@ -112,3 +112,30 @@ def test_record_keys_match_utf8_decoding(spark, sf_dir):
     table = pq.read_table(f"{sf_dir}/sensor_messages.parquet").to_pydict()
     got = [tuple(r) for r in reading_jobs.decode_records(spark, sf_dir).coalesce(1).collect()]
     assert got == [(utf8(k), utf8(v)) for k, v in zip(table["key"], table["value"])]
+
+
+@pytest.mark.parametrize(
+    "predicate,expected",
+    [
+        ("capability = 'temperature'", ["15.5", "x", "9", None]),
+        ("value > 15", ["15.5"]),
+        ("value >= 9 AND capability = 'temperature'", ["15.5", "9"]),
+        ("capability IS NULL OR value > 10", ["15.5"]),
+        ("value = 'x'", ["x"]),
+        ("value > '15'", ["15.5", "x", "9"]),
+    ],
+)
+def test_filter_predicates_on_text_and_numbers(spark, predicate, expected):
+    rows = [("a", "temperature", "t", v) for v in ("15.5", "x", "9", None)]
+    readings = spark.createDataFrame(rows, "uuid string, capability string, timestamp string, value string")
+    kept = [r.value for r in filter_readings(readings, predicate).collect()]
+    assert kept == expected
+
+
+def test_numeric_filter_on_dirty_archive_never_fails(spark, sf_dir):
+    from sensorlake.functions import numeric_value
+
+    archive = spark.read.parquet(f"{sf_dir}/reading_archive.parquet")
+    kept = filter_readings(archive, "value > 100")
+    assert kept.count() == archive.where(numeric_value("value") > 100).count()
+    assert kept.columns == archive.columns
