@@ -28,3 +28,23 @@ def data_dir_with_pieces(sf_dir: str, target: str, name: str, pieces: int) -> st
             os.symlink(os.path.join(sf_dir, entry), os.path.join(target, entry))
     split_table(os.path.join(sf_dir, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"), pieces)
     return target
+
+
+class GrowingTables:
+    """A table folder whose table ``name`` arrives piece by piece; other tables link to ``sf_dir``."""
+
+    def __init__(self, sf_dir: str, target: str, name: str, pieces: int):
+        os.makedirs(target, exist_ok=True)
+        for entry in os.listdir(sf_dir):
+            if entry != f"{name}.parquet":
+                os.symlink(os.path.join(sf_dir, entry), os.path.join(target, entry))
+        self.data_dir = target
+        self.table_dir = os.path.join(target, f"{name}.parquet")
+        os.makedirs(self.table_dir)
+        self.staged = split_table(os.path.join(sf_dir, f"{name}.parquet"), os.path.join(target + "-staged"), pieces)
+
+    def arrivals(self):
+        """Link the next piece into the table folder, one per iteration."""
+        for piece in self.staged:
+            os.link(piece, os.path.join(self.table_dir, os.path.basename(piece)))
+            yield piece

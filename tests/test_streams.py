@@ -304,3 +304,49 @@ def test_change_log_recovers_from_a_batch_that_died_after_writing(spark, sf_dir,
     got = Counter((r.uuid, r.capability, r.reading_time, r.value) for r in read_changelog(spark, table, schema, keys).collect())
     assert DiesOnce.died
     assert got == _latest_batch(spark, sf_dir)
+
+
+RESTART_CASES = {
+    "ingest_filter_archive": ("sensor_messages", lambda s, d, p, c: streams.ingest_filter_archive(s, d, path=p, checkpoint=c),
+                              lambda s, d: filter_readings(readings.decode_readings(s, d), "capability = 'temperature'")),
+    "ingest_filter_json_archive": ("sensor_messages", lambda s, d, p, c: streams.ingest_filter_json_archive(s, d, path=p, checkpoint=c),
+                                   lambda s, d: filter_readings(readings.decode_readings(s, d), "capability = 'temperature'")),
+    "record_replay_archive": ("sensor_messages", lambda s, d, p, c: streams.record_replay_archive(s, d, path=p, checkpoint=c),
+                              lambda s, d: readings.decode_readings(s, d)),
+    "partitioned_archive_write": ("sensor_messages", lambda s, d, p, c: streams.partitioned_archive_write(s, d, path=p, checkpoint=c),
+                                  lambda s, d: readings.decode_readings(s, d)),
+    "line_ingest_filter_archive": ("gateway_lines", lambda s, d, p, c: streams.line_ingest_filter_archive(s, d, path=p, checkpoint=c),
+                                   lambda s, d: filter_readings(readings.decode_lines(s, d), "capability = 'humidity'")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESTART_CASES))
+def test_archive_streams_resume_without_loss_or_repeats(spark, sf_dir, scratch, name):
+    from streamhelp import GrowingTables
+
+    table, job, batch = RESTART_CASES[name]
+    growing = GrowingTables(sf_dir, os.path.join(scratch, "data"), table, 3)
+    path, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
+    for _ in growing.arrivals():
+        result = job(spark, growing.data_dir, path, checkpoint)
+    again = job(spark, growing.data_dir, path, checkpoint)
+    expected = rows(batch(spark, sf_dir))
+    assert rows(result) == expected
+    assert rows(again) == expected
+
+
+def test_dedupe_and_quarantine_over_arriving_pieces(spark, sf_dir, scratch):
+    from streamhelp import GrowingTables
+
+    growing = GrowingTables(sf_dir, os.path.join(scratch, "data"), "sensor_messages", 3)
+    dedupe_path, dedupe_cp = os.path.join(scratch, "dedupe"), os.path.join(scratch, "dedupe-cp")
+    root, quarantine_cp = os.path.join(scratch, "routed"), os.path.join(scratch, "routed-cp")
+    for _ in growing.arrivals():
+        unique = streams.stream_dedupe_redelivered(spark, growing.data_dir, path=dedupe_path, checkpoint=dedupe_cp)
+        quarantine = streams.validate_quarantine_messages(spark, growing.data_dir, root=root, checkpoint=quarantine_cp)
+    records = inputs.messages(spark, sf_dir)
+    assert unique.count() == records.select("topic", "partition", "offset").distinct().count()
+    decoded = readings.decode_readings(spark, sf_dir)
+    assert quarantine.count() == decoded.where(F.col("uuid").isNull() | F.col("capability").isNull()).count()
+    counts = streams.quarantine_counts(spark, root).agg(F.sum("n_valid"), F.sum("n_quarantined")).first()
+    assert counts[0] + counts[1] == records.count()
