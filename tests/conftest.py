@@ -45,3 +45,12 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def table_dir(request, test_data_dir) -> str:
+    """Each table folder the row-by-row checks run on: sf0.01 and the odd tables."""
+    path = os.path.join(test_data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

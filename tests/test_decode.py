@@ -90,27 +90,27 @@ def test_lines_decode_like_messages(spark):
     assert out[5][0] == "x" and out[6][0] == "y"
 
 
-def test_messages_match_brute_force_decoder(spark, sf_dir):
-    table = pq.read_table(f"{sf_dir}/sensor_messages.parquet").to_pydict()
+def test_messages_match_brute_force_decoder(spark, table_dir):
+    table = pq.read_table(f"{table_dir}/sensor_messages.parquet").to_pydict()
     expected = [decode(utf8(v)) for v in table["value"]]
-    got = [tuple(r) for r in reading_jobs.decode_readings(spark, sf_dir).coalesce(1).collect()]
+    got = [tuple(r) for r in reading_jobs.decode_readings(spark, table_dir).coalesce(1).collect()]
     assert len(got) == len(expected)
     bad = [i for i, (g, e) in enumerate(zip(got, expected)) if not all(same_field(a, b) for a, b in zip(g, e))]
     assert not bad, [(got[i], expected[i]) for i in bad[:5]]
 
 
-def test_lines_match_brute_force_decoder(spark, sf_dir):
-    table = pq.read_table(f"{sf_dir}/gateway_lines.parquet").to_pydict()
+def test_lines_match_brute_force_decoder(spark, table_dir):
+    table = pq.read_table(f"{table_dir}/gateway_lines.parquet").to_pydict()
     expected = [decode(v) for v in table["value"]]
-    got = [tuple(r) for r in reading_jobs.decode_lines(spark, sf_dir).coalesce(1).collect()]
+    got = [tuple(r) for r in reading_jobs.decode_lines(spark, table_dir).coalesce(1).collect()]
     assert len(got) == len(expected)
     bad = [i for i, (g, e) in enumerate(zip(got, expected)) if not all(same_field(a, b) for a, b in zip(g, e))]
     assert not bad, [(got[i], expected[i]) for i in bad[:5]]
 
 
-def test_record_keys_match_utf8_decoding(spark, sf_dir):
-    table = pq.read_table(f"{sf_dir}/sensor_messages.parquet").to_pydict()
-    got = [tuple(r) for r in reading_jobs.decode_records(spark, sf_dir).coalesce(1).collect()]
+def test_record_keys_match_utf8_decoding(spark, table_dir):
+    table = pq.read_table(f"{table_dir}/sensor_messages.parquet").to_pydict()
+    got = [tuple(r) for r in reading_jobs.decode_records(spark, table_dir).coalesce(1).collect()]
     assert got == [(utf8(k), utf8(v)) for k, v in zip(table["key"], table["value"])]
 
 

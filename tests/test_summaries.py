@@ -31,19 +31,19 @@ def _text(v):
     return v if v is None or isinstance(v, str) else str(v)
 
 
-def test_distinct_resources_per_capability(spark, sf_dir):
-    messages = _tables(sf_dir)[0]
+def test_distinct_resources_per_capability(spark, table_dir):
+    messages = _tables(table_dir)[0]
     groups = defaultdict(list)
     for m in messages:
         groups[m["decoded"][1]].append(m["decoded"][0])
     expected = {c: (len(us), len({u for u in us if u is not None})) for c, us in groups.items()}
-    got = {r.capability: (r.n_readings, r.n_resources) for r in summaries.distinct_resources_per_capability(spark, sf_dir).collect()}
+    got = {r.capability: (r.n_readings, r.n_resources) for r in summaries.distinct_resources_per_capability(spark, table_dir).collect()}
     assert got == expected
 
 
-def test_approx_distinct_resources_within_bounds(spark, sf_dir):
-    exact = {r.capability: r.n_resources for r in summaries.distinct_resources_per_capability(spark, sf_dir).collect()}
-    approx = {r.capability: r.approx_resources for r in summaries.approx_distinct_resources(spark, sf_dir).collect()}
+def test_approx_distinct_resources_within_bounds(spark, table_dir):
+    exact = {r.capability: r.n_resources for r in summaries.distinct_resources_per_capability(spark, table_dir).collect()}
+    approx = {r.capability: r.approx_resources for r in summaries.approx_distinct_resources(spark, table_dir).collect()}
     assert set(approx) == set(exact)
     for capability, n in exact.items():
         if n <= 10:
@@ -52,14 +52,14 @@ def test_approx_distinct_resources_within_bounds(spark, sf_dir):
             assert abs(approx[capability] - n) <= 0.1 * n, capability
 
 
-def test_approx_value_quantiles_within_rank_bounds(spark, sf_dir):
-    archive = _tables(sf_dir)[2]
+def test_approx_value_quantiles_within_rank_bounds(spark, table_dir):
+    archive = _tables(table_dir)[2]
     values = defaultdict(list)
     for row in archive:
         v = numeric(row["value"])
         if v is not None:
             values[row["capability"]].append(v)
-    got = {r.capability: r for r in summaries.approx_value_quantiles(spark, sf_dir).collect()}
+    got = {r.capability: r for r in summaries.approx_value_quantiles(spark, table_dir).collect()}
     assert set(got) == set(values)
     for capability, vs in values.items():
         vs.sort()
@@ -72,8 +72,8 @@ def test_approx_value_quantiles_within_rank_bounds(spark, sf_dir):
             assert low <= value <= high and value in vs, (capability, q)
 
 
-def test_daily_resource_activity(spark, sf_dir):
-    messages = _tables(sf_dir)[0]
+def test_daily_resource_activity(spark, table_dir):
+    messages = _tables(table_dir)[0]
     counts, caps = Counter(), defaultdict(set)
     for m in messages:
         uuid, capability = m["decoded"][0], m["decoded"][1]
@@ -84,36 +84,36 @@ def test_daily_resource_activity(spark, sf_dir):
         if capability is not None:
             caps[key].add(capability)
     expected = {k: (n, len(caps[k])) for k, n in counts.items()}
-    got = {(r.uuid, r.day): (r.n, r.n_capabilities) for r in summaries.daily_resource_activity(spark, sf_dir).collect()}
+    got = {(r.uuid, r.day): (r.n, r.n_capabilities) for r in summaries.daily_resource_activity(spark, table_dir).collect()}
     assert got == expected
 
 
-def test_top_resources_by_readings(spark, sf_dir):
-    messages = _tables(sf_dir)[0]
+def test_top_resources_by_readings(spark, table_dir):
+    messages = _tables(table_dir)[0]
     counts = Counter(m["decoded"][0] for m in messages if m["decoded"][0] is not None)
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
-    got = [(r.rank, r.uuid, r.n) for r in summaries.top_resources_by_readings(spark, sf_dir).orderBy("rank").collect()]
+    got = [(r.rank, r.uuid, r.n) for r in summaries.top_resources_by_readings(spark, table_dir).orderBy("rank").collect()]
     assert got == [(i + 1, u, n) for i, (u, n) in enumerate(ranked)]
 
 
-def test_all_sources_capability_counts(spark, sf_dir):
-    messages, lines, archive, _, _ = _tables(sf_dir)
+def test_all_sources_capability_counts(spark, table_dir):
+    messages, lines, archive, _, _ = _tables(table_dir)
     expected = Counter()
     expected.update(("messages", m["decoded"][1]) for m in messages)
     expected.update(("lines", d[1]) for d in lines)
     expected.update(("archive", a["capability"]) for a in archive)
-    got = {(r.source, r.capability): r.n for r in summaries.all_sources_capability_counts(spark, sf_dir).collect()}
+    got = {(r.source, r.capability): r.n for r in summaries.all_sources_capability_counts(spark, table_dir).collect()}
     assert got == dict(expected)
 
 
-def test_late_reading_report(spark, sf_dir):
-    messages = _tables(sf_dir)[0]
+def test_late_reading_report(spark, table_dir):
+    messages = _tables(table_dir)[0]
     groups = defaultdict(list)
     for m in messages:
         t = reading_time(_text(m["decoded"][2]))
         lag = None if t is None else (m["broker"] - t).total_seconds()
         groups[m["decoded"][1]].append(lag)
-    got = {r.capability: r for r in summaries.late_reading_report(spark, sf_dir).collect()}
+    got = {r.capability: r for r in summaries.late_reading_report(spark, table_dir).collect()}
     assert set(got) == set(groups)
     for capability, lags in groups.items():
         timed = [x for x in lags if x is not None]
@@ -124,17 +124,17 @@ def test_late_reading_report(spark, sf_dir):
         assert row.max_lag_seconds == pytest.approx(max(timed) if timed else None)
 
 
-def test_capability_spelling_variants(spark, sf_dir):
-    messages, _, _, _, specs = _tables(sf_dir)
+def test_capability_spelling_variants(spark, table_dir):
+    messages, _, _, _, specs = _tables(table_dir)
     known = {s["capability"] for s in specs}
     counts = Counter(m["decoded"][1] for m in messages if m["decoded"][1] is not None)
     expected = {raw: (raw.strip().lower(), raw.strip().lower() in known, n) for raw, n in counts.items()}
-    got = {r.raw_capability: (r.normalized, r.known, r.n) for r in readings.capability_spelling_variants(spark, sf_dir).collect()}
+    got = {r.raw_capability: (r.normalized, r.known, r.n) for r in readings.capability_spelling_variants(spark, table_dir).collect()}
     assert got == expected
 
 
-def test_readings_with_resource_keeps_every_record(spark, sf_dir):
-    messages, _, _, resources, _ = _tables(sf_dir)
+def test_readings_with_resource_keeps_every_record(spark, table_dir):
+    messages, _, _, resources, _ = _tables(table_dir)
     catalog_by_uuid = {r["uuid"]: (r["id"], r["district"], r["status"]) for r in resources}
     expected = Counter(
         (*(_text(x) for x in m["decoded"][:2]), *catalog_by_uuid.get(m["decoded"][0], (None, None, None)))
@@ -142,27 +142,27 @@ def test_readings_with_resource_keeps_every_record(spark, sf_dir):
     )
     got = Counter(
         (r.uuid, r.capability, r.resource_id, r.district, r.status)
-        for r in catalog.readings_with_resource(spark, sf_dir).collect()
+        for r in catalog.readings_with_resource(spark, table_dir).collect()
     )
     assert got == expected
 
 
-def test_readings_unknown_resource(spark, sf_dir):
-    messages, _, _, resources, _ = _tables(sf_dir)
+def test_readings_unknown_resource(spark, table_dir):
+    messages, _, _, resources, _ = _tables(table_dir)
     known = {r["uuid"] for r in resources}
     expected = Counter(m["decoded"][0] for m in messages if m["decoded"][0] is not None and m["decoded"][0] not in known)
-    got = {r.uuid: r.n for r in catalog.readings_unknown_resource(spark, sf_dir).collect()}
+    got = {r.uuid: r.n for r in catalog.readings_unknown_resource(spark, table_dir).collect()}
     assert got == dict(expected)
 
 
-def test_set_compare_sources(spark, sf_dir):
-    messages, lines, _, _, _ = _tables(sf_dir)
+def test_set_compare_sources(spark, table_dir):
+    messages, lines, _, _, _ = _tables(table_dir)
     broker = {m["decoded"][0] for m in messages} - {None}
     gateway = {d[0] for d in lines} - {None}
     expected = {u: "both" for u in broker & gateway}
     expected.update({u: "messages_only" for u in broker - gateway})
     expected.update({u: "lines_only" for u in gateway - broker})
-    got = {r.uuid: r.side for r in catalog.set_compare_sources(spark, sf_dir).collect()}
+    got = {r.uuid: r.side for r in catalog.set_compare_sources(spark, table_dir).collect()}
     assert got == expected
 
 
@@ -189,8 +189,8 @@ def test_weather_as_readings(spark, sf_dir, zone):
     assert got == expected
 
 
-def test_location_tracks(spark, sf_dir):
-    archive = _tables(sf_dir)[2]
+def test_location_tracks(spark, table_dir):
+    archive = _tables(table_dir)[2]
     tracks = defaultdict(list)
     for a in archive:
         if a["capability"] != "location" or a["uuid"] is None:
@@ -205,7 +205,7 @@ def test_location_tracks(spark, sf_dir):
             tracks[(a["uuid"], t.date())].append((t, float(lat), float(lon)))
     got = {
         (r.uuid, r.day): [(p.t, p.lat, p.lon) for p in r.points]
-        for r in timeline.location_tracks(spark, sf_dir).collect()
+        for r in timeline.location_tracks(spark, table_dir).collect()
     }
     assert got == {k: sorted(v) for k, v in tracks.items()}
 

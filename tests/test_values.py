@@ -62,9 +62,9 @@ def test_utc_hour(spark):
     assert df.select(utc_hour(reading_time_col("t"))).first()[0] == dt.datetime(2026, 3, 4, 20, 0)
 
 
-def test_archive_values_and_times_match_brute_force(spark, sf_dir):
-    table = pq.read_table(f"{sf_dir}/reading_archive.parquet").to_pydict()
-    df = spark.read.parquet(f"{sf_dir}/reading_archive.parquet").coalesce(1)
+def test_archive_values_and_times_match_brute_force(spark, table_dir):
+    table = pq.read_table(f"{table_dir}/reading_archive.parquet").to_pydict()
+    df = spark.read.parquet(f"{table_dir}/reading_archive.parquet").coalesce(1)
     got = df.select(numeric_value("value"), reading_time_col("timestamp")).collect()
     assert [r[0] for r in got] == [numeric(v) for v in table["value"]]
     assert [r[1] for r in got] == [reading_time(t) for t in table["timestamp"]]
