@@ -34,9 +34,9 @@ def pieces_dir(sf_dir, tmp_path_factory):
     return data_dir_with_pieces(sf_dir, str(tmp_path_factory.mktemp("pieces")), "sensor_messages", 4)
 
 
-def test_ingest_filter_archive_equals_batch_filter(spark, sf_dir):
-    expected = rows(filter_readings(readings.decode_readings(spark, sf_dir), "capability = 'temperature'"))
-    assert rows(streams.ingest_filter_archive(spark, sf_dir)) == expected
+def test_ingest_filter_archive_equals_batch_filter(spark, table_dir):
+    expected = rows(filter_readings(readings.decode_readings(spark, table_dir), "capability = 'temperature'"))
+    assert rows(streams.ingest_filter_archive(spark, table_dir)) == expected
 
 
 def test_json_archive_equals_parquet_archive(spark, sf_dir):
@@ -53,9 +53,9 @@ def test_ingest_numeric_predicate_never_fails(spark, sf_dir):
     assert kept.columns == ["uuid", "capability", "timestamp", "value"]
 
 
-def test_line_ingest_equals_batch_filter(spark, sf_dir):
-    expected = rows(filter_readings(decode_lines(inputs.lines(spark, sf_dir)), "capability = 'humidity'"))
-    assert rows(streams.line_ingest_filter_archive(spark, sf_dir)) == expected
+def test_line_ingest_equals_batch_filter(spark, table_dir):
+    expected = rows(filter_readings(decode_lines(inputs.lines(spark, table_dir)), "capability = 'humidity'"))
+    assert rows(streams.line_ingest_filter_archive(spark, table_dir)) == expected
 
 
 def test_text_line_files_stream_like_rows(spark, scratch):
@@ -72,19 +72,19 @@ def test_text_line_files_stream_like_rows(spark, scratch):
     assert sorted([r.uuid for r in out], key=str) == sorted(["u1", None, None, "u2"], key=str)
 
 
-def test_record_replay_equals_decode(spark, sf_dir):
-    assert rows(streams.record_replay_archive(spark, sf_dir)) == rows(readings.decode_readings(spark, sf_dir))
+def test_record_replay_equals_decode(spark, table_dir):
+    assert rows(streams.record_replay_archive(spark, table_dir)) == rows(readings.decode_readings(spark, table_dir))
 
 
-def test_partitioned_archive_equals_decode_and_prunes(spark, sf_dir):
-    archived = streams.partitioned_archive_write(spark, sf_dir)
-    assert rows(archived) == rows(readings.decode_readings(spark, sf_dir))
+def test_partitioned_archive_equals_decode_and_prunes(spark, table_dir):
+    archived = streams.partitioned_archive_write(spark, table_dir)
+    assert rows(archived) == rows(readings.decode_readings(spark, table_dir))
     plan = archived.where(F.col("capability") == "humidity")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(capability" in plan
 
 
-def test_configurable_sink_default_equals_decode(spark, sf_dir):
-    assert rows(streams.configurable_sink_write(spark, sf_dir)) == rows(readings.decode_readings(spark, sf_dir))
+def test_configurable_sink_default_equals_decode(spark, table_dir):
+    assert rows(streams.configurable_sink_write(spark, table_dir)) == rows(readings.decode_readings(spark, table_dir))
 
 
 def test_configurable_sink_rejects_unservable_mode_before_writing(spark, sf_dir, scratch):
@@ -116,10 +116,10 @@ def test_resume_after_stops_neither_loses_nor_repeats(spark, sf_dir, scratch):
     assert rows(streams.read_archive_back(spark, archive)) == rows(readings.decode_readings(spark, sf_dir))
 
 
-def test_running_mean_live_equals_batch_mean(spark, sf_dir):
-    batch = readings.decode_readings(spark, sf_dir).where(F.col("capability") == "temperature")
+def test_running_mean_live_equals_batch_mean(spark, table_dir):
+    batch = readings.decode_readings(spark, table_dir).where(F.col("capability") == "temperature")
     expected = summaries.stats.mean_value(batch).first().mean_value
-    assert streams.capability_running_mean_live(spark, sf_dir).first().mean_value == pytest.approx(expected, rel=1e-12)
+    assert streams.capability_running_mean_live(spark, table_dir).first().mean_value == pytest.approx(expected, rel=1e-12)
 
 
 def test_running_mean_live_independent_of_batch_split(spark, sf_dir, pieces_dir):
@@ -128,9 +128,9 @@ def test_running_mean_live_independent_of_batch_split(spark, sf_dir, pieces_dir)
     assert split == pytest.approx(whole, rel=1e-12)
 
 
-def test_chained_streams_equal_single_stream(spark, sf_dir):
-    chained = streams.chained_filter_then_mean(spark, sf_dir).first().mean_value
-    direct = streams.capability_running_mean_live(spark, sf_dir, "humidity").first().mean_value
+def test_chained_streams_equal_single_stream(spark, table_dir):
+    chained = streams.chained_filter_then_mean(spark, table_dir).first().mean_value
+    direct = streams.capability_running_mean_live(spark, table_dir, "humidity").first().mean_value
     assert chained == pytest.approx(direct, rel=1e-12)
 
 
@@ -180,9 +180,9 @@ def test_snapshots_follow_restarts(spark, scratch):
     assert complete_versions(spark, table) == [0, 1, 2]
 
 
-def test_running_mean_snapshots_equal_mean_value(spark, sf_dir):
-    expected = summaries.mean_value(spark, sf_dir).first().mean_value
-    assert streams.running_mean_snapshots(spark, sf_dir).first().mean_value == pytest.approx(expected, rel=1e-12)
+def test_running_mean_snapshots_equal_mean_value(spark, table_dir):
+    expected = summaries.mean_value(spark, table_dir).first().mean_value
+    assert streams.running_mean_snapshots(spark, table_dir).first().mean_value == pytest.approx(expected, rel=1e-12)
 
 
 def _latest_batch(spark, sf_dir):
@@ -245,9 +245,9 @@ def test_window_counts_drop_readings_behind_the_watermark(spark, scratch):
     assert (10, 3) not in seen
 
 
-def test_quarantine_plus_valid_equals_all_records(spark, sf_dir):
-    quarantine = streams.validate_quarantine_messages(spark, sf_dir)
-    decoded = readings.decode_readings(spark, sf_dir)
+def test_quarantine_plus_valid_equals_all_records(spark, table_dir):
+    quarantine = streams.validate_quarantine_messages(spark, table_dir)
+    decoded = readings.decode_readings(spark, table_dir)
     invalid = decoded.where(F.col("uuid").isNull() | F.col("capability").isNull()).count()
     assert quarantine.count() == invalid
     assert invalid + decoded.where(F.col("uuid").isNotNull() & F.col("capability").isNotNull()).count() == decoded.count()
