@@ -43,14 +43,15 @@ def claim_output(df: DataFrame, path: str, checkpoint: str) -> None:
     """Mark ``path`` as written by ``checkpoint``; refuse it if another stream owns it."""
     spark = df.sparkSession
     marker = f"{path.rstrip('/')}/{OWNER_MARKER}"
+    owner_wanted = storage.qualified(spark, checkpoint)
     if storage.exists(spark, marker):
         owner = storage.read_text(spark, marker).strip()
-        if owner != checkpoint:
+        if owner != owner_wanted:
             raise ValueError(f"{path} is already the output of the stream with checkpoint {owner}.")
         return
     if storage.exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
         raise ValueError(f"{path} already holds the output of another stream.")
-    storage.write_text(spark, marker, checkpoint)
+    storage.write_text(spark, marker, owner_wanted)
 
 
 def _apply_trigger(writer, trigger: Mapping[str, object] | None):

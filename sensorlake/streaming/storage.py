@@ -69,3 +69,9 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` fully qualified with scheme and authority, without a trailing slash."""
+    fs, p = _fs_and_path(spark, path.rstrip("/") or "/")
+    return str(fs.makeQualified(p).toString())

@@ -101,7 +101,7 @@ def test_second_stream_on_a_claimed_path_is_refused(spark, sf_dir, scratch):
     run_to_end(archive_stream(stream, target, os.path.join(scratch, "cp1")))
     with pytest.raises(ValueError):
         archive_stream(stream, target, os.path.join(scratch, "cp2"))
-    run_to_end(archive_stream(stream, target, os.path.join(scratch, "cp1")))
+    run_to_end(archive_stream(stream, target, "file:" + os.path.join(scratch, "cp1") + "/"))
     assert spark.read.parquet(target).count() == spark.read.parquet(f"{sf_dir}/sensor_messages.parquet").count()
 
 
