@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.values import numeric_value, reading_time
 from sensorlake.operators.decode import decode_readings, decode_records
@@ -20,7 +21,7 @@ from sensorlake.operators.readings import evaluate_once, filter_readings
 from sensorlake.plans import inputs
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import READING_COLUMNS, READING_SCHEMA
-from sensorlake.sources.broker import stream_records
+from sensorlake.sources.broker import kafka_records, stream_records
 from sensorlake.streaming import sinks, state, tables
 from sensorlake.streaming.jobs import Pipeline, stage
 
@@ -64,6 +65,34 @@ def ingest_filter_archive(
     return read_archive_back(spark, path, fmt)
 
 
+def kafka_ingest_filter_archive(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    path: str,
+    checkpoint: str,
+    predicate: str = "capability = 'temperature'",
+    fmt: str = "parquet",
+    trigger: dict[str, object] | None = None,
+    **kafka_options: str,
+) -> StreamingQuery:
+    """The ingest job on a live Kafka topic: decode, keep matching readings, append to an archive.
+
+    Needs Spark's Kafka connector. ``kafka_options`` go to the reader (for
+    example ``startingOffsets`` or ``maxOffsetsPerTrigger`` to bound a
+    micro-batch). Returns the running query; the default trigger processes
+    what is available and stops, ``{"processingTime": "1 minute"}`` keeps it
+    running.
+    """
+    pipeline = Pipeline(
+        "kafka_ingest_filter_archive",
+        source=lambda: kafka_records(spark, brokers, topic, **kafka_options),
+        steps=[stage(decode_readings), stage(filter_readings, predicate=predicate)],
+        sink=lambda df: sinks.archive_stream(df, path, checkpoint, fmt=fmt, trigger=trigger),
+    )
+    return pipeline.start()
+
+
 def ingest_filter_json_archive(
     spark: SparkSession,
     data_dir: str,

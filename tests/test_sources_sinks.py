@@ -86,3 +86,14 @@ def test_stream_capability_means_after_restart_with_more_input(spark, sf_dir, sc
     for capability, (n, mean) in whole.items():
         assert got[capability][0] == n
         assert (got[capability][1] is None and mean is None) or got[capability][1] == pytest.approx(mean, rel=1e-12)
+
+
+def test_kafka_ingest_job_needs_the_connector(spark, scratch):
+    from sensorlake.plans import streams
+
+    with pytest.raises(Exception) as failure:
+        streams.kafka_ingest_filter_archive(
+            spark, "broker:9092", "city.readings", os.path.join(scratch, "a"), os.path.join(scratch, "c"),
+            startingOffsets="earliest",
+        )
+    assert "kafka" in str(failure.value).lower()
