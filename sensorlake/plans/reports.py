@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.functions.frames import REPORT_EVENT
 from sensorlake.plans import inputs
 from sensorlake.reports import frames, sql
-from sensorlake.reports.delivery import FileChannelFactory, deliver_frames, read_delivered
+from sensorlake.reports.delivery import FileChannelFactory, deliver_frames, deliver_stream, read_delivered
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import scan_archive
 from sensorlake.sources.tables import table_path
@@ -105,3 +105,27 @@ def live_mean_report_frames(spark: SparkSession, data_dir: str, event: str = REP
     outbox = f"{run}/delivered"
     deliver_frames(frames.query_frames(report, event), FileChannelFactory(outbox))
     return read_delivered(spark, outbox)
+
+
+class _BatchOutbox:
+    """Channel factories writing each micro-batch into its own sub-folder of an outbox."""
+
+    def __init__(self, outbox: str):
+        self.outbox = outbox
+
+    def __call__(self, batch_id: int) -> FileChannelFactory:
+        return FileChannelFactory(f"{self.outbox}/batch={batch_id}")
+
+
+def stream_reading_frames(
+    spark: SparkSession, data_dir: str, event: str = REPORT_EVENT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the reading archive and deliver one frame per reading, micro-batch by micro-batch.
+
+    Returns the delivered frames, join frames left out.
+    """
+    run = new_run_dir(spark, "stream_reading_frames")
+    stream = inputs.archive_stream(spark, data_dir, max_files_per_trigger).select("uuid", "capability", "timestamp", "value")
+    query = deliver_stream(frames.reading_frames(stream, event), _BatchOutbox(f"{run}/delivered"), f"{run}/checkpoint")
+    sinks.run_to_end(query)
+    return read_delivered(spark, f"{run}/delivered")

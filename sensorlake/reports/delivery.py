@@ -24,6 +24,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from sensorlake.functions.frames import REPORT_TOPIC, join_frame_text
@@ -126,15 +127,41 @@ def deliver_frames(
     return int(total or 0)
 
 
+def deliver_stream(
+    frames: DataFrame,
+    connect_for_batch: Callable[[int], Callable[[int, int], Channel]],
+    checkpoint: str,
+    column: str = "frame",
+    topic: str = REPORT_TOPIC,
+    trigger: dict[str, object] | None = None,
+) -> StreamingQuery:
+    """Deliver the frames of every micro-batch of a stream from the executors.
+
+    ``connect_for_batch(batch_id)`` gives the channel factory for one
+    micro-batch; a re-run batch gets the same factory, so a channel that is
+    idempotent per batch (like ``FileChannelFactory`` on a per-batch folder)
+    replaces its earlier delivery. The default trigger processes what is
+    available and stops.
+    """
+
+    def send_batch(batch: DataFrame, batch_id: int) -> None:
+        deliver_frames(batch, connect_for_batch(batch_id), column, topic)
+
+    writer = frames.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send_batch)
+    writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def read_delivered(spark: SparkSession, folder: str, topic: str = REPORT_TOPIC, include_join: bool = False) -> DataFrame:
-    """Frames a ``FileChannelFactory`` delivered into ``folder``, one row per frame, column ``frame``.
+    """Frames a ``FileChannelFactory`` delivered into ``folder`` (or its sub-folders), column ``frame``.
 
     Join frames are left out unless ``include_join``. A folder with nothing
     delivered gives zero rows.
     """
     if not os.path.isdir(folder.removeprefix("file:")):
         return spark.createDataFrame([], "frame string")
-    frames = spark.read.option("pathGlobFilter", "part-*.jsonl").text(folder).select(F.col("value").alias("frame"))
+    reader = spark.read.option("pathGlobFilter", "part-*.jsonl").option("recursiveFileLookup", "true")
+    frames = reader.text(folder).select(F.col("value").alias("frame"))
     if include_join:
         return frames
     return frames.where(F.col("frame") != F.lit(join_frame_text(topic)))

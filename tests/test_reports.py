@@ -143,3 +143,18 @@ def test_delivery_survives_a_task_retry(scratch):
         assert lines[0] == join_frame_text()
         delivered += lines[1:]
     assert sorted(delivered, key=int) == [str(i) for i in range(40)]
+
+
+def test_stream_reading_frames_deliver_every_reading(spark, sf_dir):
+    delivered = reports.stream_reading_frames(spark, sf_dir)
+    got = sorted(json.dumps(json.loads(r.frame)["payload"], sort_keys=True) for r in delivered.collect())
+    expected = sorted(json.dumps(r.asDict(), sort_keys=True) for r in inputs.archive(spark, sf_dir).collect())
+    assert got == expected
+
+
+def test_stream_delivery_over_several_batches(spark, sf_dir, scratch):
+    from streamhelp import data_dir_with_pieces
+
+    data_dir = data_dir_with_pieces(sf_dir, os.path.join(scratch, "data"), "reading_archive", 3)
+    delivered = reports.stream_reading_frames(spark, data_dir, max_files_per_trigger=1)
+    assert delivered.count() == inputs.archive(spark, sf_dir).count()
