@@ -16,14 +16,16 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "sensorlake", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and no web UI. Extra settings are passed as keyword
-    arguments with dots replaced by double underscores, or set later.
+    partition coalescing, streaming state in RocksDB, and no web UI. Extra
+    settings are passed as keyword arguments with dots replaced by double
+    underscores, or set later.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +36,10 @@ def build_session(app_name: str = "sensorlake", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (latest value per key, window counts) in RocksDB on
+        # local disk with changelog checkpoints, not in executor memory.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     for key, value in defaults.items():
         builder = builder.config(key, value)
