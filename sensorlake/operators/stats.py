@@ -95,14 +95,17 @@ def value_quantiles(readings: DataFrame, by: str = "capability", accuracy: int =
 
 
 def rollup_means(readings: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Counts and mean values for every prefix of ``levels`` with subtotals and a grand total.
+    """Counts and mean values for every prefix of ``levels``, with subtotals and a grand total.
 
-    ``level`` counts the trailing columns rolled up, so a NULL in the data
-    can be told from a subtotal.
+    ``level`` is the number of trailing columns rolled up (0 for the full
+    grouping, ``len(levels)`` for the grand total), so a NULL in the data can
+    be told from a subtotal.
     """
     numeric = numeric_value("value")
-    return readings.rollup(*levels).agg(
-        F.grouping_id().cast("int").alias("_gid"),
+    level = sum((F.grouping(c) for c in levels[1:]), F.grouping(levels[0])).cast("int")
+    rolled = readings.rollup(*levels).agg(
+        level.alias("level"),
         F.count(F.lit(1)).alias("n"),
         F.avg(numeric).alias("mean_value"),
     )
+    return rolled.select(*levels, "level", "n", "mean_value")

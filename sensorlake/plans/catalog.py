@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.values import normalized_name, numeric_value, reading_time, seconds_between
 from sensorlake.operators.joins import attach_resources, bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
+from sensorlake.operators.stats import rollup_means
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
 from sensorlake.plans.sqltext import reading_time as sql_reading_time
@@ -108,12 +109,7 @@ def _with_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capability_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading counts and mean values per (district, capability), per district and in total."""
-    rolled = _with_district(spark, data_dir).rollup("district", "capability").agg(
-        (F.grouping("district") + F.grouping("capability")).cast("int").alias("level"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg(numeric_value("value")).alias("mean_value"),
-    )
-    return rolled.select("district", "capability", "level", "n", "mean_value")
+    return rollup_means(_with_district(spark, data_dir), ["district", "capability"])
 
 
 CAPABILITY_DISTRICT_ROLLUP_SQL = f"""
