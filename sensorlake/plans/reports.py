@@ -23,9 +23,11 @@ from sensorlake.sources.tables import table_path
 from sensorlake.streaming import sinks, state
 
 # A report over the archive and both catalog tables: per known capability,
-# its unit, archived readings and distinct reporting resources.
+# its unit, archived readings, those from registered resources, and distinct
+# reporting resources.
 DEFAULT_REPORT_SQL = """
-SELECT s.capability, s.unit, count(a.capability) AS n_readings, count(DISTINCT a.uuid) AS n_resources
+SELECT s.capability, s.unit, count(a.capability) AS n_readings, count(r.uuid) AS n_registered_readings,
+       count(DISTINCT a.uuid) AS n_resources
 FROM capability_specs s
 LEFT JOIN reading_archive a ON a.capability = s.capability
 LEFT JOIN resources r ON a.uuid = r.uuid
