@@ -114,7 +114,8 @@ def filter_readings(
     """
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate
     if value_type == "auto":
-        numeric = isinstance(predicate, str) and "value" in readings.columns and compares_value_as_number(readings, predicate)
+        text_value = "value" in readings.columns and isinstance(readings.schema["value"].dataType, StringType)
+        numeric = isinstance(predicate, str) and text_value and compares_value_as_number(readings, predicate)
         value_type = "double" if numeric else None
     if value_type is None:
         return readings.where(condition)

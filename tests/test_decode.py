@@ -139,3 +139,12 @@ def test_numeric_filter_on_dirty_archive_never_fails(spark, sf_dir):
     kept = filter_readings(archive, "value > 100")
     assert kept.count() == archive.where(numeric_value("value") > 100).count()
     assert kept.columns == archive.columns
+
+
+def test_filter_on_typed_values(spark):
+    from sensorlake.operators import typed_readings
+
+    rows = [("a", "temperature", "t", v) for v in ("15.5", "x", "9")]
+    readings = spark.createDataFrame(rows, "uuid string, capability string, timestamp string, value string")
+    kept = filter_readings(typed_readings(readings), "value > 10")
+    assert [r.value for r in kept.collect()] == [15.5]
