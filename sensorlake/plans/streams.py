@@ -59,7 +59,7 @@ def ingest_filter_archive(
         "ingest_filter_archive",
         source=lambda: inputs.message_stream(spark, data_dir, max_files_per_trigger),
         steps=[stage(decode_readings), stage(filter_readings, predicate=predicate)],
-        sink=lambda df: sinks.archive_stream(df, path, checkpoint, fmt=fmt),
+        sink=lambda df: sinks.archive_stream(df, path, checkpoint, fmt=fmt, query_name=unique_name("ingest_filter_archive")),
     )
     sinks.run_to_end(pipeline.start())
     return read_archive_back(spark, path, fmt)
@@ -114,7 +114,7 @@ def line_ingest_filter_archive(
     """Stream gateway lines, decode each as a reading, filter, and append to a Parquet archive."""
     _, path, checkpoint = _paths(spark, "line_ingest_filter_archive", path, checkpoint)
     readings = filter_readings(decode_readings(inputs.line_stream(spark, data_dir)), predicate)
-    sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
+    sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint, query_name=unique_name("line_ingest")))
     return read_archive_back(spark, path)
 
 
@@ -184,7 +184,7 @@ def chained_filter_then_mean(
     run = new_run_dir(spark, "chained_filter_then_mean")
     archive, table = f"{run}/archive", unique_name("chained_mean")
     kept = _decoded_message_stream(spark, data_dir).where(F.col("capability") == F.lit(capability))
-    first = sinks.archive_stream(kept, archive, f"{run}/checkpoint-filter")
+    first = sinks.archive_stream(kept, archive, f"{run}/checkpoint-filter", query_name=unique_name("chained_filter"))
     second_input = state.running_mean(inputs.stream_archive_folder(spark, archive))
     second = sinks.live_table(second_input, table, f"{run}/checkpoint-mean", trigger={"processingTime": "500 milliseconds"})
     try:
@@ -232,7 +232,9 @@ def partitioned_archive_write(
     """
     _, path, checkpoint = _paths(spark, "partitioned_archive_write", path, checkpoint)
     readings = _decoded_message_stream(spark, data_dir)
-    sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint, partition_by=["capability"]))
+    sinks.run_to_end(
+        sinks.archive_stream(readings, path, checkpoint, partition_by=["capability"], query_name=unique_name("partitioned_archive"))
+    )
     return read_archive_back(spark, path)
 
 
