@@ -63,7 +63,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def grown(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for key, found in zip(batch["key"], batch["found"], strict=True):
-            places, hashes = document_places(found, exact=False)
+            places, first = document_places(found)
+            hashes = np.concatenate([np.frombuffer(x["hashes"], "<u4") for x in found])[first]
             second = np.searchsorted(places, places + window - block)
             second[second == len(places)] = 0
             anchor = np.searchsorted(places, -(-places // block) * block)  # the first whole block from here on
@@ -72,8 +73,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             pairs = hashes[whole].astype(np.uint64) << np.uint64(32) | hashes[second[whole]]
             yield key, places[whole], mixed(pairs)
 
-    anchored = joined_places(repeated_places(docs, probes, buckets, exact=False))
-    return joined_places(repeated_places(anchored, grown, buckets, exact=True))
+    anchored = written(joined_places(repeated_places(docs, probes, buckets, exact=False)), "anchored-passages")
+    return joined_places(repeated_places(anchored, grown, buckets, exact=True).select("key", "places"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int = 35) -> DataFrame:
@@ -100,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
                 if found is None:
                     out.append((len(words), 0, b" ".join(words).decode()))
                     continue
-                gone = covered(document_places(found, exact=True)[0], window, len(words))
+                gone = covered(document_places(found)[0], window, len(words))
                 kept = [words[i] for i in np.flatnonzero(~gone)]
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.concat([batch[["id"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])], axis=1)

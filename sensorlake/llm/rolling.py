@@ -59,8 +59,8 @@ def _packed(keys: np.ndarray, lengths: np.ndarray, places: np.ndarray, hashes: n
             "bucket": bucket,
             "keys": keys[docs[some[new]]].tobytes(),
             "lengths": np.diff(new, append=len(some)).astype("<i4").tobytes(),
-            # Byte by byte, because most high bytes are zero and compress to nothing.
-            "places": np.ascontiguousarray(places[some].astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(),
+            # Steps instead of places, byte by byte: most high bytes are zero and compress to nothing.
+            "places": np.ascontiguousarray(np.diff(places[some].astype("<i4"), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T).tobytes(),
             "hashes": hashes[some].astype(kind).tobytes(),
         }
 
@@ -76,9 +76,8 @@ def _packed(keys: np.ndarray, lengths: np.ndarray, places: np.ndarray, hashes: n
 
 def _unpacked(group: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = np.concatenate([np.repeat(np.frombuffer(k, "<i8"), np.frombuffer(n, "<i4")) for k, n in zip(group["keys"], group["lengths"], strict=True)])
-    planes = [np.frombuffer(p, np.uint8).reshape(4, -1).T for p in group["places"]]
-    places = np.ascontiguousarray(np.concatenate(planes)).view("<i4").ravel()
-    return keys, places, np.concatenate([np.frombuffer(h, kind) for h in group["hashes"]])
+    steps = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(4, -1).T).view("<i4").ravel() for p in group["places"]]
+    return keys, np.concatenate([np.cumsum(x, dtype="<i4") for x in steps]), np.concatenate([np.frombuffer(h, kind) for h in group["hashes"]])
 
 
 def _by_document(keys: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
@@ -155,16 +154,13 @@ def repeated_places(
 
 
 def joined_places(found: DataFrame) -> DataFrame:
-    """One row for each document: its key and lists of its ``places`` and ``hashes``."""
-    return found.groupBy("key").agg(F.collect_list(F.struct("places", "hashes")).alias("found"))
+    """One row for each document: its key and a list of all it has in ``found``."""
+    return found.groupBy("key").agg(F.collect_list(F.struct(*[c for c in found.columns if c != "key"])).alias("found"))
 
 
-def document_places(found: Iterable, exact: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct places of one document in order, with the hash at each."""
-    places = np.concatenate([np.frombuffer(x["places"], "<i4") for x in found])
-    hashes = np.concatenate([np.frombuffer(x["hashes"], "<u8" if exact else "<u4") for x in found])
-    places, first = np.unique(places, return_index=True)
-    return places, hashes[first]
+def document_places(found: Iterable) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of one document in order, and where in ``found`` each was first."""
+    return np.unique(np.concatenate([np.frombuffer(x["places"], "<i4") for x in found]), return_index=True)
 
 
 def bucket_count(docs: DataFrame, text_col: str) -> int:

@@ -13,7 +13,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files, so an executor lost after the write costs no
     recomputation, and a table used several times is computed once. Retention
     of that folder removes the files, as it does for checkpoints.
+
+    Spark deletes the shuffle files behind ``df`` once the driver's JVM has
+    collected the plan that made them. That is asked for here, since they can
+    take more room than the input; it works if the caller keeps no reference.
     """
-    path = new_run_dir(df.sparkSession, name)
+    spark, schema = df.sparkSession, df.schema
+    path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)

@@ -153,7 +153,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for key, text, found in zip(batch["key"], batch["text"], batch["found"], strict=True):
                 data = text.encode()
-                wanted = document_places(found, exact=False)[0]
+                wanted = document_places(found)[0]
                 for first, last, gram in zip(*(x.tolist() for x in segments(data, length)), strict=True):
                     at = np.searchsorted(wanted, first)
                     if at < len(wanted) and wanted[at] == first:
@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     found.setdefault(key, []).append(spans + first)
         return pd.DataFrame({"key": list(found), "spans": [np.concatenate(x).astype("<i8").tobytes() for x in found.values()]})
 
-    shared = joined_places(repeated_places(docs, keys, buckets, exact=False))
+    shared = written(joined_places(repeated_places(docs, keys, buckets, exact=False).select("key", "places")), "shared-segments")
     sent = docs.join(shared, "key").mapInPandas(send, "bucket int, gram long, segment binary, places binary")
     found = sent.groupBy("bucket").applyInPandas(compare, "key long, spans binary")
     return found.groupBy("key").agg(F.collect_list("spans").alias("spans"))
