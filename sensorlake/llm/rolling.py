@@ -59,8 +59,8 @@ def _packed(keys: np.ndarray, lengths: np.ndarray, places: np.ndarray, hashes: n
             "bucket": bucket,
             "keys": keys[docs[some[new]]].tobytes(),
             "lengths": np.diff(new, append=len(some)).astype("<i4").tobytes(),
-            # Steps instead of places, byte by byte: most high bytes are zero and compress to nothing.
-            "places": np.ascontiguousarray(np.diff(places[some].astype("<i4"), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T).tobytes(),
+            # Byte by byte, because most high bytes are zero and compress to nothing.
+            "places": np.ascontiguousarray(places[some].astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(),
             "hashes": hashes[some].astype(kind).tobytes(),
         }
 
@@ -76,8 +76,8 @@ def _packed(keys: np.ndarray, lengths: np.ndarray, places: np.ndarray, hashes: n
 
 def _unpacked(group: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = np.concatenate([np.repeat(np.frombuffer(k, "<i8"), np.frombuffer(n, "<i4")) for k, n in zip(group["keys"], group["lengths"], strict=True)])
-    steps = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(4, -1).T).view("<i4").ravel() for p in group["places"]]
-    return keys, np.concatenate([np.cumsum(x, dtype="<i4") for x in steps]), np.concatenate([np.frombuffer(h, kind) for h in group["hashes"]])
+    places = np.concatenate([np.frombuffer(p, np.uint8).reshape(4, -1).T for p in group["places"]])
+    return keys, np.ascontiguousarray(places).view("<i4").ravel(), np.concatenate([np.frombuffer(h, kind) for h in group["hashes"]])
 
 
 def _by_document(keys: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:

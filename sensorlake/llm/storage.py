@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from sensorlake.session import new_run_dir
@@ -22,5 +24,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     del df
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
