@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: One chunk in about this many places with white space; the places depend on the text around them only.
 WORDS_PER_CHUNK = 64
 #: Entries after which a task's memo of chunks or words starts anew, so its memory is bounded.
-MOST_CHUNKS, MOST_WORDS = 5_000, 150_000
+MOST_CHUNKS, MOST_WORDS = 5_000, 250_000
 #: New words are encoded this many to a text, which costs the tokenizer less than one by one.
 WORDS_PER_TEXT = 64
 _WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
