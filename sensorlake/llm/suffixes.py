@@ -17,6 +17,7 @@ GRAM = 64
 #: Ends every text in an index; no UTF-8 text holds it.
 END = b"\xff"
 _SEGMENT_BYTES = 8 << 20
+_PAIRS = 1 << 15
 
 
 def _least_places(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -71,18 +72,20 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 
 def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` share."""
+    """How many bytes the suffixes at ``a`` and ``b`` share, measured for a bounded number of pairs at a time."""
     padded = np.concatenate([text, np.zeros(64, dtype=np.uint8)])
     view = np.lib.stride_tricks.sliding_window_view(padded, 64)
-    shared, left = np.zeros(len(a), dtype=np.int64), np.arange(len(a))
-    while len(left):
-        at_a, at_b = a[left] + shared[left], b[left] + shared[left]
-        inside = np.maximum(at_a, at_b) < len(text)
-        left, at_a, at_b = left[inside], at_a[inside], at_b[inside]
-        differs = view[at_a] != view[at_b]
-        some = differs.any(axis=1)
-        shared[left] += np.where(some, differs.argmax(axis=1), 64)
-        left = left[~some]
+    shared = np.zeros(len(a), dtype=np.int64)
+    for start in range(0, len(a), _PAIRS):
+        left = np.arange(start, min(start + _PAIRS, len(a)))
+        while len(left):
+            at_a, at_b = a[left] + shared[left], b[left] + shared[left]
+            inside = np.maximum(at_a, at_b) < len(text)
+            left, at_a, at_b = left[inside], at_a[inside], at_b[inside]
+            differs = view[at_a] != view[at_b]
+            some = differs.any(axis=1)
+            shared[left] += np.where(some, differs.argmax(axis=1), 64)
+            left = left[~some]
     return np.minimum(shared, len(text) - np.maximum(a, b))
 
 
