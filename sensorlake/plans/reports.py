@@ -26,10 +26,11 @@ from sensorlake.streaming import sinks, state
 # its unit, archived readings, those from registered resources, and distinct
 # reporting resources.
 DEFAULT_REPORT_SQL = """
-SELECT s.capability, s.unit, count(a.capability) AS n_readings, count(r.uuid) AS n_registered_readings,
+SELECT s.capability, s.unit, CAST(coalesce(sum(a.n), 0) AS bigint) AS n_readings,
+       CAST(coalesce(sum(CASE WHEN r.uuid IS NOT NULL THEN a.n END), 0) AS bigint) AS n_registered_readings,
        count(DISTINCT a.uuid) AS n_resources
 FROM capability_specs s
-LEFT JOIN reading_archive a ON a.capability = s.capability
+LEFT JOIN (SELECT capability, uuid, count(*) AS n FROM reading_archive GROUP BY capability, uuid) a ON a.capability = s.capability
 LEFT JOIN resources r ON a.uuid = r.uuid
 GROUP BY s.capability, s.unit
 """
@@ -102,7 +103,7 @@ def live_mean_report_frames(spark: SparkSession, data_dir: str, event: str = REP
     run = new_run_dir(spark, "live_mean_report_frames")
     table = unique_name("live_mean")
     mean = state.running_mean(inputs.archive_stream(spark, data_dir))
-    sinks.run_to_end(sinks.live_table(mean, table, f"{run}/checkpoint"))
+    sinks.run_to_end(sinks.live_table(mean, table, f"{run}/checkpoint", snapshots=f"{run}/live"))
     report = sql.sql_report(spark, f"SELECT mean_value FROM {table}")
     outbox = f"{run}/delivered"
     deliver_frames(frames.query_frames(report, event), FileChannelFactory(outbox))

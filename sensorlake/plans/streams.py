@@ -148,6 +148,11 @@ def _report_live_mean(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SELECT mean_value FROM {table}")
 
 
+def _live_folder(checkpoint: str) -> str:
+    """Where a live table is kept so that a restart with the same checkpoint finds it again."""
+    return f"{checkpoint.rstrip('/')}-live"
+
+
 def archive_running_mean_live(
     spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -155,7 +160,7 @@ def archive_running_mean_live(
     _, _, checkpoint = _paths(spark, "archive_running_mean_live", None, checkpoint)
     table = table or unique_name("archive_mean")
     mean = state.running_mean(inputs.archive_stream(spark, data_dir))
-    sinks.run_to_end(sinks.live_table(mean, table, checkpoint))
+    sinks.run_to_end(sinks.live_table(mean, table, checkpoint, snapshots=_live_folder(checkpoint)))
     return _report_live_mean(spark, table)
 
 
@@ -173,7 +178,7 @@ def capability_running_mean_live(
     kept = _decoded_message_stream(spark, data_dir, max_files_per_trigger).where(
         F.col("capability") == F.lit(capability)
     )
-    sinks.run_to_end(sinks.live_table(state.running_mean(kept), table, checkpoint))
+    sinks.run_to_end(sinks.live_table(state.running_mean(kept), table, checkpoint, snapshots=_live_folder(checkpoint)))
     return _report_live_mean(spark, table)
 
 
@@ -201,6 +206,7 @@ def running_mean_snapshots(
     """Running mean of the streamed archive, each micro-batch's result stored as a retry-safe snapshot."""
     _, path, checkpoint = _paths(spark, "running_mean_snapshots", path, checkpoint)
     mean = state.running_mean(inputs.archive_stream(spark, data_dir))
+    sinks.claim_output(mean, path, checkpoint)
     writer = mean.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(tables.snapshot_writer(path, keep)).trigger(availableNow=True).start()
     sinks.run_to_end(query)
@@ -317,6 +323,7 @@ def stream_latest_value(
         F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
     )
     latest = state.latest_state(readings, keys, LATEST_ORDER, ("value",))
+    sinks.claim_output(latest, path, checkpoint)
     query = (
         latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(tables.changelog_writer(path, keys, compact_every)).trigger(availableNow=True).start()
@@ -346,6 +353,7 @@ def stream_window_counts_watermark(
     )
     counts = state.windowed_counts(readings, "reading_time", size, delay)
     keys = ("capability", "window_start")
+    sinks.claim_output(counts, path, checkpoint)
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(tables.changelog_writer(path, keys)).trigger(availableNow=True).start()
@@ -357,14 +365,13 @@ def stream_window_counts_watermark(
 def stream_dedupe_redelivered(
     spark: SparkSession,
     data_dir: str,
-    delay: str = "6 hours",
     path: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming removal of redelivered broker records, each (topic, partition, offset) kept once and decoded."""
     _, path, checkpoint = _paths(spark, "stream_dedupe_redelivered", path, checkpoint)
-    unique = state.drop_redelivered(inputs.message_stream(spark, data_dir, max_files_per_trigger), delay=delay)
+    unique = state.drop_redelivered(inputs.message_stream(spark, data_dir, max_files_per_trigger))
     readings = _decoded_with_broker(unique)
     sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
     return spark.read.parquet(path).select(*BROKER_KEYS, *READING_COLUMNS)
@@ -412,6 +419,7 @@ def validate_quarantine_messages(
     records = decode_records(inputs.message_stream(spark, data_dir), keep=("topic", "partition", "offset"))
     decoded = decode_readings(records.withColumnRenamed("value", "raw"), column="raw", keep=("topic", "partition", "offset", "raw"))
     routed = decoded.withColumn("_valid", F.col("uuid").isNotNull() & F.col("capability").isNotNull())
+    sinks.claim_output(routed, root, checkpoint)
     query = (
         routed.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_QuarantineWriter(root)).trigger(availableNow=True).start()

@@ -51,6 +51,8 @@ def claim_output(df: DataFrame, path: str, checkpoint: str) -> None:
         return
     if storage.exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
         raise ValueError(f"{path} already holds the output of another stream.")
+    if storage.list_names(spark, path):
+        raise ValueError(f"{path} already holds files that no stream wrote; readers of a streamed archive would not see them.")
     storage.write_text(spark, marker, owner_wanted)
 
 
@@ -117,6 +119,7 @@ def live_table(
     if not checkpoint:
         raise ValueError("A live table kept in snapshots needs a checkpoint.")
     spark = df.sparkSession
+    claim_output(df, snapshots, checkpoint)
     store = tables.snapshot_writer(snapshots, keep)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -59,12 +59,11 @@ def windowed_counts(
     )
 
 
-def drop_redelivered(records: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset"), time_col: str = "timestamp", delay: str = "6 hours") -> DataFrame:
+def drop_redelivered(records: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Keep each broker record once per (topic, partition, offset), across micro-batches and restarts.
 
-    A redelivered record is identical in every column, including its broker
-    time, so the broker time joins the key and a watermark on it lets Spark
-    release the state of old offsets. ``delay`` bounds how far behind the
-    newest broker time an unseen record may arrive and still be kept.
+    A record is kept the first time it arrives, however late that is, so the
+    state remembers the keys of all records seen. With the RocksDB state store
+    they lie on the executors' disks and in the checkpoint.
     """
-    return records.withWatermark(time_col, delay).dropDuplicates([*keys, time_col])
+    return records.dropDuplicates(list(keys))
