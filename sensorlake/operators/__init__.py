@@ -5,7 +5,7 @@ tables and on streams wherever Spark allows the operation on a stream.
 """
 
 from sensorlake.operators.decode import decode_lines, decode_readings, decode_records
-from sensorlake.operators.joins import attach_resources, bounded_broadcast, unknown_resource_readings
+from sensorlake.operators.joins import attach_resources, unknown_resource_readings
 from sensorlake.operators.readings import (
     evaluate_once,
     filter_readings,
@@ -37,7 +37,6 @@ from sensorlake.operators.timeseries import (
 __all__ = [
     "activity_sessions",
     "attach_resources",
-    "bounded_broadcast",
     "capability_counts",
     "daily_tracks",
     "decode_lines",

@@ -1,10 +1,10 @@
 """Joins of readings with catalog tables.
 
 Catalog tables (resources, capability specs) are small next to readings, but
-they also grow. A side is broadcast only after its row count has been checked
-against a bound; beyond the bound the join is a shuffle join, and adaptive
-execution splits the partitions of hot keys (one resource may send a third of
-all readings) so no task gets a whole hot key.
+they also grow. Spark broadcasts a side that is within its byte threshold;
+otherwise the join is a shuffle join, and adaptive execution splits the
+partitions of hot keys (one resource may send a third of all readings) so no
+task gets a whole hot key.
 """
 
 from __future__ import annotations
@@ -12,22 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a catalog side is broadcast. Catalog rows are a few hundred
-# bytes, so this keeps a broadcast well under the usual 100 MB limit.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads Parquet footers only for a plain table scan. Counting
-    stops early: at most ``max_rows + 1`` rows are looked at.
-    """
-    within = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if within else df
-
-
-def attach_resources(readings: DataFrame, resources: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_resources(readings: DataFrame, resources: DataFrame) -> DataFrame:
     """Readings with the catalog number, district and status of their resource.
 
     A left join on exact uuid text: every reading is kept, and readings with
@@ -39,12 +24,11 @@ def attach_resources(readings: DataFrame, resources: DataFrame, max_broadcast_ro
         "district",
         "status",
     )
-    catalog = bounded_broadcast(catalog, max_broadcast_rows)
     joined = readings.join(catalog, readings["uuid"] == catalog["_resource_uuid"], "left")
     return joined.drop("_resource_uuid")
 
 
-def unknown_resource_readings(readings: DataFrame, resources: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unknown_resource_readings(readings: DataFrame, resources: DataFrame) -> DataFrame:
     """Readings whose uuid is not NULL and names no catalog resource (a left anti join)."""
-    known = bounded_broadcast(resources.select("uuid").distinct(), max_broadcast_rows)
+    known = resources.select("uuid").distinct()
     return readings.where(F.col("uuid").isNotNull()).join(known, "uuid", "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import normalized_name, numeric_value, reading_time, seconds_between
-from sensorlake.operators.joins import attach_resources, bounded_broadcast
+from sensorlake.operators.joins import attach_resources
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.operators.stats import rollup_means
 from sensorlake.plans import inputs
@@ -33,7 +33,7 @@ def readings_unknown_resource(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("uuid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    known = bounded_broadcast(inputs.resources(spark, data_dir).select("uuid"))
+    known = inputs.resources(spark, data_dir).select("uuid")
     return per_uuid.join(known, "uuid", "left_anti")
 
 
@@ -70,7 +70,7 @@ WHERE c.capability IS NOT NULL
 
 
 def _spec_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(
+    return (
         inputs.specs(spark, data_dir).select(
             F.col("capability").alias("_spec_capability"), "unit", "min_value", "max_value"
         )
@@ -100,7 +100,7 @@ WHERE a.v IS NOT NULL AND (a.v < s.min_value OR a.v > s.max_value)
 
 
 def _with_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = bounded_broadcast(
+    catalog = (
         inputs.resources(spark, data_dir).select(F.col("uuid").alias("_resource_uuid"), "district")
     )
     readings = inputs.archive(spark, data_dir)
@@ -221,7 +221,7 @@ def undeclared_capability_readings(spark: SparkSession, data_dir: str) -> DataFr
         .select("uuid", normalized_name("_declared").alias("_norm"))
         .distinct()
     )
-    registered = pairs.join(bounded_broadcast(resources.select("uuid")), "uuid", "inner")
+    registered = pairs.join(resources.select("uuid"), "uuid", "inner")
     return (
         registered.withColumn("_norm", normalized_name("capability"))
         .join(declared, ["uuid", "_norm"], "left_anti")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import normalized_name, numeric_value
-from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.timeseries import location_points
 from sensorlake.plans import inputs
 
@@ -27,7 +26,7 @@ def flag_bad_values(readings: DataFrame, specs: DataFrame) -> DataFrame:
     object with numeric lat in [-90, 90] and lon in [-180, 180]; text not
     blank. Readings of unlisted capabilities are flagged as such.
     """
-    listed = bounded_broadcast(
+    listed = (
         specs.select(F.col("capability").alias("_spec"), "value_type", "min_value", "max_value")
     )
     typed = (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions.values import normalized_name
 from sensorlake.operators import decode as decode_ops
 from sensorlake.operators import readings as reading_ops
-from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.operators.timeseries import location_points
 from sensorlake.plans import inputs
@@ -112,7 +111,7 @@ def capability_spelling_variants(spark: SparkSession, data_dir: str) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("normalized", normalized_name("raw_capability"))
     )
-    known = bounded_broadcast(inputs.specs(spark, data_dir).select(F.col("capability").alias("_known")).distinct())
+    known = inputs.specs(spark, data_dir).select(F.col("capability").alias("_known")).distinct()
     return spellings.join(known, spellings["normalized"] == known["_known"], "left").select(
         "raw_capability", "normalized", F.col("_known").isNotNull().alias("known"), "n"
     )

@@ -66,8 +66,8 @@ WITH typed_readings AS (
 
 # Inner and outer equi-joins: readings and resources per district and status.
 READINGS_PER_DISTRICT_STATUS_SQL = """
-SELECT r.district, r.status, count(a.uuid) AS n_readings, count(DISTINCT r.uuid) AS n_resources
-FROM resources r LEFT JOIN reading_archive a ON a.uuid = r.uuid
+SELECT r.district, r.status, CAST(coalesce(sum(a.n), 0) AS bigint) AS n_readings, count(DISTINCT r.uuid) AS n_resources
+FROM resources r LEFT JOIN (SELECT uuid, count(*) AS n FROM reading_archive GROUP BY uuid) a ON a.uuid = r.uuid
 GROUP BY r.district, r.status
 """
 
@@ -80,13 +80,13 @@ def sql_join_equi(spark: SparkSession, data_dir: str) -> DataFrame:
 # Existence tests: resources that reported temperature but never humidity.
 TEMPERATURE_WITHOUT_HUMIDITY_SQL = """
 SELECT r.uuid, r.id, r.status FROM resources r
-WHERE EXISTS (SELECT 1 FROM reading_archive a WHERE a.uuid = r.uuid AND a.capability = 'temperature')
-  AND r.uuid NOT IN (SELECT uuid FROM reading_archive WHERE capability = 'humidity' AND uuid IS NOT NULL)
+WHERE EXISTS (SELECT 1 FROM (SELECT DISTINCT uuid FROM reading_archive WHERE capability = 'temperature') t WHERE t.uuid = r.uuid)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT uuid FROM reading_archive WHERE capability = 'humidity') h WHERE h.uuid = r.uuid)
 """
 
 
 def sql_join_semi_anti(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resources with temperature readings and no humidity reading (EXISTS and NOT IN)."""
+    """Resources with temperature readings and no humidity reading (EXISTS and NOT EXISTS)."""
     return run_report(spark, data_dir, TEMPERATURE_WITHOUT_HUMIDITY_SQL)
 
 
@@ -206,14 +206,14 @@ def sql_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 # Set operations over resource uuids.
 RESOURCE_SETS_SQL = """
 SELECT 'temperature_and_humidity' AS set_name, uuid FROM (
-  SELECT uuid FROM reading_archive WHERE capability = 'temperature'
-  INTERSECT SELECT uuid FROM reading_archive WHERE capability = 'humidity')
+  SELECT DISTINCT uuid FROM reading_archive WHERE capability = 'temperature'
+  INTERSECT SELECT DISTINCT uuid FROM reading_archive WHERE capability = 'humidity')
 UNION ALL
 SELECT 'catalog_without_readings' AS set_name, uuid FROM (
-  SELECT uuid FROM resources EXCEPT SELECT uuid FROM reading_archive)
+  SELECT uuid FROM resources EXCEPT SELECT DISTINCT uuid FROM reading_archive)
 UNION ALL
 SELECT 'unregistered' AS set_name, uuid FROM (
-  SELECT uuid FROM reading_archive EXCEPT SELECT uuid FROM resources)
+  SELECT DISTINCT uuid FROM reading_archive EXCEPT SELECT uuid FROM resources)
 """
 
 

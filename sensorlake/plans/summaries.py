@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import numeric_value, reading_time, seconds_between, utc_day
 from sensorlake.operators import stats
-from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.readings import evaluate_once
 from sensorlake.plans import inputs
 from sensorlake.plans.sqltext import numeric
@@ -162,7 +161,7 @@ def capability_value_histogram(spark: SparkSession, data_dir: str, bins: int = 1
     capability list is broadcast after a size check; counting is a partial
     aggregation per (capability, bin).
     """
-    specs = bounded_broadcast(
+    specs = (
         inputs.specs(spark, data_dir)
         .where(F.col("min_value").isNotNull() & F.col("max_value").isNotNull() & (F.col("max_value") > F.col("min_value")))
         .select(F.col("capability").alias("_spec"), "min_value", "max_value")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import utc_iso_text
-from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.operators.stats import describe_column
 from sensorlake.plans import inputs
 from sensorlake.sources.documents import load_documents
@@ -66,7 +65,7 @@ def weather_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("observed_at").alias("last_observed"),
         )
     )
-    catalog = bounded_broadcast(
+    catalog = (
         inputs.resources(spark, data_dir).select(F.col("uuid").alias("station"), "district")
     )
     return per_station.join(catalog, "station", "left")
