@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import written
+from sensorlake.operators.readings import evaluate_once
 
 BUCKETS = 1 << 15
 #: Neighbouring letter triples depend on each other, so a text counts as this many independent ones at most.
@@ -112,7 +113,8 @@ def identify(texts: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         host = prior("host_votes", i, prior("suffix_votes", i, F.lit(overall[i])))
         declares = (F.element_at("declared_votes", i + 1) + 1) / (everywhere[i] + len(langs))
         evidence.append(F.element_at("scores", i + 1) + F.log(host) + F.log(declares))
-    fused = rows.withColumn("evidence", F.when(F.col("scores").isNotNull(), F.array(*evidence)))
+    kept = [c for c in texts.columns if c not in ("text", "declared", "host", "suffix")]
+    fused = evaluate_once(rows.select(*kept, F.when(F.col("scores").isNotNull(), F.array(*evidence)).alias("evidence")))
     best = F.array_max("evidence")
     share = F.aggregate("evidence", F.lit(0.0), lambda total, x: total + F.exp(x - best))
     return fused.withColumns(
@@ -120,7 +122,7 @@ def identify(texts: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             "lang": F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, langs)), F.array_position("evidence", best).cast("int"))),
             "confidence": F.coalesce(1 / share, F.lit(0.0)),
         }
-    ).select(*[c for c in texts.columns if c not in ("text", "declared", "host", "suffix")], "lang", "confidence")
+    ).select(*kept, "lang", "confidence")
 
 
 def page_evidence(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
