@@ -4,9 +4,9 @@ One resource may send a large share of all readings, so nothing here
 partitions a window by resource alone:
 
 * latest values and hourly means are aggregates with partial aggregation;
-* moving means partition by (resource, capability, hour) and borrow the
-  previous hour's rows as context, so a task holds at most two hours of one
-  series;
+* moving means partition by (resource, capability, hour) and add the rows of
+  the previous hour, so a task holds at most two hours of one series, and
+  running sums keep the work linear in its rows;
 * sessions are cut inside (resource, five-minute) chunks first and the fragments,
   whose number grows with the covered time span rather than with the rows,
   are then stitched per resource;
@@ -60,24 +60,28 @@ def moving_mean(
 ) -> DataFrame:
     """For each row at time t: mean of ``value_col`` over rows of the same keys in [t - window, t].
 
-    Both ends are included, as are rows tied at t and repeated rows. Rows are
-    split into buckets one window long; each bucket also receives a copy of
-    the previous bucket's rows as context, which covers every frame that
-    reaches back across the bucket edge. Both copies come from one scan
-    (a two-element explode). Context rows only feed the frames and are not
-    returned.
+    Both ends are included, as are rows tied at t and repeated rows. Time is
+    cut into buckets one window long, and each row also enters the next
+    bucket at its time plus one window, both copies from one scan. The window
+    of t is then the bucket's own rows up to t and the moved rows from t on,
+    so two running sums give it. Their cost grows with the rows of a series,
+    not with the rows in a window.
     """
     width = window_seconds * MICROS_PER_SECOND
     copies = (
-        df.withColumn("_t", F.unix_micros(F.col(time_col)))
-        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_bucket", F.floor(F.col("_t") / width) + F.col("_copy"))
+        df.withColumn("_moved", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("_t", F.unix_micros(F.col(time_col)) + F.when(F.col("_moved"), width).otherwise(0))
+        .withColumn("_bucket", F.floor(F.col("_t") / width))
     )
-    frame = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(-width, Window.currentRow)
+    bucket = Window.partitionBy(*keys, "_bucket")
+    up_to = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_on = bucket.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, moved = F.when(~F.col("_moved"), F.col(value_col)), F.when(F.col("_moved"), F.col(value_col))
+    total = F.coalesce(F.sum(own).over(up_to), F.lit(0)) + F.coalesce(F.sum(moved).over(from_on), F.lit(0))
     return (
-        copies.withColumn(name, F.avg(value_col).over(frame))
-        .where(F.col("_copy") == 0)
-        .drop("_t", "_bucket", "_copy")
+        copies.withColumn(name, F.try_divide(total, F.count(own).over(up_to) + F.count(moved).over(from_on)))
+        .where(~F.col("_moved"))
+        .drop("_t", "_bucket", "_moved")
     )
 
 

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brute import decode, numeric, reading_time, utf8
 from sensorlake.plans import catalog, quality, readings, summaries, timeline, weather
@@ -239,3 +240,13 @@ def test_undeclared_capability_readings_on_built_tables(spark, scratch):
     pq.write_table(archive, f"{scratch}/reading_archive.parquet")
     got = sorted(tuple(r) for r in catalog.undeclared_capability_readings(spark, scratch).collect())
     assert got == [("r1", "humidity", 1)]
+
+
+def test_moving_mean_of_a_dense_series_matches_brute_force(spark):
+    from sensorlake.operators import moving_mean
+
+    rows = [("a", (i * 7919) % 9000, float(i % 13)) for i in range(600)] + [("a", 3600, None), ("a", 0, 4.0), ("a", 7200, 1.0)]
+    df = spark.createDataFrame(rows, "k string, s bigint, v double").withColumn("t", F.timestamp_seconds("s"))
+    for row in moving_mean(df, ["k"], "t", "v").collect():
+        inside = [v for _, s, v in rows if v is not None and row.s - 3600 <= s <= row.s]
+        assert row.avg_1h == pytest.approx(sum(inside) / len(inside))
