@@ -21,6 +21,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number, for BIGINT and INT values.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# A calendar date, for DATE values.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 # An ISO-8601 date-time: date, 'T' or a blank, hh:mm:ss, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset.  No offset means UTC.
 DATETIME_PATTERN = (
@@ -48,14 +51,20 @@ def trimmed(c: str | Column) -> Column:
     return F.trim(as_column(c))
 
 
+def finite(number: Column) -> Column:
+    """The number, or NULL where it is infinite."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def numeric_value(c: str | Column = "value") -> Column:
     """The value text read as a decimal number, as DOUBLE.
 
     Surrounding blanks are ignored. Anything else (words, JSON, booleans,
-    '1,5', '' or NULL) gives NULL instead of an error.
+    '1,5', '' or NULL) gives NULL instead of an error, as do numbers beyond
+    the range of DOUBLE.
     """
     text = trimmed(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
 def integer_value(c: str | Column = "value") -> Column:

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     ByteType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
     LongType,
+    MapType,
+    NumericType,
     ShortType,
     StringType,
+    StructType,
     TimestampType,
 )
 
 from sensorlake.functions.frames import READING_FIELDS
 from sensorlake.functions.values import (
+    DATE_PATTERN,
     boolean_value,
+    finite,
     integer_value,
     numeric_value,
     reading_time,
@@ -44,13 +50,19 @@ def typed_value(value: Column, value_type: str | DataType = "double") -> Column:
 
     Numbers must be decimal text (blanks around are ignored), whole numbers
     for integer types, true/false for BOOLEAN, an ISO-8601 date-time for
-    TIMESTAMP, and JSON for struct, array and map types.
+    TIMESTAMP, yyyy-mm-dd for DATE, a JSON object for struct and map types and
+    a JSON array for array types. DECIMAL keeps all digits of the text. Other
+    types are refused.
     """
     target = _parse_type(value_type)
     if isinstance(target, StringType):
         return value
-    if isinstance(target, (DoubleType, FloatType, DecimalType)):
-        return numeric_value(value).try_cast(target)
+    if isinstance(target, DecimalType):
+        return F.when(numeric_value(value).isNotNull(), trimmed(value).try_cast(target))
+    if isinstance(target, DoubleType):
+        return numeric_value(value)
+    if isinstance(target, FloatType):
+        return finite(numeric_value(value).try_cast(target))
     if isinstance(target, (LongType, IntegerType, ShortType, ByteType)):
         return integer_value(value).try_cast(target)
     if isinstance(target, BooleanType):
@@ -58,8 +70,13 @@ def typed_value(value: Column, value_type: str | DataType = "double") -> Column:
     if isinstance(target, TimestampType):
         return reading_time(value)
     text = trimmed(value)
-    looks_like_json = text.startswith("{") | text.startswith("[")
-    return F.when(looks_like_json, F.from_json(text, target, {"mode": "PERMISSIVE"}))
+    if isinstance(target, DateType):
+        return F.when(text.rlike(DATE_PATTERN), text.try_cast(target))
+    if not isinstance(target, (StructType, MapType, ArrayType)):
+        raise ValueError(f"Reading values can't be typed as {target.simpleString()}")
+    opening = "[" if isinstance(target, ArrayType) else "{"
+    is_json = text.startswith(opening) & F.get_json_object(text, "$").isNotNull()
+    return F.when(is_json, F.from_json(text, target, {"mode": "PERMISSIVE"}))
 
 
 def typed_readings(readings: DataFrame, value_type: str | DataType = "double") -> DataFrame:
@@ -73,29 +90,29 @@ def typed_readings(readings: DataFrame, value_type: str | DataType = "double") -
     )
 
 
-def compares_value_as_number(readings: DataFrame, predicate: str) -> bool:
-    """True when ``predicate`` reads ``value`` as a number.
+def _text_read_as_number(readings: DataFrame, condition: Column) -> Column:
+    """``condition`` with every cast of text to a number replaced by ``numeric_value`` of that text.
 
-    The predicate is evaluated on two probe rows whose ``value`` is not a
-    number (other text columns NULL in one, 'x' in the other, so OR/AND
-    short-cuts cannot hide the comparison). Under ANSI mode, Spark's default,
-    a numeric comparison of such text raises a cast error, which is what
-    this looks for. Any other error (an unknown column, bad syntax) is raised.
+    Spark makes the casts explicit when it analyzes the condition. A plain
+    cast fails the job on text that is no number.
     """
-    fields = readings.schema.fields
-    texts = {f.name for f in fields if isinstance(f.dataType, StringType)}
-    probes = [
-        tuple("x" if f.name == "value" else None for f in fields),
-        tuple("x" if f.name in texts else None for f in fields),
-    ]
-    probe = readings.sparkSession.createDataFrame(probes, readings.schema)
-    try:
-        probe.where(F.expr(predicate)).collect()
-    except PySparkException as err:
-        if err.getCondition() == "CAST_INVALID_INPUT":
-            return True
-        raise
-    return False
+    spark = readings.sparkSession
+    expressions = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    as_seq = spark._jvm.PythonUtils.toSeq
+
+    def replaced(node):
+        children = [replaced(child) for child in as_list(node.children())]
+        kind = node.getClass().getSimpleName()
+        if kind == "Between":  # stands for the two comparisons it holds
+            return children[0]
+        if kind == "Cast" and isinstance(_parse_type(node.child().dataType().sql()), StringType):
+            if isinstance(_parse_type(node.dataType().sql()), NumericType):
+                return expressions.expression(numeric_value(Column(expressions.column(children[0])))._jc)
+        return node.withNewChildren(as_seq(children)) if children else node
+
+    analyzed = readings.where(condition)._jdf.queryExecution().analyzed().condition()
+    return Column(expressions.column(replaced(analyzed)))
 
 
 def filter_readings(
@@ -104,19 +121,17 @@ def filter_readings(
     """Readings for which a SQL predicate is true; false and NULL drop the row.
 
     Duplicates are kept and the columns are returned unchanged. Text
-    comparisons are exact. A numeric predicate (``value > 15``) compares the
-    numeric value of the text, so unreadable text never matches and never
-    fails the job: with ``value_type="auto"`` (the default) this is detected
-    with ``compares_value_as_number``; ``value_type="double"`` (or another
-    type) forces it, and ``None`` evaluates the predicate on the text as is.
-    Works on tables and streams; on Parquet input the predicate reaches the
-    scan.
+    comparisons are exact. Where the predicate compares text with a number
+    (``value > 15``) or casts it to one, it uses the numeric value of the
+    text, so unreadable text never matches and never fails the job; one
+    predicate may hold both kinds, in any order. ``value_type="double"`` (or
+    another type) reads ``value`` as that type everywhere, and ``None``
+    evaluates the predicate as it is. Works on tables and streams; on Parquet
+    input the predicate reaches the scan.
     """
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate
     if value_type == "auto":
-        text_value = "value" in readings.columns and isinstance(readings.schema["value"].dataType, StringType)
-        numeric = isinstance(predicate, str) and text_value and compares_value_as_number(readings, predicate)
-        value_type = "double" if numeric else None
+        return readings.where(_text_read_as_number(readings, condition))
     if value_type is None:
         return readings.where(condition)
     columns = readings.columns

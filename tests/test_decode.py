@@ -1,6 +1,8 @@
 """Decoding of broker records, messages and lines into readings."""
 
 import json
+from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +125,13 @@ def test_record_keys_match_utf8_decoding(spark, table_dir):
         ("capability IS NULL OR value > 10", ["15.5"]),
         ("value = 'x'", ["x"]),
         ("value > '15'", ["15.5", "x", "9"]),
+        ("capability = 'temperature' AND uuid IS NOT NULL AND value > 15", ["15.5"]),
+        ("value > 15 OR value = 'x'", ["15.5", "x"]),
+        ("CASE WHEN value > 15 THEN true ELSE value = 'x' END", ["15.5", "x"]),
+        ("value BETWEEN 9 AND 15", ["9"]),
+        ("value NOT BETWEEN 9 AND 15 AND capability = 'temperature'", ["15.5"]),
+        ("value IN (9, 10)", ["9"]),
+        ("CAST(value AS DOUBLE) + 1 > 16", ["15.5"]),
     ],
 )
 def test_filter_predicates_on_text_and_numbers(spark, predicate, expected):
@@ -148,3 +157,28 @@ def test_filter_on_typed_values(spark):
     readings = spark.createDataFrame(rows, "uuid string, capability string, timestamp string, value string")
     kept = filter_readings(typed_readings(readings), "value > 10")
     assert [r.value for r in kept.collect()] == [15.5]
+
+
+@pytest.mark.parametrize(
+    "value_type, texts, expected",
+    [
+        ("struct<lat: double>", ['{"lat": 1.5}', '{"lat": 1', "{bad", "[1]", "x", None], [(1.5,), None, None, None, None, None]),
+        ("array<int>", ["[1, 2]", "{}", "[1"], [[1, 2], None, None]),
+        ("decimal(20,3)", ["12345678901234567.891", " 2 ", "1,5"], [Decimal("12345678901234567.891"), Decimal(2), None]),
+        ("date", ["2026-03-01", "2026-02-30", "today"], [date(2026, 3, 1), None, None]),
+        ("double", ["1e3", "1e999", "-1e999"], [1000.0, None, None]),
+    ],
+)
+def test_values_of_other_types(spark, value_type, texts, expected):
+    from sensorlake.operators import typed_readings
+
+    readings = spark.createDataFrame([("a", "c", "t", v) for v in texts], "uuid string, capability string, timestamp string, value string")
+    assert [r.value for r in typed_readings(readings, value_type).collect()] == expected
+
+
+def test_unsupported_value_type_is_refused_by_name(spark):
+    from sensorlake.operators import typed_readings
+
+    readings = spark.createDataFrame([], "uuid string, capability string, timestamp string, value string")
+    with pytest.raises(ValueError, match="binary"):
+        typed_readings(readings, "binary")
