@@ -20,7 +20,7 @@ from sensorlake.reports.delivery import FileChannelFactory, deliver_frames, deli
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import scan_archive
 from sensorlake.sources.tables import table_path
-from sensorlake.streaming import sinks, state
+from sensorlake.streaming import sinks, state, storage
 
 # A report over the archive and both catalog tables: per known capability,
 # its unit, archived readings, those from registered resources, and distinct
@@ -72,7 +72,7 @@ def query_frames(spark: SparkSession, data_dir: str, result: DataFrame | None =
 
 
 def _deliver_and_read(spark: SparkSession, job: str, framed: DataFrame) -> DataFrame:
-    outbox = f"{new_run_dir(spark, job)}/delivered"
+    outbox = storage.qualified(spark, f"{new_run_dir(spark, job)}/delivered")
     deliver_frames(framed, FileChannelFactory(outbox))
     return read_delivered(spark, outbox)
 
@@ -105,7 +105,7 @@ def live_mean_report_frames(spark: SparkSession, data_dir: str, event: str = REP
     mean = state.running_mean(inputs.archive_stream(spark, data_dir))
     sinks.run_to_end(sinks.live_table(mean, table, f"{run}/checkpoint", snapshots=f"{run}/live"))
     report = sql.sql_report(spark, f"SELECT mean_value FROM {table}")
-    outbox = f"{run}/delivered"
+    outbox = storage.qualified(spark, f"{run}/delivered")
     deliver_frames(frames.query_frames(report, event), FileChannelFactory(outbox))
     return read_delivered(spark, outbox)
 
@@ -129,6 +129,7 @@ def stream_reading_frames(
     """
     run = new_run_dir(spark, "stream_reading_frames")
     stream = inputs.archive_stream(spark, data_dir, max_files_per_trigger).select("uuid", "capability", "timestamp", "value")
-    query = deliver_stream(frames.reading_frames(stream, event), _BatchOutbox(f"{run}/delivered"), f"{run}/checkpoint")
+    outbox = storage.qualified(spark, f"{run}/delivered")
+    query = deliver_stream(frames.reading_frames(stream, event), _BatchOutbox(outbox), f"{run}/checkpoint")
     sinks.run_to_end(query)
-    return read_delivered(spark, f"{run}/delivered")
+    return read_delivered(spark, outbox)

@@ -9,7 +9,8 @@ a retried task sends its partition again.
 A channel is anything with ``send(text)`` and ``close(ok)``, made by a
 factory called as ``factory(partition_id, attempt)`` on the executor. The
 factory must be picklable. ``FileChannelFactory`` delivers into a folder
-that every executor can write (a mounted shared file system); it writes one
+that every executor can write: a mounted shared file system, HDFS or an
+object store that Arrow can open. Any other store is refused. It writes one
 file per partition, made visible only when the partition completes, so a
 retried partition replaces its earlier attempt instead of doubling it.
 """
@@ -22,12 +23,14 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from sensorlake.functions.frames import REPORT_TOPIC, join_frame_text
+from sensorlake.streaming import storage
 
 
 # The per-partition sender and the file channel run on executors. They are
@@ -45,32 +48,40 @@ class Channel(Protocol):
         """Close the connection; ``ok`` is False when the partition failed."""
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it; fails for a store that can't be written."""
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+
+
 class FileChannel:
     """A report channel that writes frames as lines of one file per partition."""
 
     def __init__(self, folder: str, partition_id: int, attempt: int):
-        os.makedirs(folder, exist_ok=True)
-        self.final_path = os.path.join(folder, f"part-{partition_id:05d}.jsonl")
-        self.temp_path = os.path.join(folder, f".part-{partition_id:05d}.attempt-{attempt}.tmp")
-        self._file = open(self.temp_path, "w", encoding="utf-8")
+        self._store, path = open_store(folder)
+        self._store.create_dir(path, recursive=True)
+        self.final_path = f"{path}/part-{partition_id:05d}.jsonl"
+        self.temp_path = f"{path}/.part-{partition_id:05d}.attempt-{attempt}.tmp"
+        self._file = self._store.open_output_stream(self.temp_path, buffer_size=1 << 20)
 
     def send(self, text: str) -> None:
-        self._file.write(text)
-        self._file.write("\n")
+        self._file.write(f"{text}\n".encode())
 
     def close(self, ok: bool) -> None:
         self._file.close()
         if ok:
-            os.replace(self.temp_path, self.final_path)
+            self._store.move(self.temp_path, self.final_path)
         else:
-            os.remove(self.temp_path)
+            self._store.delete_file(self.temp_path)
 
 
 class FileChannelFactory:
-    """Makes ``FileChannel`` objects writing into ``folder``."""
+    """Makes ``FileChannel`` objects writing into ``folder``, a path or the address of a shared store."""
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        open_store(folder)
+        self.folder = folder
 
     def __call__(self, partition_id: int, attempt: int) -> FileChannel:
         return FileChannel(self.folder, partition_id, attempt)
@@ -158,7 +169,7 @@ def read_delivered(spark: SparkSession, folder: str, topic: str = REPORT_TOPIC,
     Join frames are left out unless ``include_join``. A folder with nothing
     delivered gives zero rows.
     """
-    if not os.path.isdir(folder.removeprefix("file:")):
+    if not storage.is_dir(spark, folder):
         return spark.createDataFrame([], "frame string")
     reader = spark.read.option("pathGlobFilter", "part-*.jsonl").option("recursiveFileLookup", "true")
     frames = reader.text(folder).select(F.col("value").alias("frame"))

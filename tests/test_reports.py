@@ -158,3 +158,14 @@ def test_stream_delivery_over_several_batches(spark, sf_dir, scratch):
     data_dir = data_dir_with_pieces(sf_dir, os.path.join(scratch, "data"), "reading_archive", 3)
     delivered = reports.stream_reading_frames(spark, data_dir, max_files_per_trigger=1)
     assert delivered.count() == inputs.archive(spark, sf_dir).count()
+
+
+def test_delivery_to_a_file_address_and_refusal_of_other_stores(spark, scratch):
+    outbox = f"file://{scratch}/outbox"
+    frames = spark.range(5).select(F.concat(F.lit("frame "), F.col("id")).alias("frame"))
+    assert deliver_frames(frames, FileChannelFactory(outbox)) == 5
+    assert read_delivered(spark, outbox).count() == 5
+    with pytest.raises(Exception, match="nostore"):
+        FileChannelFactory("nostore://somewhere/outbox")
+    with pytest.raises(Exception, match="nostore"):
+        read_delivered(spark, "nostore://somewhere/outbox")
