@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorlake.functions.values import numeric_value, reading_time
 from sensorlake.operators.decode import decode_readings, decode_records
@@ -29,6 +30,8 @@ from sensorlake.streaming.jobs import Pipeline, stage
 # so it does not clash with the reading's own timestamp text.
 BROKER_KEYS = ("topic", "partition", "offset", "broker_time")
 
+QUARANTINE_COUNTS = "batch_id bigint, n_valid bigint, n_quarantined bigint"
+
 
 def _paths(spark: SparkSession, job: str, path: str | None, checkpoint: str | None) -> tuple[str, str, str]:
     run = new_run_dir(spark, job)
@@ -378,31 +381,23 @@ def stream_dedupe_redelivered(
 
 
 class _QuarantineWriter:
-    """``foreachBatch`` function routing each micro-batch to the archive, the quarantine and a count table.
+    """``foreachBatch`` function that writes each micro-batch once, valid and other records in folders of their own.
 
-    Each output is written per batch number with overwrite, so a re-run
-    batch replaces its own output.
+    Each batch overwrites its own number, so a re-run batch replaces its own
+    output. Both counts come from the write itself.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid = batch.where(F.col("_valid"))
-            valid.select(*READING_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/archive/batch_id={batch_id}")
-            invalid = batch.where(~F.col("_valid")).select("topic", "partition", "offset", "raw")
-            invalid.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-            counts = batch.groupBy().agg(
-                F.count(F.when(F.col("_valid"), 1)).alias("n_valid"),
-                F.count(F.when(~F.col("_valid"), 1)).alias("n_quarantined"),
-            )
-            counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.root}/counts/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        seen = Observation()
+        counted = batch.observe(seen, F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_quarantined"))
+        counted.write.mode("overwrite").partitionBy("valid").parquet(f"{self.root}/records/batch_id={batch_id}")
+        counts = [(batch_id, seen.get["n_valid"], seen.get["n_quarantined"])]
+        batch.sparkSession.createDataFrame(counts, QUARANTINE_COUNTS).write.mode("overwrite").parquet(
+            f"{self.root}/counts/batch={batch_id}"
+        )
 
 
 def validate_quarantine_messages(
@@ -418,16 +413,18 @@ def validate_quarantine_messages(
     checkpoint = checkpoint or f"{run}/checkpoint"
     records = decode_records(inputs.message_stream(spark, data_dir), keep=("topic", "partition", "offset"))
     decoded = decode_readings(records.withColumnRenamed("value", "raw"), column="raw", keep=("topic", "partition", "offset", "raw"))
-    routed = decoded.withColumn("_valid", F.col("uuid").isNotNull() & F.col("capability").isNotNull())
+    valid = F.col("uuid").isNotNull() & F.col("capability").isNotNull()
+    routed = evaluate_once(decoded).withColumn("valid", valid).withColumn("raw", F.when(~F.col("valid"), F.col("raw")))
     sinks.claim_output(routed, root, checkpoint)
     query = (
         routed.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_QuarantineWriter(root)).trigger(availableNow=True).start()
     )
     sinks.run_to_end(query)
-    return spark.read.parquet(f"{root}/quarantine").select("topic", "partition", "offset", "raw")
+    records = spark.read.schema(StructType([*routed.schema, StructField("batch_id", LongType())])).parquet(f"{root}/records")
+    return records.where(~F.col("valid")).select("topic", "partition", "offset", "raw")
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid and quarantined record counts per micro-batch of a ``validate_quarantine_messages`` run."""
-    return spark.read.parquet(f"{root}/counts").select("batch_id", "n_valid", "n_quarantined")
+    return spark.read.schema(QUARANTINE_COUNTS).parquet(f"{root}/counts/batch=*")
