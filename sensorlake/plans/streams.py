@@ -344,17 +344,21 @@ def stream_window_counts_watermark(
     path: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    most_ahead: str = "1 day",
 ) -> DataFrame:
     """Streaming per-capability counts in event-time windows; readings behind the watermark are dropped.
 
     Each micro-batch appends its updated windows to a keyed change log, so
-    the table also holds windows that are still open.
+    the table also holds windows that are still open. A reading dated more
+    than ``most_ahead`` after the broker received it comes from a wrong clock
+    and would move the watermark past everybody else's readings. Such
+    readings aren't counted but archived under ``<path>/ahead``.
     """
     _, path, checkpoint = _paths(spark, "stream_window_counts_watermark", path, checkpoint)
-    readings = _decoded_message_stream(spark, data_dir, max_files_per_trigger).withColumn(
-        "reading_time", reading_time("timestamp")
-    )
-    counts = state.windowed_counts(readings, "reading_time", size, delay)
+    decoded = _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
+    readings = evaluate_once(decoded.withColumn("reading_time", reading_time("timestamp")))
+    ahead = F.coalesce(F.col("reading_time") > F.col("broker_time") + F.expr(f"INTERVAL {most_ahead}"), F.lit(False))
+    counts = state.windowed_counts(readings.where(~ahead), "reading_time", size, delay)
     keys = ("capability", "window_start")
     sinks.claim_output(counts, path, checkpoint)
     query = (
@@ -362,6 +366,7 @@ def stream_window_counts_watermark(
         .foreachBatch(tables.changelog_writer(path, keys)).trigger(availableNow=True).start()
     )
     sinks.run_to_end(query)
+    sinks.run_to_end(sinks.archive_stream(readings.where(ahead), f"{path}/ahead", f"{checkpoint}-ahead"))
     return tables.read_changelog(spark, path, counts.schema, keys)
 
 

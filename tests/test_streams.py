@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch, restarts neither lose nor repeat rows, outputs are claimed."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -245,6 +246,26 @@ def test_window_counts_drop_readings_behind_the_watermark(spark, scratch):
     assert (10, 3) not in seen
 
 
+def test_a_wrong_clock_leaves_the_other_window_counts_unchanged(spark, scratch):
+    folder = os.path.join(scratch, "data", "sensor_messages.parquet")
+    os.makedirs(folder)
+    # Made-up records: the first file holds a reading dated a century ahead.
+    for i, times in enumerate([["2126-03-01T10:00:00Z", "2026-03-01T10:00:00Z"], ["2026-03-01T10:10:00Z"], ["2026-03-01T10:20:00Z"]]):
+        values = [f'{{"uuid": "u", "capability": "c", "timestamp": "{t}", "value": 1}}' for t in times]
+        records = [(b"u", v.encode(), "t", 0, 10 * i + n, dt.datetime(2026, 3, 1, 10, 30, tzinfo=dt.timezone.utc), 0) for n, v in enumerate(values)]
+        names = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+        kinds = [pa.binary(), pa.binary(), pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC"), pa.int32()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*records, strict=True), kinds, strict=True)]
+        pq.write_table(pa.table(columns, names=names), os.path.join(folder, f"{i}.parquet"))
+        os.utime(os.path.join(folder, f"{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    path = os.path.join(scratch, "windows")
+    counts = streams.stream_window_counts_watermark(
+        spark, os.path.join(scratch, "data"), path=path, checkpoint=os.path.join(scratch, "windows-cp"), max_files_per_trigger=1
+    )
+    assert [(r.capability, r.n) for r in counts.collect()] == [("c", 3)]
+    assert [r.timestamp for r in spark.read.parquet(f"{path}/ahead").collect()] == ["2126-03-01T10:00:00Z"]
+
+
 def test_quarantine_plus_valid_equals_all_records(spark, table_dir):
     quarantine = streams.validate_quarantine_messages(spark, table_dir)
     decoded = readings.decode_readings(spark, table_dir)
