@@ -20,7 +20,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deletes runs of lines that an earlier document or place holds."""
+    """Deletes lines that an earlier document or place holds."""
     kept = linededup.remove_repeated_runs(docs, "doc_id", "text")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 

@@ -24,7 +24,7 @@ def tokenizer_file() -> str:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with runs of three or more lines removed that an earlier document or place holds."""
+    """Every document without the lines that an earlier document or place holds."""
     return linededup.remove_repeated_runs(read_table(spark, data_dir, "documents"), "doc_id", "text")
 
 

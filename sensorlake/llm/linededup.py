@@ -1,4 +1,4 @@
-"""Removal of runs of lines that repeat earlier ones."""
+"""Removal of lines, alone or in runs, that repeat earlier ones."""
 
 from __future__ import annotations
 
@@ -58,24 +58,29 @@ def later_runs(docs: DataFrame, run: int) -> DataFrame:
     return later.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
 
-def remove_repeated_runs(docs: DataFrame, id_col: str, text_col: str, run: int = 3) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, id_col: str, text_col: str, run: int = 1) -> DataFrame:
     """``docs`` with every run of at least ``run`` lines deleted that an earlier place also holds.
 
+    By default a single line is a run, so every later repeat of a line goes.
     The first place keeps its lines: the one with the smallest id, then the
     first in the text. Within one text a repeat counts only where it does not
     overlap the first one. Blank lines neither count towards a run nor
-    interrupt it; those inside a deleted run go with it. Rows equal in id and
-    text are the same document and get the same result. A null id comes
-    before all others. Null texts stay null; texts with fewer than ``run``
-    lines are unchanged. All columns are kept, whatever their names.
+    interrupt it; those inside a deleted run, or between two that follow each
+    other, go too. Rows equal in id and text are the same document and get the
+    same result. A null id comes before all others. Null texts stay null;
+    texts with fewer than ``run`` lines are unchanged. All columns are kept,
+    whatever their names.
     """
     text = F.col(text_col).cast("string")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     runs = later_runs(rows.select("id", "text", "text_hash"), run).withColumnsRenamed({"id": "run_id", "text_hash": "run_hash"})
-    # The pieces between deleted runs: from the line after one run to the first line of the next.
+    # The pieces between deleted runs: from the line after one run to the first line of the next, if a line with text is left between them.
     kept = f"""CASE WHEN starts IS NULL THEN text ELSE array_join(flatten(transform(sequence(0, size(starts)), i -> slice(lines,
         if(i = 0, 0, solid[starts[i - 1] + {run - 1}] + 1) + 1,
-        greatest(0, if(i = size(starts), size(lines), solid[starts[i]]) - if(i = 0, 0, solid[starts[i - 1] + {run - 1}] + 1))))), '\n') END"""
+        CASE WHEN i = 0 THEN solid[starts[0]]
+            WHEN i = size(starts) THEN size(lines) - solid[starts[i - 1] + {run - 1}] - 1
+            WHEN starts[i] <= starts[i - 1] + {run} THEN 0
+            ELSE solid[starts[i]] - solid[starts[i - 1] + {run - 1}] - 1 END))), '\n') END"""
     joined = rows.join(runs, rows.id.eqNullSafe(runs.run_id) & (rows.text_hash == runs.run_hash), "left")
     split = evaluate_once(joined.selectExpr("row", "text", "starts", f"if(starts IS NULL, NULL, {LINES}) AS lines"))
     return (

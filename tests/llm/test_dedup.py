@@ -87,6 +87,13 @@ def test_line_runs_equal_brute_force(docs):
     assert Counter((r.doc_id, r.text) for r in result.collect()) == Counter((r[0], expected[r[0], r[1]]) for r in odd_documents())
 
 
+def test_single_repeated_lines_go(spark):
+    texts = {1: "a\n\nb\nc", 2: "new\nb\n\nother", 3: "a\n\nb", 4: "c", 5: "x\n\ny\nx\n", 6: None, 7: "\n\n"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in linededup.remove_repeated_runs(docs, "doc_id", "text").collect()}
+    assert kept == {**texts, 2: "new\n\nother", 3: "", 4: "", 5: "x\n\ny\n"}
+
+
 @pytest.mark.parametrize("remove", [linededup.remove_repeated_runs, passages.remove_repeated_passages, suffixes.remove_repeated_strings])
 def test_empty_table(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA), "doc_id", "text").collect() == []
