@@ -24,35 +24,58 @@ WORD = r"\d+(?:[.,]\d+)*|[\p{L}\p{M}]+|[%°€$£]"
 FILTER_BITS = 1 << 20
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    return evaluate_once(texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).drop("text"))
+
+
 def _templates(texts: DataFrame) -> DataFrame:
-    """``texts`` with its ``words`` and their ``codes``.
+    """``texts`` with its ``words``, the ``codes`` of its places and the word at which each place ``starts``.
 
-    Numbers, names (capitalised words, at the start of a sentence too) and
-    units after a number get the code of their type, 1 to 3; any other word
-    gets its hash.
+    Numbers, names and units after a number get the code of their type, 1 to
+    3; any other word gets its hash. Capitalised words, at the start of a
+    sentence too, are names. Those that follow each other share one place, so
+    a name can change its number of words. Texts without words are left out.
     """
     units = ", ".join(f"'{unit}'" for unit in UNITS)
-    words = texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).drop("text")
-    coded = evaluate_once(words).withColumn(
-        "codes",
-        F.expr(
-            f"""transform(words, (word, i) -> CASE
-                WHEN word >= '0' AND word < ':' THEN 1L
-                WHEN i > 0 AND words[i - 1] >= '0' AND words[i - 1] < ':' AND lower(word) IN ({units}) THEN 3L
-                WHEN lower(left(word, 1)) != left(word, 1) THEN 2L
-                ELSE xxhash64(word) END)"""
-        ),
+    kinds = F.expr(
+        f"""transform(words, (word, i) -> CASE
+            WHEN word >= '0' AND word < ':' THEN 1L
+            WHEN i > 0 AND words[i - 1] >= '0' AND words[i - 1] < ':' AND lower(word) IN ({units}) THEN 3L
+            WHEN NOT (word >= 'a' AND word < '{{') AND lower(left(word, 1)) != left(word, 1) THEN 2L
+            ELSE xxhash64(word) END)"""
+    )
+    new = "kinds[i] != 2 OR i = 0 OR kinds[i - 1] != 2"
+    places = evaluate_once(_words(texts).where("size(words) > 0").withColumn("kinds", kinds)).withColumns(
+        {"codes": F.expr(f"filter(kinds, (kind, i) -> {new})"), "starts": F.expr(f"filter(sequence(0, size(kinds) - 1), i -> {new})")}
     )
-    return evaluate_once(coded)
+    return evaluate_once(places.drop("kinds"))
+
+
+def _word_for_word(texts: DataFrame) -> DataFrame:
+    """Like ``_templates``, with every word a place of its own that only the same word fills."""
+    return evaluate_once(_words(texts).withColumns({"codes": F.expr("transform(words, word -> xxhash64(word))"), "starts": F.expr("array(0)")}))
 
 
-def _windows(where: str = "true") -> str:
-    """Explodes every template window that passes ``where``, with the words in its slots."""
+def _windows(where: str = "true", slot: str = "words") -> str:
+    """Explodes every template window that passes ``where``, with what stands in its slots.
+
+    ``slot`` is SQL for a slot at place ``j`` that holds ``words``.
+    """
     n = WINDOW_WORDS
+    words = "array_join(slice(words, starts[j] + 1, if(j + 1 = size(starts), size(words), starts[j + 1]) - starts[j]), ' ')"
     return f"""inline(transform(
         filter(transform(sequence(0, size(codes) - {n}), i -> struct(i AS at, xxhash64(slice(codes, i + 1, {n})) AS window)), w -> {where}),
         w -> struct(w.at AS at, w.window AS window,
-            transform(filter(sequence(w.at, w.at + {n - 1}), j -> codes[j] BETWEEN 1 AND 3), j -> words[j]) AS slots)))"""
+            transform(filter(sequence(w.at, w.at + {n - 1}), j -> codes[j] BETWEEN 1 AND 3), j -> {slot.replace("words", words)}) AS slots)))"""
+
+
+#: A slot of an item. Capitalised words around an item in a document join a name at its ``edge``: 1 at its start, 2 at its end.
+ITEM_SLOT = "struct(words AS word, CASE WHEN codes[j] != 2 THEN 0 WHEN j = 0 THEN 1 WHEN j = size(codes) - 1 THEN 2 ELSE 0 END AS edge)"
+#: True if equal slots of the item always meet equal words, but for what has joined a name at an edge.
+CONSISTENT = """forall(filled, a -> a.item_slots.edge > 0 OR forall(filled, b -> a.item_slots.word != b.item_slots.word OR CASE b.item_slots.edge
+    WHEN 0 THEN b.slots = a.slots
+    WHEN 1 THEN endswith(concat(' ', b.slots), concat(' ', a.slots))
+    ELSE startswith(concat(b.slots, ' '), concat(a.slots, ' ')) END))"""
 
 
 def _seen_filter(items: DataFrame) -> str:
@@ -80,10 +103,12 @@ def find_leaks(docs: DataFrame, id_col: str, text_col: str, items: DataFrame, it
 
     Texts become templates in which numbers, names and units are typed
     placeholders. A document holds an item when at least 80% of the item's
-    five-word template windows occur in it, each occurrence filling the slots
+    five-place template windows occur in it, each occurrence filling the slots
     consistently: within one place in the document, equal slot words of the
     item always meet equal words. A question asked again with other numbers
-    or names is found; text that only has a similar shape is not.
+    or names is found; text that only has a similar shape is not. Items whose
+    template has fewer than five places, such as those all in capitals, are
+    sought word for word.
 
     Items of fewer than five words, null or empty ones among them, match
     nothing. Items with equal texts count as the one with the smallest id.
@@ -91,12 +116,18 @@ def find_leaks(docs: DataFrame, id_col: str, text_col: str, items: DataFrame, it
     same document. Other columns are ignored.
     """
     texts = items.groupBy(F.col(item_text_col).cast("string").alias("text")).agg(F.min(item_col).alias("item")).withColumn("text_hash", F.xxhash64("text"))
-    wanted = _templates(texts).where(f"size(codes) >= {WINDOW_WORDS}")
-    wanted = wanted.selectExpr("item", "text_hash", f"size(codes) - {WINDOW_WORDS - 1} AS total", _windows())
+    templates = _templates(texts)
+    short = texts.join(templates.where(f"size(codes) < {WINDOW_WORDS} AND size(words) >= {WINDOW_WORDS}").select("text_hash"), "text_hash", "left_semi")
+    literal = _word_for_word(short)
+    wanted = templates.where(f"size(codes) >= {WINDOW_WORDS}").unionByName(literal)
+    wanted = wanted.selectExpr("item", "text_hash", f"size(codes) - {WINDOW_WORDS - 1} AS total", _windows(slot=ITEM_SLOT))
     wanted = wanted.selectExpr("struct(item, text_hash) AS item", "total", "at AS item_at", "window", "slots AS item_slots")
     text = F.col(text_col).cast("string")
-    rows = _templates(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")))
-    found = rows.where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", _windows(_seen_filter(wanted)))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    seen = _windows(_seen_filter(wanted))
+    found = _templates(rows).where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", seen)
+    if not literal.isEmpty():
+        found = found.union(_word_for_word(rows).where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", seen))
     # One place of an item in a document: all windows that lie equally far from the item's own.
     places = (
         found.distinct()
@@ -106,7 +137,7 @@ def find_leaks(docs: DataFrame, id_col: str, text_col: str, items: DataFrame, it
             F.collect_set("item_at").alias("matched"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"),
         )
-        .where("size(filled) = size(array_distinct(filled.item_slots))")
+        .where(CONSISTENT)
     )
     covered = places.groupBy("id", "text_hash", "item", "total").agg(F.array_distinct(F.flatten(F.collect_set("matched"))).alias("matched"))
     return covered.select(

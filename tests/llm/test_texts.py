@@ -63,6 +63,23 @@ def test_leaks(spark):
     assert decontaminate.find_leaks(docs, "doc_id", "text", items.limit(0), "item_id", "text").collect() == []
 
 
+def test_leaks_with_names_of_other_lengths(spark):
+    item = "Ana Souza packs seven pencils for each pupil of the small village school before Ana Souza walks home"
+    capitals = "WHICH RIVER RUNS THROUGH THE OLD TOWN OF THE NORTH"
+    texts = {
+        1: item.replace("Ana Souza", "Tom"),
+        2: "Some Question " + item.replace("Ana Souza", "Tom"),  # capitalised words before the name at the item's start
+        3: item.replace("Ana Souza", "Tom", 1).replace("Ana Souza", "Eve"),
+        4: f"Question {capitals} Answer",
+        5: "WHICH ROAD LEADS OUT OF A NEW CITY IN THE SOUTH",
+        6: f"Some Question {item}",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, capitals)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.id, r.item) for r in found} == {(1, 1), (2, 1), (4, 2), (6, 1)}
+
+
 def test_language_held_out_accuracy(spark, sf_dir):
     docs = jobs.read_table(spark, sf_dir, "documents")
     profiles = langid.fit_profiles(docs.where("doc_id % 2 = 0"), "text", "lang")
