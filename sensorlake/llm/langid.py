@@ -29,17 +29,18 @@ def letter_triples(text: str | None) -> np.ndarray:
 def fit_profiles(labelled: DataFrame, text_col: str, lang_col: str, texts_per_language: int = 300) -> dict[str, np.ndarray]:
     """Log-probabilities of letter triples for every language in ``lang_col``.
 
-    Learnt from about ``texts_per_language`` whole texts of each language,
-    chosen by the hash of the text, so copies don't add up to a larger
-    sample than that many distinct texts and the choice is the same in every
-    run. Rows without text or label are not used.
+    Learnt from about ``texts_per_language`` distinct whole texts of each
+    language, at least one, chosen by the hash of the text, so the choice is
+    the same in every run and copies, however many, don't change it. Rows
+    without text or label are not used.
     """
     texts = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = dict(texts.groupBy("lang").count().collect())
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    distinct = texts.select("lang", F.xxhash64("text").alias("text_hash"), draw.alias("draw")).distinct()
+    counts = distinct.groupBy("lang").agg(F.count("*"), F.min("draw")).collect()
     if not counts:
         return {}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    most = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, texts_per_language / n) * (1 << 30)))])
+    most = F.create_map(*[F.lit(x) for lang, n, least in counts for x in (lang, max(int(min(1.0, texts_per_language / n) * (1 << 30)), least + 1))])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         total = sum((np.bincount(letter_triples(text), minlength=BUCKETS) for text in group["text"]), np.zeros(BUCKETS, dtype=np.int64))

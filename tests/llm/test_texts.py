@@ -88,6 +88,16 @@ def test_language_held_out_accuracy(spark, sf_dir):
     assert np.mean(right) > 0.97
 
 
+def test_copies_do_not_change_profiles(spark):
+    rng = random.Random(4)
+    texts = [(sentence(rng, 20), lang) for lang in ("en", "fr") for _ in range(5)]
+    once, copied = (spark.createDataFrame(rows, "text string, lang string") for rows in (texts, texts + texts[-1:] * 3000))
+    for wanted in (5, 0.001):
+        expected, found = (langid.fit_profiles(docs, "text", "lang", wanted) for docs in (once, copied))
+        assert list(expected) == list(found) == ["en", "fr"]
+        assert all(np.array_equal(expected[lang], found[lang]) for lang in expected)
+
+
 def test_declared_language_and_host_decide_where_the_text_does_not(spark):
     rng = np.random.default_rng(0)
     profiles = {"aa": np.log(rng.dirichlet(np.ones(langid.BUCKETS))), "bb": np.log(rng.dirichlet(np.ones(langid.BUCKETS)))}
