@@ -1,4 +1,4 @@
-"""Removal of word passages that stand in more than one place, found through blocks at fixed distances."""
+"""Removal of word passages that stand in more than one place, found through windows of half their length."""
 
 from __future__ import annotations
 
@@ -44,12 +44,10 @@ def word_hashes(text: str | None) -> np.ndarray:
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``key, found``: where windows of ``window`` words start that also start elsewhere. ``docs`` has ``key, text``.
 
-    Any such window is long enough to hold a whole block of a document cut
-    into blocks of a bit over half its length. All windows of block length
-    probe for each other's blocks. A block that is found elsewhere anchors a
-    match; from there it grows both ways as long as block-length windows keep
-    being found. Two of these that overlap or touch spell out a full window,
-    and a last comparison of such pairs tells which full windows are repeated.
+    All windows of half that length, rounded up, are compared with each other
+    first. Two of those found elsewhere that overlap or touch spell out a full
+    window, and a last comparison of such pairs tells which full windows are
+    repeated.
     """
     block = (window + 1) // 2
     buckets = bucket_count(docs, "text")
