@@ -56,17 +56,16 @@ def _word_for_word(texts: DataFrame) -> DataFrame:
     return evaluate_once(_words(texts).withColumns({"codes": F.expr("transform(words, word -> xxhash64(word))"), "starts": F.expr("array(0)")}))
 
 
-def _windows(where: str = "true", slot: str = "words") -> str:
-    """Explodes every template window that passes ``where``, with what stands in its slots.
+def _windows(where: str = "true", slot: str = "words", n: int | str = WINDOW_WORDS) -> str:
+    """Explodes every template window of ``n`` places that passes ``where``, with what stands in its slots.
 
     ``slot`` is SQL for a slot at place ``j`` that holds ``words``.
     """
-    n = WINDOW_WORDS
     words = "array_join(slice(words, starts[j] + 1, if(j + 1 = size(starts), size(words), starts[j + 1]) - starts[j]), ' ')"
     return f"""inline(transform(
         filter(transform(sequence(0, size(codes) - {n}), i -> struct(i AS at, xxhash64(slice(codes, i + 1, {n})) AS window)), w -> {where}),
         w -> struct(w.at AS at, w.window AS window,
-            transform(filter(sequence(w.at, w.at + {n - 1}), j -> codes[j] BETWEEN 1 AND 3), j -> {slot.replace("words", words)}) AS slots)))"""
+            transform(filter(sequence(w.at, w.at + {n} - 1), j -> codes[j] BETWEEN 1 AND 3), j -> {slot.replace("words", words)}) AS slots)))"""
 
 
 #: A slot of an item. Capitalised words around an item in a document join a name at its ``edge``: 1 at its start, 2 at its end.
@@ -107,27 +106,27 @@ def find_leaks(docs: DataFrame, id_col: str, text_col: str, items: DataFrame, it
     consistently: within one place in the document, equal slot words of the
     item always meet equal words. A question asked again with other numbers
     or names is found; text that only has a similar shape is not. Items whose
-    template has fewer than five places, such as those all in capitals, are
-    sought word for word.
+    template has fewer than five places, such as short ones and those all in
+    capitals, are sought word for word.
 
-    Items of fewer than five words, null or empty ones among them, match
-    nothing. Items with equal texts count as the one with the smallest id.
+    Items without words, null or empty ones among them, match nothing. Items with equal texts count as the one with the smallest id.
     Null and empty documents hold nothing. Rows equal in id and text are the
     same document. Other columns are ignored.
     """
     texts = items.groupBy(F.col(item_text_col).cast("string").alias("text")).agg(F.min(item_col).alias("item")).withColumn("text_hash", F.xxhash64("text"))
     templates = _templates(texts)
-    short = texts.join(templates.where(f"size(codes) < {WINDOW_WORDS} AND size(words) >= {WINDOW_WORDS}").select("text_hash"), "text_hash", "left_semi")
+    short = texts.join(templates.where(f"size(codes) < {WINDOW_WORDS}").select("text_hash"), "text_hash", "left_semi")
     literal = _word_for_word(short)
     wanted = templates.where(f"size(codes) >= {WINDOW_WORDS}").unionByName(literal)
-    wanted = wanted.selectExpr("item", "text_hash", f"size(codes) - {WINDOW_WORDS - 1} AS total", _windows(slot=ITEM_SLOT))
+    places = f"least({WINDOW_WORDS}, size(codes))"  # an item of fewer words is one window
+    wanted = wanted.selectExpr("item", "text_hash", f"size(codes) - {places} + 1 AS total", _windows(slot=ITEM_SLOT, n=places))
     wanted = wanted.selectExpr("struct(item, text_hash) AS item", "total", "at AS item_at", "window", "slots AS item_slots")
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    seen = _windows(_seen_filter(wanted))
-    found = _templates(rows).where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", seen)
-    if not literal.isEmpty():
-        found = found.union(_word_for_word(rows).where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", seen))
+    seen = _seen_filter(wanted)
+    found = _templates(rows).where(f"size(codes) >= {WINDOW_WORDS}").selectExpr("id", "text_hash", _windows(seen))
+    for (n,) in literal.selectExpr(places).distinct().collect():
+        found = found.union(_word_for_word(rows).where(f"size(codes) >= {n}").selectExpr("id", "text_hash", _windows(seen, n=n)))
     # One place of an item in a document: all windows that lie equally far from the item's own.
     places = (
         found.distinct()

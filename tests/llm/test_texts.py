@@ -56,10 +56,10 @@ def test_leaks(spark):
     docs = spark.createDataFrame([*rows, rows[0], (None, None, 1, None, None)], SCHEMA)
     items = spark.createDataFrame([*ITEMS, (9, ITEMS[1][1])], "item_id long, text string")
     args = "doc_id", "text", items, "item_id", "text"
-    assert {(r.id, r.item) for r in decontaminate.find_leaks(docs, *args).collect()} == {(1, 1), (2, 1), (4, 2)}
+    assert {(r.id, r.item) for r in decontaminate.find_leaks(docs, *args).collect()} == {(1, 1), (2, 1), (4, 2), (6, 3)}
     kept = decontaminate.remove_leaked(docs, *args)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "6", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "7", "8", "None"]
     assert decontaminate.find_leaks(docs, "doc_id", "text", items.limit(0), "item_id", "text").collect() == []
 
 
