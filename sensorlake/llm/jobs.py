@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, decontaminate, langid, linededup, maintext, passages, sharding, simhash, suffixes, topk
+from sensorlake.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    langid,
+    licenses,
+    linededup,
+    maintext,
+    passages,
+    resample,
+    sharding,
+    simhash,
+    suffixes,
+    topk,
+)
 from sensorlake.sources import read_table
 
 SHARDS = 24
@@ -90,3 +104,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     texts = maintext.extract_main_text(read_table(spark, data_dir, "pages"), "html", "text")
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words most often stand together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), "lang", "text", most_words=3, min_count=10, top=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    ranks = resample.importance_ranks(documents, "doc_id", "text", benchmark, "text", share_percent=25, min_words=20)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, and the share of its words that stand in licence statements."""
+    finds = licenses.find_licenses(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    labels = "array_join(sort_array(array_distinct({})), ',')".format
+    covered = "size(array_distinct(flatten(transform(concat(phrases, statements), x -> sequence(x.start, x.end - 1)))))"
+    return finds.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "bigint(array_min(phrases.start)) AS first_word",
+        "bigint(array_max(phrases.start)) AS last_word",
+        f"{labels('phrases.label')} AS base_labels",
+        f"{labels('concat(phrases.label, statements.label)')} AS labels",
+        f"if(n_words = 0, 0D, {covered} / double(n_words)) AS score",
+    )
