@@ -184,8 +184,8 @@ def frequent_phrases(blocks: DataFrame, most_words: int, min_count: int) -> Data
                 spans = zip(phrases.starts[places].tolist(), phrases.ends[places].tolist(), strict=True)
                 yield pd.DataFrame({"lang": [lang] * len(places), "phrase": [text[a:b].decode() for a, b in spans], "n": copies})
 
-    sent = blocks.mapInPandas(counted, "bucket int, block long, hashes binary, counts binary")
-    returned = sent.groupBy("bucket").applyInPandas(frequent, "block long, hashes binary")
+    by_bucket = blocks.mapInPandas(counted, "bucket int, block long, hashes binary, counts binary").groupBy("bucket")
+    returned = written(by_bucket.applyInPandas(frequent, "block long, hashes binary"), "frequent-hashes")
     asked = blocks.join(returned.groupBy("block").agg(F.collect_list("hashes").alias("found")), "block")
     counts = asked.mapInPandas(spelled, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= min_count)
