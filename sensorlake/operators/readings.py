@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,7 +18,6 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     MapType,
-    NumericType,
     ShortType,
     StringType,
     StructType,
@@ -90,49 +91,41 @@ def typed_readings(readings: DataFrame, value_type: str | DataType = "double") -
     )
 
 
-def _text_read_as_number(readings: DataFrame, condition: Column) -> Column:
-    """``condition`` with every cast of text to a number replaced by ``numeric_value`` of that text.
-
-    Spark makes the casts explicit when it analyzes the condition. A plain
-    cast fails the job on text that is no number.
-    """
-    spark = readings.sparkSession
-    expressions = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils
-    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    as_seq = spark._jvm.PythonUtils.toSeq
+#: ``value`` next to a number, as in ``value > 15``, ``15 < value``, ``value IN (1, 2)`` or ``CAST(value AS DOUBLE)``. Quoted text is passed over.
+_NUMBER_TEST = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*"
+    | (?P<before> [\d.] \s* (?: [<>!=]{1,3} | [-+*/%] ) \s* | \bcast \s* \( \s* (?= value \s+ as \s+ (?: double|float|real|dec|numeric|bigint|int|long|smallint|tinyint ) ) )
+      value \b
+    | \b value \b (?= \s* (?: [<>!=]{1,3} | [-+*/%] | (?:not\s+)? between \b | (?:not\s+)? in \s* \( ) \s* [-+]? [.]? \d )""",
+    re.VERBOSE | re.IGNORECASE,
+)
 
-    def replaced(node):
-        children = [replaced(child) for child in as_list(node.children())]
-        kind = node.getClass().getSimpleName()
-        if kind == "Between":  # stands for the two comparisons it holds
-            return children[0]
-        if kind == "Cast" and isinstance(_parse_type(node.child().dataType().sql()), StringType):
-            if isinstance(_parse_type(node.dataType().sql()), NumericType):
-                return expressions.expression(numeric_value(Column(expressions.column(children[0])))._jc)
-        return node.withNewChildren(as_seq(children)) if children else node
 
-    analyzed = readings.where(condition)._jdf.queryExecution().analyzed().condition()
-    return Column(expressions.column(replaced(analyzed)))
+def _compares_numbers(predicate: str) -> str:
+    """``predicate`` with ``number`` in place of ``value`` wherever that is compared with a number."""
+    return _NUMBER_TEST.sub(lambda m: m[0] if m[0][0] in "'\"" else f"{m['before'] or ''}number", predicate)
 
 
 def filter_readings(
     readings: DataFrame, predicate: str | Column = DEFAULT_PREDICATE, value_type: str | None = "auto"
 ) -> DataFrame:
-    """Readings for which a SQL predicate is true; false and NULL drop the row.
+    """Readings for which a predicate is true; false and NULL drop the row.
 
     Duplicates are kept and the columns are returned unchanged. Text
-    comparisons are exact. Where the predicate compares text with a number
-    (``value > 15``) or casts it to one, it uses the numeric value of the
-    text, so unreadable text never matches and never fails the job; one
-    predicate may hold both kinds, in any order. ``value_type="double"`` (or
-    another type) reads ``value`` as that type everywhere, and ``None``
-    evaluates the predicate as it is. Works on tables and streams; on Parquet
-    input the predicate reaches the scan.
+    comparisons are exact. The predicate may use one more column, ``number``:
+    the numeric value of ``value``, NULL for unreadable text, which thereby
+    never matches and never fails the job. In SQL, ``value`` next to a number
+    (``value > 15``) means the same; inside a function call write ``number``.
+    ``value_type="double"`` (or another type) reads ``value`` as that type
+    everywhere, and ``None`` evaluates the predicate as it is. Works on tables
+    and streams; on Parquet input the predicate reaches the scan.
     """
+    is_text = isinstance(readings.schema["value"].dataType, StringType) if "value" in readings.columns else False
+    if value_type == "auto" and is_text and "number" not in readings.columns:
+        condition = F.expr(_compares_numbers(predicate)) if isinstance(predicate, str) else predicate
+        return readings.withColumn("number", numeric_value("value")).where(condition).drop("number")
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate
-    if value_type == "auto":
-        return readings.where(_text_read_as_number(readings, condition))
-    if value_type is None:
+    if value_type in ("auto", None):
         return readings.where(condition)
     columns = readings.columns
     original = F.struct(*[F.col(c) for c in columns]).alias("_reading")
