@@ -82,16 +82,16 @@ def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return stream_broker_records(spark, path, glob, max_files_per_trigger)
 
 
-def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Key and value records of ``sensor_messages`` as a stream, with the binary record schema."""
     path, glob = _stream_location(spark, data_dir, MESSAGES)
-    return stream_records(spark, path, glob)
+    return stream_records(spark, path, glob, max_files_per_trigger)
 
 
-def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Gateway lines as a stream of arriving files."""
     path, glob = _stream_location(spark, data_dir, LINES)
-    return stream_lines(spark, path, fmt="parquet", file_glob=glob)
+    return stream_lines(spark, path, fmt="parquet", file_glob=glob, max_files_per_trigger=max_files_per_trigger)
 
 
 def archive_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -14,9 +14,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.frames import REPORT_EVENT
+from sensorlake.operators.decode import decode_readings
+from sensorlake.operators.readings import filter_readings
 from sensorlake.plans import inputs
 from sensorlake.reports import frames, sql
-from sensorlake.reports.delivery import FileChannelFactory, deliver_frames, deliver_stream, read_delivered
+from sensorlake.reports.delivery import FileChannelFactory, deliver_frames, read_delivered
+from sensorlake.reports.outbox import deliver_once, read_outbox
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import scan_archive
 from sensorlake.sources.tables import table_path
@@ -110,26 +113,47 @@ def live_mean_report_frames(spark: SparkSession, data_dir: str, event: str = REP
     return read_delivered(spark, outbox)
 
 
-class _BatchOutbox:
-    """Channel factories writing each micro-batch into its own sub-folder of an outbox."""
-
-    def __init__(self, outbox: str):
-        self.outbox = outbox
-
-    def __call__(self, batch_id: int) -> FileChannelFactory:
-        return FileChannelFactory(f"{self.outbox}/batch={batch_id}")
+def _stream_once(framed: DataFrame, job: str, path: str | None, checkpoint: str | None) -> DataFrame:
+    spark = framed.sparkSession
+    run = new_run_dir(spark, job)
+    outbox = storage.qualified(spark, path or f"{run}/delivered")
+    sinks.run_to_end(deliver_once(framed, outbox, checkpoint or f"{run}/checkpoint"))
+    return read_outbox(spark, outbox)
 
 
 def stream_reading_frames(
-    spark: SparkSession, data_dir: str, event: str = REPORT_EVENT, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    event: str = REPORT_EVENT,
+    max_files_per_trigger: int | None = None,
+    path: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the reading archive and deliver one frame per reading, micro-batch by micro-batch.
 
     Returns the delivered frames, join frames left out.
     """
-    run = new_run_dir(spark, "stream_reading_frames")
-    stream = inputs.archive_stream(spark, data_dir, max_files_per_trigger).select("uuid", "capability", "timestamp", "value")
-    outbox = storage.qualified(spark, f"{run}/delivered")
-    query = deliver_stream(frames.reading_frames(stream, event), _BatchOutbox(outbox), f"{run}/checkpoint")
-    sinks.run_to_end(query)
-    return read_delivered(spark, outbox)
+    readings = inputs.archive_stream(spark, data_dir, max_files_per_trigger)
+    return _stream_once(frames.reading_frames(readings, event), "stream_reading_frames", path, checkpoint)
+
+
+ALERT_RULE = "capability = 'temperature' AND uuid IS NOT NULL AND value > 30"
+
+
+def stream_alert_frames(
+    spark: SparkSession,
+    data_dir: str,
+    rule: str = ALERT_RULE,
+    event: str = REPORT_EVENT,
+    max_files_per_trigger: int | None = None,
+    path: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Standing alert: every streamed broker record that meets ``rule`` is delivered as a frame, once.
+
+    ``rule`` is a predicate as ``filter_readings`` takes it. With the same
+    ``path`` and ``checkpoint`` a later run goes on where the last one
+    stopped. Returns all frames delivered so far.
+    """
+    readings = decode_readings(inputs.message_stream(spark, data_dir, max_files_per_trigger))
+    return _stream_once(frames.reading_frames(filter_readings(readings, rule), event), "stream_alert_frames", path, checkpoint)

@@ -113,10 +113,11 @@ def line_ingest_filter_archive(
     predicate: str = "capability = 'humidity'",
     path: str | None = None,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream gateway lines, decode each as a reading, filter, and append to a Parquet archive."""
     _, path, checkpoint = _paths(spark, "line_ingest_filter_archive", path, checkpoint)
-    readings = filter_readings(decode_readings(inputs.line_stream(spark, data_dir)), predicate)
+    readings = filter_readings(decode_readings(inputs.line_stream(spark, data_dir, max_files_per_trigger)), predicate)
     sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint, query_name=unique_name("line_ingest")))
     return read_archive_back(spark, path)
 
@@ -127,11 +128,11 @@ def replay_records(records: DataFrame) -> DataFrame:
 
 
 def record_replay_archive(
-    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Replay archived key/value records as a stream (explicit binary schema) and archive all readings."""
     _, path, checkpoint = _paths(spark, "record_replay_archive", path, checkpoint)
-    readings = replay_records(inputs.record_stream(spark, data_dir))
+    readings = replay_records(inputs.record_stream(spark, data_dir, max_files_per_trigger))
     sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
     return read_archive_back(spark, path)
 
@@ -157,12 +158,12 @@ def _live_folder(checkpoint: str) -> str:
 
 
 def archive_running_mean_live(
-    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the reading archive into a global running mean in a live table, then report from it."""
     _, _, checkpoint = _paths(spark, "archive_running_mean_live", None, checkpoint)
     table = table or unique_name("archive_mean")
-    mean = state.running_mean(inputs.archive_stream(spark, data_dir))
+    mean = state.running_mean(inputs.archive_stream(spark, data_dir, max_files_per_trigger))
     sinks.run_to_end(sinks.live_table(mean, table, checkpoint, snapshots=_live_folder(checkpoint)))
     return _report_live_mean(spark, table)
 
@@ -204,11 +205,11 @@ def chained_filter_then_mean(
 
 
 def running_mean_snapshots(
-    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None, keep: int = 3
+    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None, keep: int = 3, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running mean of the streamed archive, each micro-batch's result stored as a retry-safe snapshot."""
     _, path, checkpoint = _paths(spark, "running_mean_snapshots", path, checkpoint)
-    mean = state.running_mean(inputs.archive_stream(spark, data_dir))
+    mean = state.running_mean(inputs.archive_stream(spark, data_dir, max_files_per_trigger))
     sinks.claim_output(mean, path, checkpoint)
     writer = mean.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(tables.snapshot_writer(path, keep)).trigger(availableNow=True).start()
@@ -222,17 +223,18 @@ def configurable_sink_write(
     fmt: str = "parquet",
     mode: str = "append",
     options: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Write the decoded reading stream through a sink of the caller's format, mode and options."""
     run = new_run_dir(spark, "configurable_sink_write")
     opts = {"path": f"{run}/output", "checkpointLocation": f"{run}/checkpoint", **(options or {})}
-    readings = _decoded_message_stream(spark, data_dir)
+    readings = _decoded_message_stream(spark, data_dir, max_files_per_trigger)
     sinks.run_to_end(sinks.configured_sink(readings, fmt, mode, opts))
     return read_archive_back(spark, opts["path"], fmt)
 
 
 def partitioned_archive_write(
-    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Archive decoded readings as Parquet partitioned by capability; read it back.
 
@@ -240,7 +242,7 @@ def partitioned_archive_write(
     matching partition folders.
     """
     _, path, checkpoint = _paths(spark, "partitioned_archive_write", path, checkpoint)
-    readings = _decoded_message_stream(spark, data_dir)
+    readings = _decoded_message_stream(spark, data_dir, max_files_per_trigger)
     sinks.run_to_end(
         sinks.archive_stream(readings, path, checkpoint, partition_by=["capability"], query_name=unique_name("partitioned_archive"))
     )
@@ -258,13 +260,14 @@ def custom_transform(
     fn: Callable[..., DataFrame] = with_numeric_value,
     path: str | None = None,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
     **params: object,
 ) -> DataFrame:
     """Run a caller-supplied whole-table function between decode and an archive sink, as a stream."""
     _, path, checkpoint = _paths(spark, "custom_transform", path, checkpoint)
     pipeline = Pipeline(
         "custom_transform",
-        source=lambda: inputs.message_stream(spark, data_dir),
+        source=lambda: inputs.message_stream(spark, data_dir, max_files_per_trigger),
         steps=[stage(decode_readings), stage(fn, **params)],
         sink=lambda df: sinks.archive_stream(df, path, checkpoint),
     )
@@ -299,9 +302,75 @@ def _decoded_with_broker(stream: DataFrame) -> DataFrame:
     return decode_readings(stream.withColumnRenamed("timestamp", "broker_time"), keep=BROKER_KEYS)
 
 
+SERIES = ("uuid", "capability")
 LATEST_ORDER = ("reading_time", "broker_time", "partition", "offset", "topic")
 
 
+def latest_readings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the latest reading of each series, with the columns that tell which one is the latest."""
+    decoded = _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
+    columns = (*SERIES, *LATEST_ORDER, "value")
+    readings = evaluate_once(decoded.withColumn("reading_time", reading_time("timestamp")).select(*columns)).where(
+        F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
+    )
+    return state.latest_state(readings, SERIES, LATEST_ORDER, ("value",))
+
+
+def district_means(current: DataFrame, resources: DataFrame) -> DataFrame:
+    """Per district and capability: resources with a current reading, the latest time and the mean value."""
+    placed = current.join(resources.select("uuid", "district"), "uuid")
+    return placed.groupBy("district", "capability").agg(
+        F.count("*").alias("n_resources"), F.max("reading_time").alias("last_time"), F.avg(numeric_value("value")).alias("mean_value")
+    )
+
+
+class _Board:
+    """``foreachBatch`` function that takes over changed current readings and publishes the board made from all of them."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str, resources: DataFrame, keep: int):
+        self.spark, self.path, self.name, self.resources = spark, path, name, resources
+        self.current = tables.changelog_writer(f"{path}/current", SERIES)
+        self.boards = tables.snapshot_writer(f"{path}/board", keep)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.current(batch, batch_id)
+        board = district_means(tables.read_changelog(self.spark, f"{self.path}/current", batch.schema, SERIES, upto=batch_id), self.resources)
+        self.boards(board, batch_id)
+        self.show(board)
+
+    def show(self, board: DataFrame) -> None:
+        tables.read_latest(self.spark, f"{self.path}/board", board.schema).createOrReplaceTempView(self.name)
+
+
+def live_district_board(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    path: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    keep: int = 3,
+) -> DataFrame:
+    """Live table of the current mean value per district and capability, fed by streamed broker records.
+
+    When a resource sends a newer reading, the old one no longer counts. The
+    means are made anew from the current readings after each micro-batch,
+    never by subtracting, so nothing that has left them can leave a rounding
+    error. The cost of a batch grows with the number of series, not with the
+    readings streamed. Each board is stored; a restart with the same ``path``
+    and ``checkpoint`` shows the last one at once.
+    """
+    _, path, checkpoint = _paths(spark, "live_district_board", path, checkpoint)
+    table = table or unique_name("district_board")
+    latest, resources = latest_readings(spark, data_dir, max_files_per_trigger), inputs.resources(spark, data_dir)
+    sinks.claim_output(latest, path, checkpoint)
+    board = _Board(spark, path, table, resources, keep)
+    board.show(district_means(spark.createDataFrame([], latest.schema), resources))
+    query = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(board).trigger(availableNow=True).start()
+    sinks.run_to_end(query)
+    return spark.sql(f"SELECT district, capability, n_resources, last_time, mean_value FROM {table}")
+
+
 def stream_latest_value(
     spark: SparkSession,
     data_dir: str,
@@ -319,20 +388,14 @@ def stream_latest_value(
     keys it changed to the table's change log (see ``tables.changelog_writer``).
     """
     _, path, checkpoint = _paths(spark, "stream_latest_value", path, checkpoint)
-    keys = ("uuid", "capability")
-    columns = (*keys, *LATEST_ORDER, "value")
-    decoded = _decoded_with_broker(inputs.message_stream(spark, data_dir, max_files_per_trigger))
-    readings = evaluate_once(decoded.withColumn("reading_time", reading_time("timestamp")).select(*columns)).where(
-        F.col("uuid").isNotNull() & F.col("capability").isNotNull() & F.col("reading_time").isNotNull()
-    )
-    latest = state.latest_state(readings, keys, LATEST_ORDER, ("value",))
+    latest = latest_readings(spark, data_dir, max_files_per_trigger)
     sinks.claim_output(latest, path, checkpoint)
     query = (
         latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(tables.changelog_writer(path, keys, compact_every)).trigger(availableNow=True).start()
+        .foreachBatch(tables.changelog_writer(path, SERIES, compact_every)).trigger(availableNow=True).start()
     )
     sinks.run_to_end(query)
-    table = tables.read_changelog(spark, path, latest.schema, keys)
+    table = tables.read_changelog(spark, path, latest.schema, SERIES)
     return table.select("uuid", "capability", "reading_time", "value")
 
 
@@ -406,7 +469,7 @@ class _QuarantineWriter:
 
 
 def validate_quarantine_messages(
-    spark: SparkSession, data_dir: str, root: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Decode broker records; archive valid readings and quarantine records without uuid or capability.
 
@@ -416,7 +479,7 @@ def validate_quarantine_messages(
     run = new_run_dir(spark, "validate_quarantine_messages")
     root = root or f"{run}/output"
     checkpoint = checkpoint or f"{run}/checkpoint"
-    records = decode_records(inputs.message_stream(spark, data_dir), keep=("topic", "partition", "offset"))
+    records = decode_records(inputs.message_stream(spark, data_dir, max_files_per_trigger), keep=("topic", "partition", "offset"))
     decoded = decode_readings(records.withColumnRenamed("value", "raw"), column="raw", keep=("topic", "partition", "offset", "raw"))
     valid = F.col("uuid").isNotNull() & F.col("capability").isNotNull()
     routed = evaluate_once(decoded).withColumn("valid", valid).withColumn("raw", F.when(~F.col("valid"), F.col("raw")))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import pyarrow as pa
@@ -163,16 +163,17 @@ def deliver_stream(
     return writer.start()
 
 
-def read_delivered(spark: SparkSession, folder: str, topic: str = REPORT_TOPIC, include_join: bool = False) -> DataFrame:
-    """Frames a ``FileChannelFactory`` delivered into ``folder`` (or its sub-folders), column ``frame``.
+def read_delivered(spark: SparkSession, folder: str | Sequence[str], topic: str = REPORT_TOPIC, include_join: bool = False) -> DataFrame:
+    """Frames a ``FileChannelFactory`` delivered into ``folder`` or folders (or their sub-folders), column ``frame``.
 
     Join frames are left out unless ``include_join``. A folder with nothing
     delivered gives zero rows.
     """
-    if not storage.is_dir(spark, folder):
+    folders = [folder] if isinstance(folder, str) else list(folder)
+    if not folders or (isinstance(folder, str) and not storage.is_dir(spark, folder)):
         return spark.createDataFrame([], "frame string")
     reader = spark.read.option("pathGlobFilter", "part-*.jsonl").option("recursiveFileLookup", "true")
-    frames = reader.text(folder).select(F.col("value").alias("frame"))
+    frames = reader.text(folders).select(F.col("value").alias("frame"))
     if include_join:
         return frames
     return frames.where(F.col("frame") != F.lit(join_frame_text(topic)))

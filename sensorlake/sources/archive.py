@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sensorlake.sources import filesets
+
 READING_COLUMNS = ("uuid", "capability", "timestamp", "value")
 
 # Decoded readings in their usual column order.
@@ -21,10 +23,11 @@ def scan_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """The whole archive as a batch table with columns uuid, capability, timestamp, value.
 
     A folder that does not exist or holds no data files gives zero rows with
-    the same columns; any other read error is raised.
+    the same columns; any other read error is raised. If jobs have rewritten
+    the archive, the newest file set says which files count.
     """
     try:
-        stored = spark.read.schema(ARCHIVE_SCHEMA).format(fmt).load(path)
+        stored = filesets.read(spark, path, ARCHIVE_SCHEMA, filesets.current(spark, path), fmt)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], READING_SCHEMA)

@@ -7,6 +7,8 @@ schemes configured for Spark apply here too.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -75,3 +77,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` fully qualified with scheme and authority, without a trailing slash."""
     fs, p = _fs_and_path(spark, path.rstrip("/") or "/")
     return str(fs.makeQualified(p).toString())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the file ``path`` with ``text`` appear in one step; fails if it exists.
+
+    The text is written under another name first, so readers find the whole
+    file or none.
+    """
+    fs, p = _fs_and_path(spark, path)
+    draft = f"{p.getParent().toString()}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if fs.exists(p) or not fs.rename(_fs_and_path(spark, draft)[1], p):
+        delete(spark, draft)
+        raise FileExistsError(path)
