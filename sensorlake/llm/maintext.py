@@ -31,18 +31,41 @@ AROUND_WORDS = {
     "cookie", "cookies", "consent", "notice", "notification", "alert", "popup", "modal", "overlay", "disclaimer", "copyright",
     "newsletter", "subscribe", "subscription", "signup", "login", "form", "comment", "comments", "respond", "replies", "disqus",
 }
+#: A header of these is the head of the article.
+CONTENT_WORDS = {"article", "content", "entry", "headline", "post", "story", "title"}
+#: First and last words of names that say what an element has or lacks, not what it is, as in ``with-sidebar`` or ``ad-free``.
+HAVING, LACKING = {"with", "has", "have", "no", "non", "not", "without", "hide"}, {"free", "less", "off"}
+#: Elements with such names, and forms, may hold a whole page with the article in it.
+WRAPPING = {"container", "inner", "layout", "outer", "page", "site", "wrap", "wrapper"}
 _NAME_WORD = re.compile(r"[a-z]+")
 #: Costs of a wrong label, and of giving different labels to neighbours in the page and to children of one element.
 IN_CONTENT, IN_AROUND, LONG_TEXT, LINKS, NEXT_TO, SIBLING = 4.0, 9.0, 1.5, 3.0, 0.5, 1.0
 
 
+def named_around(names: str) -> bool:
+    """Whether the class, id and role of an element say that it holds something else than the article."""
+    for name in names.lower().split():
+        words = _NAME_WORD.findall(name)
+        if not words or words[0] in HAVING or words[-1] in LACKING:
+            continue
+        found = AROUND_WORDS.intersection(words)
+        if found and not (found == {"header"} and not CONTENT_WORDS.isdisjoint(words)):
+            return True
+    return False
+
+
 @dataclass
 class Block:
-    """A stretch of text between the starts and ends of block elements."""
+    """A stretch of text between the starts and ends of block elements.
+
+    ``content`` and ``marks`` number the elements around it that hold the
+    article or, by their tag or name, something else.
+    """
 
     parent: int
-    content: bool
-    around: bool
+    content: tuple[int, ...]
+    marks: tuple[int, ...]
+    around: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -52,7 +75,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, in content, in something around it
+        self.open: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []  # tag, number, and as in Block: content, marks
+        self.wrapping: set[int] = set()
         self.elements = self.hidden = self.links = 0
         self.fresh = True
 
@@ -64,17 +88,22 @@ class _Blocks(HTMLParser):
             self.fresh = True
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option", "body"):
                 self._close_unended(tag)
-        _, _, content, around = self.open[-1] if self.open else ("", 0, False, False)
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        around = around or tag in AROUND or (tag == "header" and not content)
-        around = around or (tag not in ("html", "body", *CONTENT) and not AROUND_WORDS.isdisjoint(_NAME_WORD.findall(names)))
+        _, _, content, marks = self.open[-1] if self.open else ("", 0, (), ())
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        around = tag in AROUND or (tag == "header" and not content and CONTENT_WORDS.isdisjoint(_NAME_WORD.findall(names.lower())))
+        around = around or (tag not in ("html", "body", *CONTENT) and named_around(names))
         self.elements += 1
-        self.open.append((tag, self.elements, content or tag in CONTENT, around))
+        own = (self.elements,)
+        if tag == "form" or not WRAPPING.isdisjoint(_NAME_WORD.findall(names.lower())):
+            self.wrapping.add(self.elements)
+        self.open.append((tag, self.elements, content + own * (tag in CONTENT), marks + own * around))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # only these can end in their start tag
+            self.handle_endtag(tag)
 
     def _space(self, tag: str) -> None:
         if tag == "hr":
@@ -115,10 +144,10 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            holder = next((x for x in reversed(self.open) if x[0] not in INLINE), ("", 0, False, False))
+            holder = next((x for x in reversed(self.open) if x[0] not in INLINE), ("", 0, (), ()))
             at = self.open.index(holder) if holder in self.open else 0
-            _, _, content, around = self.open[-1] if self.open else holder
-            self.blocks.append(Block(self.open[at - 1][1] if at else 0, content, around))
+            _, _, content, marks = self.open[-1] if self.open else holder
+            self.blocks.append(Block(self.open[at - 1][1] if at else 0, content, marks))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
@@ -132,14 +161,35 @@ def text_blocks(html: str) -> list[Block]:
     parser.close()
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [block for block in parser.blocks if block.text]
+    blocks = [block for block in parser.blocks if block.text]
+    void = _void_marks(blocks, parser.wrapping)
+    for block in blocks:
+        block.around = not void.issuperset(block.marks)
+    return blocks
+
 
+def _void_marks(blocks: list[Block], wrapping: set[int]) -> set[int]:
+    """Marks that say nothing: of elements around all text of a page, and of wrapping ones around the article.
 
-def content_score(block: Block) -> float:
-    """Cost of calling ``block`` boilerplate (if positive) or main text (if negative)."""
+    The latter matters only if no article lies outside marked elements.
+    """
+    void = set.intersection(*[set(block.marks) for block in blocks]) if blocks else set()
+    articles = [block for block in blocks if block.content]
+    if not any(void.issuperset(block.marks) for block in articles):
+        void |= {mark for block in articles if (void | wrapping).issuperset(block.marks) for mark in block.marks}
+    return void
+
+
+def content_score(block: Block, alone: bool) -> float:
+    """Cost of calling ``block`` boilerplate (if positive) or main text (if negative).
+
+    On a page that marks an article, short text outside it counts against it;
+    where none is marked (``alone``), any words without links may be the article.
+    """
     share_linked = min(1.0, block.linked / len(block.text))
-    score = LONG_TEXT * min(1.0, len(block.text) / 100) - 0.5 - LINKS * share_linked * (not block.content)
-    return score + IN_CONTENT * block.content - IN_AROUND * block.around
+    likely = 1.0 if alone and any(map(str.isalnum, block.text)) else -0.5
+    score = LONG_TEXT * min(1.0, len(block.text) / 100) + likely - LINKS * share_linked * (not block.content)
+    return score + IN_CONTENT * bool(block.content) - IN_AROUND * block.around
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -208,7 +258,8 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLING))
         last[block.parent] = i
-    kept = minimum_cut([content_score(block) for block in blocks], edges)
+    alone = not any(block.content and not block.around for block in blocks)
+    kept = minimum_cut([content_score(block, alone) for block in blocks], edges)
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -139,6 +139,36 @@ def test_main_text(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, expected), (1, expected), (2, ""), (3, ""), (4, "")]
 
 
+ARTICLE = "<h1>River levels</h1><p>The river rose again last night.</p><p>It will fall by noon.</p>"
+AROUND = (
+    '<nav><a href="/">Home</a> <a href="/n">News</a></nav>', '<div class="ad">Buy lamps</div>',
+    '<section id="comments"><article class="comment"><p>I saw it from my window, and it was higher than in all the years before.</p></article></section>',
+    "<footer>All rights</footer>",
+)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{}</article>",
+        '<div class="page with-sidebar has-header"><article>{}</article></div>',
+        '<div class="header-wrapper"><main>{}</main></div>',
+        '<article><header class="entry-header">{}</header></article>',
+        '<div class="post"><header class="entry-header">{}</header></div>',
+        '<div class="ad-free no-comments">{}</div>',
+        "<article><svg/>{}</article>",
+        '<article><svg viewBox="0"><path/></svg>{}</article>',
+        "<div>{}</div>",
+    ],
+)
+def test_article_survives_common_layouts(layout):
+    """Made-up pages: what holds the article has names that also occur around articles."""
+    menu, advert, comments, footer = AROUND
+    body = menu + advert + layout.format(ARTICLE) + comments + footer
+    for page in (body, f'<form id="form1">{body}</form>'):
+        assert maintext.main_text(f"<html><body>{page}</body></html>") == "River levels\nThe river rose again last night.\nIt will fall by noon."
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = random.Random(6)
     for _ in range(60):
