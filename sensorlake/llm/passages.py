@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rolling import (
+    FACTOR,
     bucket_count,
     covered,
     document_places,
@@ -47,7 +48,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     All windows of half that length, rounded up, are compared with each other
     first. Two of those found elsewhere that overlap or touch spell out a full
     window, and a last comparison of such pairs tells which full windows are
-    repeated.
+    repeated. All 64 bits of both hashes count in both comparisons.
     """
     block = (window + 1) // 2
     buckets = bucket_count(docs, "text")
@@ -62,16 +63,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def grown(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for key, found in zip(batch["key"], batch["found"], strict=True):
             places, first = document_places(found)
-            hashes = np.concatenate([np.frombuffer(x["hashes"], "<u4") for x in found])[first]
+            hashes = np.concatenate([np.frombuffer(x["hashes"], "<u8") for x in found])[first]
             second = np.searchsorted(places, places + window - block)
             second[second == len(places)] = 0
             anchor = np.searchsorted(places, -(-places // block) * block)  # the first whole block from here on
             anchor[anchor == len(places)] = 0
             whole = (places[second] == places + window - block) & (places[anchor] == -(-places // block) * block)
-            pairs = hashes[whole].astype(np.uint64) << np.uint64(32) | hashes[second[whole]]
-            yield key, places[whole], mixed(pairs)
+            yield key, places[whole], mixed(hashes[whole] * np.uint64(FACTOR) + hashes[second[whole]])
 
-    anchored = written(joined_places(repeated_places(docs, probes, buckets, exact=False)), "anchored-passages")
+    anchored = written(joined_places(repeated_places(docs, probes, buckets, exact=True)), "anchored-passages")
     return joined_places(repeated_places(anchored, grown, buckets, exact=True).select("key", "places"))
 
 

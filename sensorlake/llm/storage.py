@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Spark deletes the shuffle files behind ``df`` once the driver's JVM has
     collected the plan that made them. That is asked for here, since they can
     take more room than the input; it works if the caller keeps no reference.
+    The first collection still finds the plan in Spark's event queue.
     """
     spark, schema = df.sparkSession, df.schema
     path = new_run_dir(spark, name)
@@ -26,4 +28,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     del df
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    time.sleep(0.2)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sensorlake.llm import linededup, passages, suffixes
+from sensorlake.llm import linededup, passages, rolling, suffixes
 
 from .texts import SCHEMA, odd_documents
 
@@ -106,3 +106,19 @@ def test_passages_removed_everywhere_from_many_copies(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(16)
     for row in passages.remove_repeated_passages(docs, "doc_id", "text").collect():
         assert row.n_removed == (40 if row.doc_id % 3 == 0 else 0)
+
+
+def test_half_a_collision_removes_nothing(spark):
+    """Two made-up texts share the second half of a window; the hashes of the first halves agree in their first 6 and last 32 bits."""
+    vocabulary = [f"w{n}" for n in range(1000)]
+    halves = np.random.default_rng(8).integers(0, len(vocabulary), (1_000_000, 18))
+    halves[:, 17] = 0
+    starts = np.arange(len(halves)) * 18
+    hashes = rolling.spans_hashed(passages.word_hashes(" ".join(vocabulary))[halves.ravel()], starts, starts + 18)
+    short = hashes >> np.uint64(58) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+    order = np.argsort(short)
+    at = np.flatnonzero(np.diff(short[order]) == 0)[0]
+    same = " ".join(f"same{n}" for n in range(17))
+    texts = [" ".join(vocabulary[n] for n in halves[i]) + f" {same}" for i in order[at : at + 2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.n_removed for r in passages.remove_repeated_passages(docs, "doc_id", "text").collect()] == [0, 0]
