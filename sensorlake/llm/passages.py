@@ -51,7 +51,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     repeated. All 64 bits of both hashes count in both comparisons.
     """
     block = (window + 1) // 2
-    buckets = bucket_count(docs, "text")
+    buckets = 2 * bucket_count(docs, "text")  # whole hashes take twice the room
 
     def probes(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for key, text in zip(batch["key"], batch["text"], strict=True):
