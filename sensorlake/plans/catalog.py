@@ -1,9 +1,7 @@
 """Jobs that relate readings to the resource catalog and the capability list.
 
-Catalog sides are broadcast only after a row-count check; otherwise the joins
-shuffle and adaptive execution splits hot resource keys. Where the output is
-per group, readings are aggregated before the join so the join sees one row
-per group instead of one per reading.
+Spark broadcasts a catalog side that is within its byte threshold; otherwise
+the joins shuffle and adaptive execution splits hot resource keys.
 """
 
 from __future__ import annotations
@@ -169,14 +167,9 @@ def stale_resources(spark: SparkSession, data_dir: str, silent_hours: float = 24
     reported is stale, with NULL last reading and silence. Readings are
     aggregated per uuid before the catalog join.
     """
-    timed = (
-        inputs.archive(spark, data_dir)
-        .where(F.col("uuid").isNotNull())
-        .select("uuid", reading_time("timestamp").alias("t"))
-        .where(F.col("t").isNotNull())
-    )
+    timed = inputs.archive(spark, data_dir).select("uuid", reading_time("timestamp").alias("t"))
     last = timed.groupBy("uuid").agg(F.max("t").alias("last_reading"))
-    newest = timed.agg(F.max("t").alias("newest")).scalar()
+    newest = last.agg(F.max("last_reading").alias("newest")).scalar()
     silence = seconds_between(newest, F.col("last_reading")) / 3_600
     joined = inputs.resources(spark, data_dir).select("uuid", "id", "status").join(last, "uuid", "left")
     return joined.select(
@@ -190,7 +183,7 @@ def stale_resources(spark: SparkSession, data_dir: str, silent_hours: float = 24
 
 
 STALE_RESOURCES_SQL = f"""
-WITH t AS (SELECT uuid, {sql_reading_time()} AS t FROM reading_archive WHERE uuid IS NOT NULL),
+WITH t AS (SELECT uuid, {sql_reading_time()} AS t FROM reading_archive),
 last AS (SELECT uuid, max(t) AS last_reading FROM t WHERE t IS NOT NULL GROUP BY uuid),
 newest AS (SELECT max(t) AS newest FROM t)
 SELECT r.uuid, r.id, r.status, l.last_reading,
