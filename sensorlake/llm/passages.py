@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rolling import (
-    FACTOR,
     bucket_count,
     covered,
     document_places,
     joined_places,
-    mixed,
     repeated_places,
     spans_hashed,
     windows_hashed,
@@ -46,12 +44,12 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``key, found``: where windows of ``window`` words start that also start elsewhere. ``docs`` has ``key, text``.
 
     All windows of half that length, rounded up, are compared with each other
-    first. Two of those found elsewhere that overlap or touch spell out a full
-    window, and a last comparison of such pairs tells which full windows are
-    repeated. All 64 bits of both hashes count in both comparisons.
+    first, by short hashes. A full window can only be repeated if it starts
+    and ends with one of those found elsewhere. Only such windows are hashed
+    as a whole, in all 64 bits, and compared again: that decides.
     """
     block = (window + 1) // 2
-    buckets = 2 * bucket_count(docs, "text")  # whole hashes take twice the room
+    buckets = bucket_count(docs, "text")
 
     def probes(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for key, text in zip(batch["key"], batch["text"], strict=True):
@@ -61,18 +59,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 yield key, np.arange(len(hashes)), hashes
 
     def grown(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for key, found in zip(batch["key"], batch["found"], strict=True):
-            places, first = document_places(found)
-            hashes = np.concatenate([np.frombuffer(x["hashes"], "<u8") for x in found])[first]
-            second = np.searchsorted(places, places + window - block)
-            second[second == len(places)] = 0
-            anchor = np.searchsorted(places, -(-places // block) * block)  # the first whole block from here on
-            anchor[anchor == len(places)] = 0
-            whole = (places[second] == places + window - block) & (places[anchor] == -(-places // block) * block)
-            yield key, places[whole], mixed(hashes[whole] * np.uint64(FACTOR) + hashes[second[whole]])
-
-    anchored = written(joined_places(repeated_places(docs, probes, buckets, exact=True)), "anchored-passages")
-    return joined_places(repeated_places(anchored, grown, buckets, exact=True).select("key", "places"))
+        for key, text, found in zip(batch["key"], batch["text"], batch["found"], strict=True):
+            places = document_places(found)[0]
+            starts = np.intersect1d(places, places - (window - block), assume_unique=True)
+            yield key, starts, spans_hashed(word_hashes(text), starts, starts + window)
+
+    halves = repeated_places(docs, probes, buckets, exact=False).select("key", "places")
+    anchored = written(joined_places(halves), "anchored-passages")
+    return joined_places(repeated_places(docs.join(anchored, "key"), grown, buckets, exact=True).select("key", "places"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int = 35) -> DataFrame:
