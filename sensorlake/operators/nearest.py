@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,20 +40,25 @@ def _cell(level: int) -> Column:
     return cell
 
 
-def nearest(queries: DataFrame, places: DataFrame, place_col: str) -> DataFrame:
-    """``lat, lon, place, distance_km`` for every distinct position of ``queries``: the nearest of ``places``.
+def nearest(queries: DataFrame, places: DataFrame, place_col: str, k: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, lat, lon, place, distance_km`` for every distinct position of ``queries``: the ``k`` nearest of ``places``.
 
-    Both tables have valid ``lat`` and ``lon``. At equal distance (to a
-    thousandth of a millimetre) the first ``place_col`` in byte order wins.
+    Both tables have valid ``lat`` and ``lon``. With ``by``, only places that
+    are equal in these columns count. At equal distance (to a thousandth of a
+    millimetre) the first ``place_col`` in byte order wins.
 
-    Cells are searched from large to small. A cell knows the box around its
-    places, which bounds how near and how far the nearest of them can be. A
-    cell is given up only if its nearest corner is farther than some other
-    cell's farthest one, so no nearer place is ever skipped. A position keeps
-    few cells at each level, wherever it lies, and equal positions are
-    searched once.
+    Cells are searched from large to small. A cell knows how many places it
+    has and the box around them, which bounds how near and how far they can
+    be. A cell is given up only if its nearest corner is farther than the
+    farthest one of other cells with ``k`` places, so no nearer place is ever
+    skipped. A position keeps few cells at each level, wherever it lies, and
+    equal positions are searched once.
     """
-    sites = _on_sphere(places.groupBy("lat", "lon").agg(F.min(place_col).alias("place")))
+    spot = [*by, "lat", "lon"]
+    own = Window.partitionBy(*spot)
+    # Of the places at one spot, no more than k can be among the k nearest.
+    first = places.select(*spot, F.col(place_col).alias("place")).withColumn("order", F.row_number().over(own.orderBy("place")))
+    sites = _on_sphere(first.where(F.col("order") <= k).drop("order"))
     sites = sites.withColumns({f"cell{level}": _cell(level) for level in range(1, LEVELS + 1)}).withColumn("cell0", F.lit(0))
     box = [f(axis).alias(f"{side}_{axis}") for axis in _AXES for side, f in (("low", F.min), ("high", F.max))]
     near, far = F.lit(0.0), F.lit(0.0)
@@ -60,17 +67,30 @@ def nearest(queries: DataFrame, places: DataFrame, place_col: str) -> DataFrame:
         near = near + F.greatest(below, above, F.lit(0.0)) ** 2
         far = far + F.greatest(F.abs(below), F.abs(above)) ** 2
 
-    held = _on_sphere(queries.select("lat", "lon").distinct()).withColumn("cell", F.lit(0))
-    own = Window.partitionBy("lat", "lon")
+    held = _on_sphere(queries.select(*spot).distinct()).withColumn("cell", F.lit(0))
     for level in range(1, LEVELS + 1):
-        cells = sites.groupBy(F.col(f"cell{level - 1}").alias("cell"), F.col(f"cell{level}").alias("inner")).agg(*box)
-        bounded = held.join(cells, "cell").select("lat", "lon", *_AXES, F.col("inner").alias("cell"), near.alias("near"), far.alias("far"))
-        held = bounded.withColumn("reach", F.min("far").over(own)).where("near <= reach + 1e-15").select("lat", "lon", *_AXES, "cell")
+        cells = sites.groupBy(*by, F.col(f"cell{level - 1}").alias("cell"), F.col(f"cell{level}").alias("inner")).agg(*box, F.count("*").alias("n"))
+        bounded = held.join(cells, [*by, "cell"]).select(*spot, *_AXES, F.col("inner").alias("cell"), "n", near.alias("near"), far.alias("far"))
+        counted = bounded.withColumn("within", F.sum("n").over(own.orderBy("far")))
+        reach = F.coalesce(F.min(F.when(F.col("within") >= k, F.col("far"))).over(own), F.lit(float("inf")))
+        held = counted.withColumn("reach", reach).where("near <= reach + 1e-15").select(*spot, *_AXES, "cell")
 
-    candidates = sites.select(F.col(f"cell{LEVELS}").alias("cell"), "place", F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"))
+    candidates = sites.select(*by, F.col(f"cell{LEVELS}").alias("cell"), "place", F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"))
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("place_lat"), F.col("place_lon"))
-    best = F.min(F.struct(F.round(distance, 9).alias("rounded"), "place", distance.alias("distance_km"))).alias("best")
-    return held.join(candidates, "cell").groupBy("lat", "lon").agg(best).select("lat", "lon", "best.place", "best.distance_km")
+    measured = held.join(candidates, [*by, "cell"]).select(*spot, "place", distance.alias("distance_km"))
+    order = F.row_number().over(own.orderBy(F.round("distance_km", 9), "place"))
+    return measured.withColumn("order", order).where(F.col("order") <= k).drop("order")
+
+
+def nearest_others(places: DataFrame, place_col: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, place_col, other, distance_km``: for every place the ``k`` nearest other ones, or all if there are fewer.
+
+    ``places`` has valid positions and each place once for each ``by``.
+    """
+    found = nearest(places, places, place_col, k + 1, by).withColumnRenamed("place", "other")
+    others = places.join(found, [*by, "lat", "lon"]).where(F.col(place_col) != F.col("other"))
+    order = F.row_number().over(Window.partitionBy(*by, place_col).orderBy(F.round("distance_km", 9), "other"))
+    return others.withColumn("order", order).where(F.col("order") <= k).select(*by, place_col, "other", "distance_km")
 
 
 def attach_nearest(df: DataFrame, places: DataFrame, id_col: str, place_col: str) -> DataFrame:

@@ -157,10 +157,14 @@ SELECT uuid, min(t) AS session_start, max(t) AS session_end, CAST(sum(n) AS BIGI
 """
 
 
-def location_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per resource and UTC day: the ordered list of located points and its length."""
+def located_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived location readings with uuid, ``reading_time``, ``lat`` and ``lon``, all of them present."""
     rows = _timed_rows(
         spark, data_dir, ("uuid", "value"), (F.col("capability") == "location") & F.col("uuid").isNotNull()
     )
-    located = evaluate_once(timeseries.location_points(rows)).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return timeseries.daily_tracks(located, "uuid", "reading_time").select("uuid", "day", "points", "n_points")
+    return evaluate_once(timeseries.location_points(rows)).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def location_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resource and UTC day: the ordered list of located points and its length."""
+    return timeseries.daily_tracks(located_points(spark, data_dir), "uuid", "reading_time").select("uuid", "day", "points", "n_points")

@@ -8,14 +8,16 @@ import pytest
 from compare import diff, duck_connection, duck_rows, spark_rows
 from sensorlake.operators.asof import asof_join
 from sensorlake.operators.episodes import episodes_above
-from sensorlake.operators.nearest import attach_nearest
-from sensorlake.plans import analysis
+from sensorlake.operators.nearest import attach_nearest, nearest_others
+from sensorlake.plans import analysis, places
 
 CASES = {
     "weather_sensor_drift": (analysis.weather_sensor_drift, analysis.WEATHER_SENSOR_DRIFT_SQL),
     "limit_episodes": (analysis.limit_episodes, analysis.LIMIT_EPISODES_SQL),
     "nearest_weather_station": (analysis.nearest_weather_station, analysis.NEAREST_WEATHER_STATION_SQL),
     "capability_correlations": (analysis.capability_correlations, analysis.CAPABILITY_CORRELATIONS_SQL),
+    "sensor_neighbour_check": (places.sensor_neighbour_check, places.SENSOR_NEIGHBOUR_CHECK_SQL),
+    "city_map_tiles": (places.city_map_tiles, places.CITY_MAP_TILES_SQL),
 }
 
 
@@ -64,21 +66,27 @@ def test_episodes_do_not_depend_on_chunks(spark, chunk_seconds):
     assert got == expected
 
 
+SPOTS = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (0.1, -180.0), (-23.5, -46.6), (51.0, 0.0)]
+
+
+def spread_positions(rng):
+    """Made-up positions: crowded ones, lone ones, both sides of the date line, and near the poles."""
+    return [(max(-90.0, min(90.0, lat + rng.gauss(0, s))), (lon + rng.gauss(0, s) + 180) % 360 - 180) for lat, lon in SPOTS for s in (0.001, 0.1, 9) for _ in range(8)]
+
+
+def km(a, b):
+    la, lb = math.radians(a[0]), math.radians(b[0])
+    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+
+
 def test_nearest_place_anywhere_on_the_globe(spark):
-    """Made-up places: crowded ones, lone ones, both sides of the date line, and the poles."""
-    rng = random.Random(3)
-    spots = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (0.1, -180.0), (-23.5, -46.6), (51.0, 0.0)]
-    spread = [(max(-90.0, min(90.0, lat + rng.gauss(0, s))), (lon + rng.gauss(0, s) + 180) % 360 - 180) for lat, lon in spots for s in (0.001, 0.1, 9) for _ in range(8)]
-    places = [(f"p{i:03d}", *p) for i, p in enumerate([*spread[::3], *spots, *spots])]
-    queries = [(i, *p) for i, p in enumerate([*spread, *spots, (None, 1.0), (91.0, 0.0), (0.0, 181.0), (float("nan"), 0.0)])]
-
-    def km(a, b):
-        la, lb = math.radians(a[0]), math.radians(b[0])
-        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
-        return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+    spread = spread_positions(random.Random(3))
+    sites = [(f"p{i:03d}", *p) for i, p in enumerate([*spread[::3], *SPOTS, *SPOTS])]
+    queries = [(i, *p) for i, p in enumerate([*spread, *SPOTS, (None, 1.0), (91.0, 0.0), (0.0, 181.0), (float("nan"), 0.0)])]
 
     found = attach_nearest(
-        spark.createDataFrame(queries, "id int, lat double, lon double"), spark.createDataFrame(places, "place string, lat double, lon double"), "id", "place"
+        spark.createDataFrame(queries, "id int, lat double, lon double"), spark.createDataFrame(sites, "place string, lat double, lon double"), "id", "place"
     )
     got = {r.id: (r.place, r.distance_km) for r in found.collect()}
     assert len(got) == len(queries)
@@ -86,10 +94,24 @@ def test_nearest_place_anywhere_on_the_globe(spark):
         if i >= len(queries) - 4:
             assert got[i] == (None, None)
             continue
-        distance, place = min((round(km((lat, lon), p[1:]), 9), p[0]) for p in places)
+        distance, place = min((round(km((lat, lon), p[1:]), 9), p[0]) for p in sites)
         assert got[i][0] == place and got[i][1] == pytest.approx(distance, abs=1e-7)
 
 
 def test_no_places_give_no_neighbour(spark):
     queries = spark.createDataFrame([(1, 0.0, 0.0)], "id int, lat double, lon double")
     assert [tuple(r) for r in attach_nearest(queries, queries.where("id = 2").withColumnRenamed("id", "place"), "id", "place").collect()] == [(1, None, None)]
+
+
+def test_nearest_others_of_each_kind(spark):
+    """Many places share one spot, and one kind has fewer places than are asked for."""
+    rng = random.Random(5)
+    spots = [*spread_positions(rng), *SPOTS, *[SPOTS[4]] * 9]
+    rows = [(f"p{i:03d}", rng.choice("ab"), *spot) for i, spot in enumerate(spots)] + [("x", "c", 1.0, 1.0), ("y", "c", -1.0, 179.0), ("z", "d", 0.0, 0.0)]
+    found = nearest_others(spark.createDataFrame(rows, "id string, kind string, lat double, lon double"), "id", 3, by=["kind"])
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.id, set()).add(r.other)
+    for name, kind, *spot in rows:
+        others = sorted((round(km(spot, r[2:]), 9), r[0]) for r in rows if r[1] == kind and r[0] != name)
+        assert got.get(name, set()) == {other for _, other in others[:3]}
