@@ -14,16 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sensorlake.functions.values import numeric_value, reading_time
+from sensorlake.functions.values import MICROS_PER_HOUR, numeric_value, reading_time
 from sensorlake.operators.decode import decode_readings, decode_records
 from sensorlake.operators.readings import evaluate_once, filter_readings
+from sensorlake.operators.spans import gaps_between
 from sensorlake.plans import inputs
 from sensorlake.session import new_run_dir, unique_name
 from sensorlake.sources.archive import READING_COLUMNS, READING_SCHEMA
 from sensorlake.sources.broker import kafka_records, stream_records
-from sensorlake.streaming import sinks, state, tables
+from sensorlake.streaming import coverage, sinks, state, tables
 from sensorlake.streaming.jobs import Pipeline, stage
 
 # Broker columns kept next to decoded readings, with the broker time renamed
@@ -440,12 +441,63 @@ def stream_dedupe_redelivered(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming removal of redelivered broker records, each (topic, partition, offset) kept once and decoded."""
+    """Streaming removal of redelivered broker records, each (topic, partition, offset) kept once and decoded.
+
+    Offsets seen are remembered as ranges per partition, so what the stream
+    carries along grows with the gaps in them, not with the records.
+    """
     _, path, checkpoint = _paths(spark, "stream_dedupe_redelivered", path, checkpoint)
-    unique = state.drop_redelivered(inputs.message_stream(spark, data_dir, max_files_per_trigger))
-    readings = _decoded_with_broker(unique)
-    sinks.run_to_end(sinks.archive_stream(readings, path, checkpoint))
-    return spark.read.parquet(path).select(*BROKER_KEYS, *READING_COLUMNS)
+    records = inputs.message_stream(spark, data_dir, max_files_per_trigger)
+    sinks.claim_output(records, path, checkpoint)
+    writer = coverage.unique_writer(path, [records.schema["topic"], records.schema["partition"]], _decoded_with_broker)
+    sinks.run_to_end(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer).trigger(availableNow=True).start())
+    schema = _decoded_with_broker(records).schema
+    return spark.read.schema(schema).parquet(f"{path}/records").select(*BROKER_KEYS, *READING_COLUMNS)
+
+
+class _OutageWatch:
+    """``foreachBatch`` function that remembers when each resource was heard and publishes all outages so far."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str, resources: DataFrame, silence_micros: int):
+        self.spark, self.name, self.resources = spark, name, resources
+        self.heard = coverage.Coverage(f"{path}/heard", [StructField("uuid", StringType())], silence_micros)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.heard.add(_decoded_with_broker(batch), F.unix_micros("broker_time"), batch_id)
+        self.show()
+
+    def show(self) -> None:
+        silent = gaps_between(self.heard.seen(self.spark), "uuid", self.heard.reach).join(self.resources.select("uuid"), "uuid", "left_semi")
+        times = F.timestamp_micros("gap_from").alias("silent_from"), F.timestamp_micros("gap_to").alias("back_at")
+        silent.select("uuid", *times).createOrReplaceTempView(self.name)
+
+
+def stream_outage_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    silence_hours: float = 24,
+    table: str | None = None,
+    path: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Live table of outages: registered resources that sent no record for over ``silence_hours``.
+
+    An outage is listed while it lasts, without ``back_at``, and closed when
+    the resource is heard again. Silence is measured in broker time up to the
+    newest record of all. Records that arrive late split, shorten or remove
+    the outages they fall into. A restart with the same ``path`` and
+    ``checkpoint`` goes on where the last run stopped; ``silence_hours`` stays
+    the same for them.
+    """
+    _, path, checkpoint = _paths(spark, "stream_outage_alerts", path, checkpoint)
+    table = table or unique_name("outages")
+    records = inputs.message_stream(spark, data_dir, max_files_per_trigger)
+    sinks.claim_output(records, path, checkpoint)
+    watch = _OutageWatch(spark, path, table, inputs.resources(spark, data_dir), round(silence_hours * MICROS_PER_HOUR))
+    watch.show()
+    sinks.run_to_end(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(watch).trigger(availableNow=True).start())
+    return spark.sql(f"SELECT uuid, silent_from, back_at FROM {table}")
 
 
 class _QuarantineWriter:

@@ -10,7 +10,6 @@ from sensorlake.streaming.sinks import (
     run_to_end,
 )
 from sensorlake.streaming.state import (
-    drop_redelivered,
     latest_state,
     running_mean,
     windowed_counts,
@@ -33,7 +32,6 @@ __all__ = [
     "complete_versions",
     "configured_sink",
     "custom_transform",
-    "drop_redelivered",
     "latest_state",
     "live_table",
     "read_changelog",

@@ -1,4 +1,4 @@
-"""Stateful streaming operators: running aggregates, keyed upserts, windows, de-duplication."""
+"""Stateful streaming operators: running aggregates, keyed upserts, windows."""
 
 from __future__ import annotations
 
@@ -57,13 +57,3 @@ def windowed_counts(
         .agg(F.count(F.lit(1)).alias("n"), F.avg(numeric_value("value")).alias("mean_value"))
         .select(*by, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n", "mean_value")
     )
-
-
-def drop_redelivered(records: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """Keep each broker record once per (topic, partition, offset), across micro-batches and restarts.
-
-    A record is kept the first time it arrives, however late that is, so the
-    state remembers the keys of all records seen. With the RocksDB state store
-    they lie on the executors' disks and in the checkpoint.
-    """
-    return records.dropDuplicates(list(keys))
