@@ -19,7 +19,7 @@ WORDS_PER_CHUNK = 64
 MOST_CHUNKS, MOST_WORDS = 5_000, 250_000
 #: New words are encoded this many to a text, which costs the tokenizer less than one by one.
 WORDS_PER_TEXT = 64
-_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+_WORD = re.compile(r"\s*\S+|\s+")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], dtype=np.uint32)
 
 
@@ -41,7 +41,7 @@ class ChunkEncoder:
     A chunk's token ids are put together from those of its words. Whether
     that is exact at the places where words or chunks meet is tested by
     encoding the two words there together, once for each combination of
-    characters that meet. Where the results disagree, the two sides are
+    characters that meet, all white space between them included. Where the results disagree, the two sides are
     joined and encoded again as one, until they agree.
     """
 
@@ -73,6 +73,8 @@ class ChunkEncoder:
     def agree(self, left: str, right: str) -> bool:
         """Whether encoding two neighbouring words apart gives what encoding them together gives."""
         meets = left[-1:], right[:2]
+        if meets[0].isspace() or meets[1][1:].isspace():  # how much white space meets can matter
+            meets = left[max(len(left.rstrip()) - 1, 0) :], right[: len(right) - len(right.lstrip()) + 1]
         if meets not in self.meeting:
             a, b, both = self._encode([left, right, left + right])
             self.meeting[meets] = self._put_together([a, b]) == both

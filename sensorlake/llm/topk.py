@@ -27,31 +27,42 @@ def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
     return (queries.astype(float) @ data.T.astype(float)).astype(np.int64) if bound < EXACT else queries @ data.T
 
 
-def nearest(data: DataFrame, queries: DataFrame, k: int, pivots: int = 64) -> DataFrame:
-    """``query_id, rank, id, score``: for each query the ``k`` rows of ``data`` with the highest inner product.
+def query_groups(centres: np.ndarray, counts: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """For each pivot with queries its first group and its number of groups, of about ``QUERY_ROWS`` queries each.
 
-    Both tables have a long ``id`` and an integer array ``vector``, all of one
-    length. Ties go to the smaller id; a query's own id is no candidate. With
-    fewer than ``k`` candidates all are returned.
+    Each pivot is followed by the nearest of those left, so pivots that share
+    a group are near each other. A pivot with more queries than fit is spread
+    over several groups.
+    """
+    groups, group, held = {}, 0, 0
+    left, last = set(counts), min(counts, default=0)
+    while left:
+        home = last = min(left, key=lambda other: (((centres[other] - centres[last]) ** 2).sum(), other))
+        left.remove(home)
+        if held and held + counts[home] > QUERY_ROWS:
+            group, held = group + 1, 0
+        parts = -(-counts[home] // QUERY_ROWS)
+        groups[home] = group, parts
+        group, held = group + parts - 1, held + counts[home]
+    return groups
+
+
+def meetings(data: DataFrame, queries: DataFrame, k: int, pivots: int) -> tuple[DataFrame, DataFrame] | None:
+    """Both tables of ``nearest``, copied to the blocks (cell, block, part) in which they meet; None if either is empty.
 
     A bounded set of data vectors serves as pivots. Every row belongs to the
     cell of its nearest pivot, and a summary of each cell (size and radius)
     bounds the inner product of a query with any of its rows from both sides.
     A query goes only to cells whose upper bound reaches the score that the
-    lower bounds of other cells already guarantee for ``k`` rows. Cells are
-    split into blocks of bounded size, whatever share of the data they hold,
-    and each block returns its own ``k`` best for a final ranking.
-
-    Null vectors, repeated ids and other columns: rows with a null id or
-    vector take no part, rows with equal ids are candidates each, other
-    columns are ignored. An empty table on either side gives an empty result.
+    lower bounds of other cells already guarantee for ``k`` rows. Queries are
+    grouped by their own pivots, neighbouring pivots together, and a cell's
+    rows are copied only to groups with a query that needs the cell. Cells are
+    split into blocks of bounded size, whatever share of the data they hold.
     """
-    spark = data.sparkSession
-    schema = "query_id long, rank int, id long, score long"
     data = data.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL")
     chosen = data.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     if not chosen:
-        return spark.createDataFrame([], schema)
+        return None
     centres = np.unique(np.array([row.vector for row in chosen], dtype=np.float64), axis=0)
 
     def cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,20 +91,44 @@ def nearest(data: DataFrame, queries: DataFrame, k: int, pivots: int = 64) -> Da
             enough = np.where(held.any(1), held.argmax(1), len(sizes) - 1)
             sure = np.where(held.any(1), np.take_along_axis(low, order[np.arange(len(rows)), enough][:, None], 1)[:, 0], -np.inf)
             which, cell = np.nonzero(high >= sure[:, None])
-            yield pd.DataFrame({"id": batch["id"].to_numpy()[which], "vector": batch["vector"].to_numpy()[which], "cell": cell_ids[cell].astype("int32")})
+            yield batch.iloc[which].assign(cell=cell_ids[cell].astype("int32"))
 
     asked = queries.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL")
-    routed = asked.mapInPandas(routes, "id long, vector array<long>, cell int")
-    query_blocks = max(1, -(-asked.count() // QUERY_ROWS))
+    homes = asked.mapInPandas(cells, "id long, vector array<long>, cell int, distance double").withColumnRenamed("cell", "home").drop("distance")
+    groups = query_groups(centres, dict(homes.groupBy("home").count().collect()))
+    if not groups:
+        return None
+    first, parts = (F.create_map(*[F.lit(int(x)) for home, group in groups.items() for x in (home, group[i])]) for i in (0, 1))
+    part = F.element_at(first, F.col("home")) + F.pmod(F.xxhash64("id"), F.element_at(parts, F.col("home")))
+    grouped = homes.select("id", "vector", part.cast("int").alias("part"))
+    routed = grouped.mapInPandas(routes, "id long, vector array<long>, part int, cell int")
     blocks = F.create_map(*[F.lit(int(x)) for cell, size in zip(cell_ids, sizes, strict=True) for x in (cell, -(-size // DATA_ROWS))])
-    spread_data = placed.select(
+    needed = routed.select("cell", F.col("part").alias("needed_by")).distinct()
+    spread_data = placed.join(needed, "cell").select(
         "id", "vector", "cell", F.pmod(F.xxhash64("id"), F.element_at(blocks, F.col("cell"))).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"),
+        F.col("needed_by").alias("part"),
     )
     spread_queries = routed.select(
-        "id", "vector", "cell", F.explode(F.sequence(F.lit(0), (F.element_at(blocks, F.col("cell")) - 1).cast("int"))).alias("block"),
-        F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part"),
+        "id", "vector", "cell", F.explode(F.sequence(F.lit(0), (F.element_at(blocks, F.col("cell")) - 1).cast("int"))).alias("block"), "part"
     )
+    return spread_queries, spread_data
+
+
+def nearest(data: DataFrame, queries: DataFrame, k: int, pivots: int = 64) -> DataFrame:
+    """``query_id, rank, id, score``: for each query the ``k`` rows of ``data`` with the highest inner product.
+
+    Both tables have a long ``id`` and an integer array ``vector``, all of one
+    length. Ties go to the smaller id; a query's own id is no candidate. With
+    fewer than ``k`` candidates all are returned. Each block of ``meetings``
+    returns its own ``k`` best for a final ranking.
+
+    Null vectors, repeated ids and other columns: rows with a null id or
+    vector take no part, rows with equal ids are candidates each, other
+    columns are ignored. An empty table on either side gives an empty result.
+    """
+    met = meetings(data, queries, k, pivots)
+    if met is None:
+        return data.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
 
     def compare(some: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if some.empty or rows.empty:
@@ -108,6 +143,6 @@ def nearest(data: DataFrame, queries: DataFrame, k: int, pivots: int = 64) -> Da
         return pd.concat(found)
 
     keys = ["cell", "block", "part"]
-    best = spread_queries.groupBy(*keys).cogroup(spread_data.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score long")
+    best = met[0].groupBy(*keys).cogroup(met[1].groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

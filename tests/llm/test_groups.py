@@ -119,3 +119,15 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     few = spark.createDataFrame(rows[:3], "id long, vector array<long>")
     assert topk.nearest(few, few, 5).count() == 6
     assert topk.nearest(few.limit(0), few, 5).count() == 0
+
+
+def test_vectors_are_copied_only_where_a_query_needs_them(spark, monkeypatch):
+    """Five bundles of vectors at right angles: each query's best lie in its own, so every vector goes to its bundle's queries only."""
+    monkeypatch.setattr(topk, "QUERY_ROWS", 20)
+    rng = random.Random(4)
+    for size in (100, 400):
+        rows = [(i, [1000 * (axis == i % 5) + rng.randrange(5) for axis in range(5)]) for i in range(size)]
+        table = spark.createDataFrame(rows, "id long, vector array<long>")
+        queries = table.where("id < 100")
+        _, copies = topk.meetings(table, queries, 3, pivots=40)
+        assert copies.groupBy("id").count().agg({"count": "max"}).first()[0] <= 2

@@ -30,6 +30,18 @@ def test_encoding_equals_tokenizer_on_whole_texts(spark, name):
     assert sorted(((r.doc_id, bytes(r.token_ids), r.decoded) for r in found), key=order) == sorted(expected, key=order)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_does_not_depend_on_earlier_texts(name):
+    """Random texts with every mix of white space, all through one encoder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        encoder = bpe.ChunkEncoder(file.read())
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(["a", "the", "7", ".", "'s", " ", " ", "  ", "\n", "\t", "\r", "\u00a0", "\u3000"], k=rng.randrange(40))) for _ in range(6000)]
+    for text in texts:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [(struct.pack(f"<{len(ids)}I", *ids), encoder.tokenizer.decode(ids, skip_special_tokens=False))], repr(text)
+
+
 ITEMS = [
     (1, "A train leaves Lisbon at 9 and covers 120 km in 2 hours; how fast does the train from Lisbon go on average over 120 km?"),
     (2, "the quiet engineer carried seven boxes of copper wire across the old bridge before the storm reached the harbour wall"),
