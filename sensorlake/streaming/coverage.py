@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -46,7 +46,7 @@ class unique_writer:
     the rows to archive.
     """
 
-    def __init__(self, path: str, keys: Sequence[StructField], decode, offset: str = "offset"):
+    def __init__(self, path: str, keys: Sequence[StructField], decode: Callable[[DataFrame], DataFrame], offset: str = "offset"):
         self.path, self.decode, self.offset = path.rstrip("/"), decode, offset
         self.offsets = Coverage(f"{self.path}/offsets", keys, reach=1)
 
