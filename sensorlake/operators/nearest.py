@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 #: Cells of the last level are about 50 m wide; each level divides the sides of a cell by eight.
 LEVELS = 6
+#: Positions that one task searches for. They take little room themselves, but more with the cells they meet.
+POSITIONS_PER_TASK = 4000
 _AXES = ("x", "y", "z")
 
 
@@ -32,11 +34,11 @@ def _on_sphere(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def _cell(level: int) -> Column:
-    """The cube of ``level`` that holds a point, as one number."""
-    cell: Column = F.lit(0)
+def _cell(halvings: int | Column) -> Column:
+    """The cube that holds a point once the sides of the whole are halved so often, as one number."""
+    cell, side = F.lit(0), F.pow(F.lit(2.0), halvings)
     for axis in _AXES:
-        cell = cell * (1 << 20) + F.least(F.floor((F.col(axis) + 1) / 2 * 8**level), F.lit(8**level - 1))
+        cell = cell * (1 << 20) + F.least(F.floor((F.col(axis) + 1) / 2 * side), side.cast("long") - 1)
     return cell
 
 
@@ -53,13 +55,15 @@ def nearest(queries: DataFrame, places: DataFrame, place_col: str, k: int = 1, b
     farthest one of other cells with ``k`` places, so no nearer place is ever
     skipped. A position keeps few cells at each level, wherever it lies, and
     equal positions are searched once.
+
+    The smallest cube around a position that holds ``k`` places says from the
+    start how far they can be, so in crowded areas most cells are never met.
     """
     spot = [*by, "lat", "lon"]
-    own = Window.partitionBy(*spot)
     # Of the places at one spot, no more than k can be among the k nearest.
-    first = places.select(*spot, F.col(place_col).alias("place")).withColumn("order", F.row_number().over(own.orderBy("place")))
+    first = places.select(*spot, F.col(place_col).alias("place")).withColumn("order", F.row_number().over(Window.partitionBy(*spot).orderBy("place")))
     sites = _on_sphere(first.where(F.col("order") <= k).drop("order"))
-    sites = sites.withColumns({f"cell{level}": _cell(level) for level in range(1, LEVELS + 1)}).withColumn("cell0", F.lit(0))
+    sites = sites.withColumns({f"cell{level}": _cell(3 * level) for level in range(1, LEVELS + 1)}).withColumn("cell0", F.lit(0))
     box = [f(axis).alias(f"{side}_{axis}") for axis in _AXES for side, f in (("low", F.min), ("high", F.max))]
     near, far = F.lit(0.0), F.lit(0.0)
     for axis in _AXES:
@@ -67,19 +71,32 @@ def nearest(queries: DataFrame, places: DataFrame, place_col: str, k: int = 1, b
         near = near + F.greatest(below, above, F.lit(0.0)) ** 2
         far = far + F.greatest(F.abs(below), F.abs(above)) ** 2
 
-    held = _on_sphere(queries.select(*spot).distinct()).withColumn("cell", F.lit(0))
+    positions = queries.select(*spot).distinct()
+    tasks = positions.count() // POSITIONS_PER_TASK + 1
+    halvings = F.explode(F.sequence(F.lit(1), F.lit(3 * LEVELS))).alias("halvings")
+    cubes = sites.select(*by, *_AXES, halvings).groupBy(*by, "halvings", _cell(F.col("halvings")).alias("cell")).agg(*box, F.count("*").alias("n"))
+    around = _on_sphere(positions).select("*", halvings).withColumn("cell", _cell(F.col("halvings")))
+    around = around.join(cubes.where(F.col("n") >= k), [*by, "halvings", "cell"], "left")
+    held = around.groupBy(*spot).agg(F.coalesce(F.min(far), F.lit(float("inf"))).alias("reach"))
+    held = _on_sphere(held).withColumns({"cell": F.lit(0), "deal": F.hash(*spot)})
+
+    spot = ["deal", *spot]
+    own = Window.partitionBy(*spot)
     for level in range(1, LEVELS + 1):
         cells = sites.groupBy(*by, F.col(f"cell{level - 1}").alias("cell"), F.col(f"cell{level}").alias("inner")).agg(*box, F.count("*").alias("n"))
-        bounded = held.join(cells, [*by, "cell"]).select(*spot, *_AXES, F.col("inner").alias("cell"), "n", near.alias("near"), far.alias("far"))
+        bounded = held.join(cells, [*by, "cell"]).select(*spot, *_AXES, "reach", F.col("inner").alias("cell"), "n", near.alias("near"), far.alias("far"))
+        bounded = bounded.where("near <= reach + 1e-15")
+        if level == 1:  # That join brings all positions of a kind together; the windows keep what is dealt out here.
+            bounded = bounded.repartition(tasks, "deal")
         counted = bounded.withColumn("within", F.sum("n").over(own.orderBy("far")))
-        reach = F.coalesce(F.min(F.when(F.col("within") >= k, F.col("far"))).over(own), F.lit(float("inf")))
-        held = counted.withColumn("reach", reach).where("near <= reach + 1e-15").select(*spot, *_AXES, "cell")
+        reach = F.least("reach", F.min(F.when(F.col("within") >= k, F.col("far"))).over(own))
+        held = counted.withColumn("reach", reach).where("near <= reach + 1e-15").select(*spot, *_AXES, "reach", "cell")
 
     candidates = sites.select(*by, F.col(f"cell{LEVELS}").alias("cell"), "place", F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"))
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("place_lat"), F.col("place_lon"))
     measured = held.join(candidates, [*by, "cell"]).select(*spot, "place", distance.alias("distance_km"))
     order = F.row_number().over(own.orderBy(F.round("distance_km", 9), "place"))
-    return measured.withColumn("order", order).where(F.col("order") <= k).drop("order")
+    return measured.withColumn("order", order).where(F.col("order") <= k).drop("order", "deal")
 
 
 def nearest_others(places: DataFrame, place_col: str, k: int, by: Sequence[str] = ()) -> DataFrame:

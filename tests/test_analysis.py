@@ -4,8 +4,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duck_connection, duck_rows, spark_rows
+from sensorlake.operators import nearest as search
 from sensorlake.operators.asof import asof_join
 from sensorlake.operators.episodes import episodes_above
 from sensorlake.operators.nearest import attach_nearest, nearest_others
@@ -115,3 +117,15 @@ def test_nearest_others_of_each_kind(spark):
     for name, kind, *spot in rows:
         others = sorted((round(km(spot, r[2:]), 9), r[0]) for r in rows if r[1] == kind and r[0] != name)
         assert got.get(name, set()) == {other for _, other in others[:3]}
+
+
+def test_positions_of_one_kind_are_searched_in_many_tasks(spark, monkeypatch):
+    """However many positions there are, one task searches for few of them."""
+    monkeypatch.setattr(search, "POSITIONS_PER_TASK", 50, raising=False)
+    rng = random.Random(7)
+    rows = [(f"p{i:03d}", "a", -23.5 + rng.gauss(0, 0.1), -46.6 + rng.gauss(0, 0.1)) for i in range(600)]
+    places = spark.createDataFrame(rows, "id string, kind string, lat double, lon double")
+    found = search.nearest(places, places, "id", 3, by=["kind"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 3 * len(rows)
+    held = {task: len({(r.lat, r.lon) for r in found if r.task == task}) for task in {r.task for r in found}}
+    assert max(held.values()) <= 150
