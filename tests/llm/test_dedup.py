@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sensorlake.llm import linededup, passages, rolling, suffixes
+from sensorlake.llm import jobs, linededup, passages, rolling, suffixes
 
 from .texts import SCHEMA, odd_documents
 
@@ -57,6 +57,23 @@ def test_strings_equal_brute_force(docs):
     assert {(*row[:4], bytes(row.kept)) for row in rows} == expected
 
 
+def test_strings_of_documents_go_from_400_bytes_on(spark, scratch):
+    """Made-up texts: a passage of 60 words but 399 bytes stays in both documents that hold it, one of 400 bytes goes."""
+    words = [hashlib.md5(str(i).encode()).hexdigest() for i in range(400)]
+    long, short = (" ".join(w[:6] for w in words[at : at + 60])[:size] for at, size in ((0, 400), (60, 399)))
+    assert len(short.split()) > 50
+    own = [" ".join(words[at : at + 20]) for at in range(120, 400, 20)]
+    texts = [own[0] + "<" + long + ">" + own[1], own[2] + "(" + long + ")" + own[3], own[4] + "<" + short + ">" + own[5], own[6] + "(" + short + ")", own[7], None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    data = [(text or "").encode() for text in texts]
+    expected = {}
+    for i, (text, gone) in enumerate(zip(data, without_repeats(data, 400), strict=True)):
+        spans = int(np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
+        expected[i] = (len(text), int(gone.sum()), spans, hashlib.sha256(bytes(b for b, g in zip(text, gone, strict=True) if not g)).hexdigest())
+    assert [x[1] for x in expected.values()] == [400, 400, 0, 0, 0, 0]
+    assert {row[0]: tuple(row[1:]) for row in jobs.deduplicated_strings(spark, scratch).collect()} == expected
+
+
 def test_matching_statistics_of_repetitive_text():
     text = b"abracadabra" * 5 + b"x" + b"abracadabra" * 3
     found = suffixes.matching_statistics(np.frombuffer(text, dtype=np.uint8)).tolist()
