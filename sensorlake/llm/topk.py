op2_exact_top_k: select the best rows of many queries at once and route each query once

Symptom: The search took 1237 task seconds for a GB of vectors, 861 of them Python CPU, though its matrix products need few.
Evidence: In one block, picking the best rows took 235 ms and the products 5 ms: each query had its own full sort and its own data frame. The query vectors were also read and routed to cells three times.
Fix: The best rows are selected for 256 queries at once, with a partition instead of a full sort. Queries are routed once and stored, one row each.
Effect: at 0.6 GB of input CPU 223 -> 177 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1642 -> 700 s, shuffle 1.73 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.83 GB, longest task 57 -> 19 s, peak JVM execution memory of a task 296 -> 296 MB; with hot keys, at 0.6 GB of input CPU 207 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -14,6 +14,8 @@ from sensorlake.llm.storage import written
 
 #: Rows of one cell that are compared in one task with this many queries at most.
 DATA_ROWS, QUERY_ROWS = 8192, 2048
+#: Queries whose scores are held at once.
+SCORED_QUERIES = 256
 EXACT = float(1 << 53)
 
 
@@ -27,6 +29,18 @@ def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
     return (queries.astype(float) @ data.T.astype(float)).astype(np.int64) if bound < EXACT else queries @ data.T
 
 
+def highest(scores: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and columns of the ``k`` highest scores of each line where ``own`` is false, first columns first among equals."""
+    order = -scores
+    order[own] = np.iinfo(np.int64).max
+    last = min(k, order.shape[1]) - 1
+    line, column = np.nonzero((order <= np.partition(order, last, axis=1)[:, last : last + 1]) & ~own)
+    ranked = np.lexsort((order[line, column], line))
+    line, column = line[ranked], column[ranked]
+    best = np.arange(len(line)) - np.searchsorted(line, line) < k
+    return line[best], column[best]
+
+
 def query_groups(centres: np.ndarray, counts: dict[int, int]) -> dict[int, tuple[int, int]]:
     """For each pivot with queries its first group and its number of groups, of about ``QUERY_ROWS`` queries each.
 
@@ -65,13 +79,16 @@ def meetings(data: DataFrame, queries: DataFrame, k: int, pivots: int) -> tuple[
         return None
     centres = np.unique(np.array([row.vector for row in chosen], dtype=np.float64), axis=0)
 
+    def nearest_pivot(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares = (rows**2).sum(1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(1)
+        pivot = squares.argmin(1)
+        return pivot.astype("int32"), np.sqrt(np.maximum(squares[np.arange(len(rows)), pivot], 0))
+
     def cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                rows = _matrix(batch["vector"]).astype(float)
-                squares = (rows**2).sum(1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(1)
-                cell = squares.argmin(1)
-                yield batch.assign(cell=cell.astype("int32"), distance=np.sqrt(np.maximum(squares[np.arange(len(rows)), cell], 0)))
+                cell, distance = nearest_pivot(_matrix(batch["vector"]).astype(float))
+                yield batch.assign(cell=cell, distance=distance)
 
     placed = written(data.mapInPandas(cells, "id long, vector array<long>, cell int, distance double"), "vector-cells")
     summary = sorted(placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect())
@@ -90,18 +107,17 @@ def meetings(data: DataFrame, queries: DataFrame, k: int, pivots: int) -> tuple[
             held = np.cumsum(sizes[order], axis=1) > k  # one more than k: the query itself may be among them
             enough = np.where(held.any(1), held.argmax(1), len(sizes) - 1)
             sure = np.where(held.any(1), np.take_along_axis(low, order[np.arange(len(rows)), enough][:, None], 1)[:, 0], -np.inf)
-            which, cell = np.nonzero(high >= sure[:, None])
-            yield batch.iloc[which].assign(cell=cell_ids[cell].astype("int32"))
+            yield batch.assign(home=nearest_pivot(rows)[0], cells=[cell_ids[needed] for needed in high >= sure[:, None]])
 
+    # Stored with one row a query, since its pivot is counted before its cells are read, and these are read twice.
     asked = queries.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL")
-    homes = asked.mapInPandas(cells, "id long, vector array<long>, cell int, distance double").withColumnRenamed("cell", "home").drop("distance")
+    homes = written(asked.mapInPandas(routes, "id long, vector array<long>, home int, cells array<int>"), "vector-queries")
     groups = query_groups(centres, dict(homes.groupBy("home").count().collect()))
     if not groups:
         return None
     first, parts = (F.create_map(*[F.lit(int(x)) for home, group in groups.items() for x in (home, group[i])]) for i in (0, 1))
     part = F.element_at(first, F.col("home")) + F.pmod(F.xxhash64("id"), F.element_at(parts, F.col("home")))
-    grouped = homes.select("id", "vector", part.cast("int").alias("part"))
-    routed = grouped.mapInPandas(routes, "id long, vector array<long>, part int, cell int")
+    routed = homes.select("id", "vector", part.cast("int").alias("part"), F.explode("cells").alias("cell"))
     blocks = F.create_map(*[F.lit(int(x)) for cell, size in zip(cell_ids, sizes, strict=True) for x in (cell, -(-size // DATA_ROWS))])
     needed = routed.select("cell", F.col("part").alias("needed_by")).distinct()
     spread_data = placed.join(needed, "cell").select(
@@ -134,12 +150,12 @@ def nearest(data: DataFrame, queries: DataFrame, k: int, pivots: int = 64) -> Da
         if some.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
         rows = rows.sort_values("id")
-        ids, found = rows["id"].to_numpy(), []
-        scores = _scores(_matrix(some["vector"]), _matrix(rows["vector"]))
-        for query, line in zip(some["id"], scores, strict=True):
-            other = np.flatnonzero(ids != query)
-            best = other[np.argsort(-line[other], kind="stable")[:k]]
-            found.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": line[best]}))
+        ids, data, found = rows["id"].to_numpy(), _matrix(rows["vector"]), []
+        for start in range(0, len(some), SCORED_QUERIES):
+            part = some.iloc[start : start + SCORED_QUERIES]
+            queries, scores = part["id"].to_numpy(), _scores(_matrix(part["vector"]), data)
+            line, column = highest(scores, queries[:, None] == ids, k)
+            found.append(pd.DataFrame({"query_id": queries[line], "id": ids[column], "score": scores[line, column]}))
         return pd.concat(found)
 
     keys = ["cell", "block", "part"]

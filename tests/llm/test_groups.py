@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -121,6 +122,40 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     assert topk.nearest(few.limit(0), few, 5).count() == 0
 
 
+def test_highest_scores_of_each_line():
+    """Equal scores keep their order, a query's own rows do not count, and there may be fewer others than asked for."""
+    rng = np.random.default_rng(2)
+    for columns, k in ((1, 5), (4, 5), (40, 1), (300, 5)):
+        scores = rng.integers(-3, 4, (30, columns))
+        own = rng.random(scores.shape) < 0.2
+        expected = [
+            (line, column)
+            for line in range(30)
+            for column in sorted(np.flatnonzero(~own[line]).tolist(), key=lambda c: (-scores[line, c], c))[:k]
+        ]
+        assert list(zip(*(x.tolist() for x in topk.highest(scores, own, k)), strict=True)) == expected
+
+
+def test_nearest_with_repeated_ids(spark):
+    """Each row of a repeated id is a candidate, and a repeated query is asked again, but never finds its own id."""
+    rng = random.Random(9)
+    rows = [(i % 40, [rng.randrange(-5, 5) for _ in range(3)]) for i in range(60)]
+    table = spark.createDataFrame([*rows, (None, [1, 1, 1]), (7, None)], "id long, vector array<long>")
+    queries = table.where("id = 30")
+    (_, asked), *_ = [row for row in rows if row[0] == 30]
+    scores = sorted((-sum(x * y for x, y in zip(asked, b, strict=True)), i) for i, b in rows if i != 30)
+    assert [tuple(r) for r in topk.nearest(table, queries, 9, pivots=4).orderBy("rank").collect()] == [(30, n, i, -score) for n, (score, i) in enumerate(scores[:9], start=1)]
+    twice = topk.nearest(table, table.where("id = 3"), 4, pivots=4).collect()
+    assert len(twice) == 4 and all(r.id != 3 for r in twice)
+
+
+def test_queries_are_routed_once(spark):
+    """Cells of a query are read twice and its pivot before that, so all of them come from one stored table."""
+    table = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(50)], "id long, vector array<long>")
+    for met in topk.meetings(table, table.where("id < 9"), 3, pivots=4):
+        assert "MapInPandas" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_are_copied_only_where_a_query_needs_them(spark, monkeypatch):
     """Five bundles of vectors at right angles: each query's best lie in its own, so every vector goes to its bundle's queries only."""
     monkeypatch.setattr(topk, "QUERY_ROWS", 20)
